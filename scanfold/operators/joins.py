@@ -1,0 +1,19 @@
+"""Join helpers that keep broadcasts bounded."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only if it holds at most ``max_rows`` rows.
+
+    The check stops after ``max_rows + 1`` rows, so it is cheap for the small
+    dimension tables it guards. Larger inputs are returned unchanged and the
+    join falls back to a shuffled sort-merge join, where adaptive execution
+    can still split skewed partitions.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
