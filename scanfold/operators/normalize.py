@@ -42,6 +42,17 @@ HEADER_CANDIDATES: dict[str, tuple[str, ...]] = {
     "found_at": ("发现时间",),
 }
 
+# Header spellings of AWVS report workbooks, mapped to the web alert fields.
+AWVS_CANDIDATES: dict[str, tuple[str, ...]] = {
+    "url": ("URL",),
+    "vuln_name": ("漏洞名称", "Vulnerability"),
+    "severity": ("风险", "风险等级", "Severity"),
+    "evidence": ("证据", "Evidence"),
+    "recommendation": ("建议", "加固建议", "Recommendation"),
+    "scope": ("影响范围", "Scope"),
+    "plugin_id": ("插件ID", "Plugin ID"),
+}
+
 FINDING_FIELDS = ("ip", "port", "protocol", "vuln_name", "risk", "description", "remediation", "cve")
 SHEET_KEYS = ("source_file", "sheet", "source_row")
 
@@ -50,13 +61,16 @@ SHEET_KEYS = ("source_file", "sheet", "source_row")
 CATALOG_BROADCAST_ROWS = 2_000_000
 
 
-def _header_match(header: Column, fields: tuple[str, ...]) -> tuple[Column, Column]:
+def _header_match(
+    header: Column, fields: tuple[str, ...], candidates: dict[str, tuple[str, ...]] | None = None
+) -> tuple[Column, Column]:
     """(field, preference) of a header cell, both null when nothing matches."""
+    candidates = candidates or HEADER_CANDIDATES
     key = trim_header(header)
     field = None
     prio = None
     for name in fields:
-        for i, cand in enumerate(HEADER_CANDIDATES[name]):
+        for i, cand in enumerate(candidates[name]):
             cond = key == cand.lower()
             field = F.when(cond, F.lit(name)) if field is None else field.when(cond, F.lit(name))
             prio = F.when(cond, F.lit(i)) if prio is None else prio.when(cond, F.lit(i))
@@ -67,6 +81,7 @@ def resolve_columns(
     cells: DataFrame,
     fields: tuple[str, ...] = tuple(HEADER_CANDIDATES),
     na_is_null: bool = True,
+    candidates: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Pivot long workbook cells into one wide record per sheet row.
 
@@ -77,7 +92,7 @@ def resolve_columns(
     The pivot is a hash aggregation with map-side partial aggregation on the
     row key, so one large sheet spreads over many tasks.
     """
-    field, prio = _header_match(F.col("header"), fields)
+    field, prio = _header_match(F.col("header"), fields, candidates)
     clean = blank_or_na_to_null if na_is_null else blank_to_null
     tagged = cells.filter(F.col("source_row") > 1).select(
         *SHEET_KEYS,
@@ -97,9 +112,13 @@ def resolve_columns(
     return wide.withColumn("mapped", mapped.cast("int"))
 
 
-def unmapped_files(cells: DataFrame, fields: tuple[str, ...] = tuple(HEADER_CANDIDATES)) -> DataFrame:
+def unmapped_files(
+    cells: DataFrame,
+    fields: tuple[str, ...] = tuple(HEADER_CANDIDATES),
+    candidates: dict[str, tuple[str, ...]] | None = None,
+) -> DataFrame:
     """Workbook files whose header rows match no candidate spelling at all."""
-    field, _ = _header_match(F.col("header"), fields)
+    field, _ = _header_match(F.col("header"), fields, candidates)
     return (
         cells.filter(F.col("source_row") == 1)
         .groupBy("source_file")
@@ -110,20 +129,30 @@ def unmapped_files(cells: DataFrame, fields: tuple[str, ...] = tuple(HEADER_CAND
 
 
 def normalize_rsas(cells: DataFrame) -> DataFrame:
-    """RSAS workbook records as findings, one per data row of each sheet."""
-    rows = resolve_columns(cells.filter(F.col("source_file").contains("/rsas/")), FINDING_FIELDS, na_is_null=False)
+    """RSAS workbook records (files under an 'rsas' folder) as findings."""
+    return rsas_from_cells(cells.filter(F.col("source_file").contains("/rsas/")))
+
+
+def rsas_from_cells(cells: DataFrame) -> DataFrame:
+    """Findings from RSAS workbook cells, one per data row of each sheet."""
+    rows = resolve_columns(cells, FINDING_FIELDS, na_is_null=False)
+    return rsas_findings(rows)
+
+
+def rsas_findings(rows: DataFrame) -> DataFrame:
+    """Typed RSAS findings from text records (ip, port, protocol, vuln_name, risk, ...)."""
     return rows.select(
         "source_file",
         "sheet",
         "source_row",
-        F.col("ip"),
+        blank_to_null("ip").alias("ip"),
         parse_port("port").alias("port"),
         normalize_protocol("protocol").alias("protocol"),
-        F.col("vuln_name"),
+        blank_to_null("vuln_name").alias("vuln_name"),
         risk_rank("risk").alias("risk_rank"),
-        F.col("risk").alias("risk_raw"),
-        F.col("description"),
-        F.col("remediation"),
+        blank_to_null("risk").alias("risk_raw"),
+        blank_to_null("description").alias("description"),
+        blank_to_null("remediation").alias("remediation"),
         extract_cves("cve").alias("cves"),
     )
 
