@@ -22,7 +22,6 @@ from xml.sax.saxutils import escape
 
 import pandas as pd
 import pyarrow.fs as pafs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -142,9 +141,6 @@ def write_file_atomically(uri_dir: str, name: str, data: bytes) -> None:
     fs.move(tmp, f"{base}/{name}")
 
 
-# Ship this module's writers with the tasks, so executors need no install.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def write_workbooks(
     report: DataFrame,
