@@ -51,7 +51,9 @@ MEDIUM_HIGH_COLUMNS = (
     "risk_label",
 )
 
-_NULL_STR = F.lit(None).cast("string")
+
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def union_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> DataFrame:
@@ -64,11 +66,11 @@ def union_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> DataF
         F.lit("nessus").alias("scanner"),
         source_label("nessus", "source_file").alias("source"),
         "source_file",
-        _NULL_STR.alias("sheet"),
+        _null_str().alias("sheet"),
         "source_row",
         "ip",
         "port",
-        _NULL_STR.alias("url"),
+        _null_str().alias("url"),
         "vuln_name",
         "risk_rank",
     )
@@ -80,7 +82,7 @@ def union_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> DataF
         "source_row",
         "ip",
         "port",
-        _NULL_STR.alias("url"),
+        _null_str().alias("url"),
         "vuln_name",
         "risk_rank",
     )
@@ -88,7 +90,7 @@ def union_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> DataF
         F.lit("awvs").alias("scanner"),
         source_label("awvs", "source_file").alias("source"),
         "source_file",
-        _NULL_STR.alias("sheet"),
+        _null_str().alias("sheet"),
         "source_row",
         F.col("host").alias("ip"),
         "port",

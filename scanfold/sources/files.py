@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scanfold.functions import file_name
 from scanfold.sources import formats
@@ -40,7 +41,7 @@ def classify_files(files: DataFrame) -> DataFrame:
     return files.select("path", name.alias("name"), scanner_of(name, F.col("path")).alias("scanner"))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def repaired_path(paths: pd.Series) -> pd.Series:
     """Path with each garbled segment (GBK or UTF-8 bytes read as CP437) restored."""
     return paths.map(lambda p: None if p is None else formats.repair_path(p))
