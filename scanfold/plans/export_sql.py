@@ -1,6 +1,6 @@
-"""Reference SQL for the delivery jobs of ``export_jobs`` and the stream job.
+"""Reference SQL for the delivery jobs of ``export_jobs``.
 
-Each constant restates what a job's written store reads back as, in plain
+Each constant restates what a job's written files read back as, in plain
 SQL (DuckDB dialect) over the stored tables; tests compare the Spark job
 with it.
 """
@@ -8,34 +8,8 @@ with it.
 from __future__ import annotations
 
 from scanfold.plans.findings_sql import MEDIUM_HIGH_ROWS
-from scanfold.plans.sql_fragments import blank, port, protocol, rank
 
 EXPORT_CSV = f"""
     SELECT scanner, source_file, sheet, source_row, ip, CAST(port AS VARCHAR) AS port, url, vuln_name,
            risk_rank, risk_label
     FROM ({MEDIUM_HIGH_ROWS})"""
-
-# Standardized Nessus identity columns shared by the snapshot, history and stream jobs.
-_NESSUS_IDENTITY = f"""
-    SELECT source_file, source_row, {blank('host')} AS ip, {port('port')} AS port,
-           {protocol('protocol')} AS protocol, {blank('name')} AS vuln_name, {rank('risk')} AS risk_rank,
-           scan_time, loaded_at
-    FROM nessus_findings"""
-
-FINDINGS_SNAPSHOT_WRITE = f"""
-    SELECT r.run_ts, f.source_file, f.source_row, f.ip, f.port, f.protocol, f.vuln_name, f.risk_rank
-    FROM ({_NESSUS_IDENTITY}) f
-    CROSS JOIN (VALUES (TIMESTAMP '2026-07-01 00:00:00'), (TIMESTAMP '2026-07-02 00:00:00')) AS r(run_ts)"""
-
-FINDINGS_HISTORY_UPSERT = f"""
-    SELECT ip, port, protocol, vuln_name, min(scan_time) AS first_seen, max(scan_time) AS last_seen,
-           count(DISTINCT (source_file, source_row)) AS n_records
-    FROM ({_NESSUS_IDENTITY}) GROUP BY ip, port, protocol, vuln_name"""
-
-STREAM_HOST_RISK_COUNTS = f"""
-    SELECT ip, count(*) AS n_records,
-           count(*) FILTER (WHERE risk_rank = 4) AS n_critical, count(*) FILTER (WHERE risk_rank = 3) AS n_high,
-           count(*) FILTER (WHERE risk_rank = 2) AS n_medium, count(*) FILTER (WHERE risk_rank = 1) AS n_low,
-           count(*) FILTER (WHERE risk_rank = 0) AS n_info, count(*) FILTER (WHERE risk_rank IS NULL) AS n_unranked
-    FROM (SELECT DISTINCT source_file, source_row, ip, risk_rank FROM ({_NESSUS_IDENTITY}))
-    WHERE ip IS NOT NULL GROUP BY ip"""
