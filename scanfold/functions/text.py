@@ -9,17 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode White_Space characters (the set Python's str.strip() and Java's
-# (?U)\s agree on), written as one character class usable by Java and RE2.
-WHITE_SPACE_CLASS = (
-    r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
-)
-
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
-_EDGE_SPACE_OR_BOM = (
-    f"^(?:{WHITE_SPACE_CLASS}|\\x{{FEFF}})+|(?:{WHITE_SPACE_CLASS}|\\x{{FEFF}})+$"
+# Unicode White_Space characters: the set Python's str.strip() and Java's
+# (?U)\s agree on, as a plain string for trim(), which strips them without
+# a regular expression.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
+BOM = "\ufeff"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,15 +27,21 @@ def _col(c: Column | str) -> Column:
 def utrim(c: Column | str) -> Column:
     """Trim Unicode white space (tabs, ideographic space, NBSP, ...) at both ends.
 
-    Spark's trim() removes only ASCII spaces, which leaves the padding that
-    scanner exports carry around risk levels and headers.
+    Plain trim() removes only spaces, which leaves the padding that scanner
+    exports carry around risk levels and headers. Trimming by a character
+    set touches only the ends of the text, so long texts cost nothing extra.
     """
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def trim_header(c: Column | str) -> Column:
     """Trim white space and byte-order marks, then lower-case a header cell."""
-    return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE_OR_BOM, ""))
+    return F.lower(F.trim(_col(c), F.lit(WHITE_SPACE_CHARS + BOM)))
+
+
+def has_text(c: Column | str) -> Column:
+    """True when the text holds any character besides white space; null for null."""
+    return F.length(utrim(c)) > 0
 
 
 def blank_to_null(c: Column | str) -> Column:

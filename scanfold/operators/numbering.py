@@ -2,9 +2,10 @@
 
 Rows are range-partitioned on the full sort key (sampled bounds, so a hot
 host spreads over many partitions as long as its rows differ in later keys),
-sorted inside each partition and tagged with their position. The sorted,
-tagged rows are checkpointed to the shared checkpoint folder so both passes
-below see the same partitioning. Per-partition counts form a table with one
+sorted inside each partition and tagged with their partition and position.
+The tagged rows are written once to a table in the shared folder, so both
+passes below see the same partitioning and the input is computed only once.
+Per-partition counts (read from the tag column alone) form a table with one
 row per partition; its running offsets are broadcast back.
 """
 
@@ -15,23 +16,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from scanfold.functions import ipv4_value
-from scanfold.storage import shared_dir
+from scanfold.storage import new_work_dir
 
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def ip_order(ip: str = "ip") -> list[Column]:
+Key = tuple[Column, str]
+"""A sort key: an expression and its direction ('asc', 'asc_nulls_last', 'desc_nulls_last', ...)."""
+
+
+def ip_order(ip: str = "ip") -> list[Key]:
     """Sort keys placing IPv4 addresses by value, then other hosts by code point, then nulls."""
     v = ipv4_value(ip)
-    return [F.col(ip).isNull().asc(), v.isNull().asc(), v.asc(), F.col(ip).asc()]
+    return [(F.col(ip).isNull(), "asc"), (v.isNull(), "asc"), (v, "asc"), (F.col(ip), "asc")]
+
 
+def number_rows(df: DataFrame, keys: list[Key], seq: str = "seq") -> DataFrame:
+    """``df`` with ``seq`` = 1..n following the sort ``keys``.
 
-def number_rows(df: DataFrame, order: list[Column], seq: str = "seq") -> DataFrame:
-    """``df`` with ``seq`` = 1..n following ``order`` (a list of sort expressions)."""
+    Key expressions are computed once into columns, so the sort compares
+    plain values instead of re-evaluating expressions per comparison.
+    """
     spark = df.sparkSession
-    shared_dir(spark)
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    names = [f"_k{i}" for i in range(len(keys))]
+    keyed = df.select("*", *[expr.alias(n) for (expr, _), n in zip(keys, names)])
+    order = [getattr(F.col(n), direction)() for (_, direction), n in zip(keys, names)]
+    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*names)
+    path = new_work_dir(spark, "numbered")
+    ranged.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
+    tagged = spark.read.parquet(path)
     part = F.shiftright(F.col("_mid"), _POS_BITS)
     pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
@@ -46,15 +59,15 @@ def number_rows(df: DataFrame, order: list[Column], seq: str = "seq") -> DataFra
     )
 
 
-def medium_high_order() -> list[Column]:
+def medium_high_order() -> list[Key]:
     """Report order: rank descending, host, port, name, file, sheet, row, scanner."""
     return [
-        F.col("risk_rank").desc_nulls_last(),
+        (F.col("risk_rank"), "desc_nulls_last"),
         *ip_order("ip"),
-        F.col("port").asc_nulls_last(),
-        F.col("vuln_name").asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-        F.col("sheet").asc_nulls_last(),
-        F.col("source_row").asc_nulls_last(),
-        F.col("scanner").asc_nulls_last(),
+        (F.col("port"), "asc_nulls_last"),
+        (F.col("vuln_name"), "asc_nulls_last"),
+        (F.col("source_file"), "asc_nulls_last"),
+        (F.col("sheet"), "asc_nulls_last"),
+        (F.col("source_row"), "asc_nulls_last"),
+        (F.col("scanner"), "asc_nulls_last"),
     ]

@@ -186,14 +186,14 @@ def to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         nessus_table(spark, tables_dir), rsas_table(spark, tables_dir), awvs_table(spark, tables_dir)
     )
     order = [
-        F.col("risk_rank").desc_nulls_last(),
+        (F.col("risk_rank"), "desc_nulls_last"),
         *ip_order("ip"),
-        F.col("port").asc_nulls_last(),
-        F.col("vuln_name").asc_nulls_last(),
-        F.col("source_file").asc_nulls_last(),
-        F.col("sheet").asc_nulls_last(),
-        F.col("source_row").asc_nulls_last(),
-        F.col("source").asc_nulls_last(),
+        (F.col("port"), "asc_nulls_last"),
+        (F.col("vuln_name"), "asc_nulls_last"),
+        (F.col("source_file"), "asc_nulls_last"),
+        (F.col("sheet"), "asc_nulls_last"),
+        (F.col("source_row"), "asc_nulls_last"),
+        (F.col("source"), "asc_nulls_last"),
     ]
     return rp.to_report(number(unified, order))
 
