@@ -1,11 +1,13 @@
 """A finding history table maintained by merging delivered scan files in.
 
-The store is a folder of versions. Version ``n`` holds the history table
-and the ledger of source files merged so far; it counts only once its commit
-marker is written. A merge reads the latest committed version, skips files
-already in the ledger, folds the new files' findings in and writes version
-``n + 1``. A run that stops before committing leaves an uncommitted folder
-that the next run overwrites, so resuming loses and repeats nothing.
+The store is a folder of versions. Each merge writes the history table and
+the ledger of source files merged so far into a fresh folder, and the
+version counts only once a commit record naming that folder is appended. A
+merge reads the latest committed version, skips files already in the ledger,
+folds the new files' findings in and commits version ``n + 1``. A run that
+stops before committing leaves a folder that no commit names and nothing
+reads, so resuming loses and repeats nothing, and no folder is ever
+overwritten.
 
 Merging is an aggregation keyed by finding identity (min, max and a sum of
 distinct record counts), so the result does not depend on merge order.
@@ -13,6 +15,8 @@ distinct record counts), so the result does not depend on merge order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -29,17 +33,13 @@ HISTORY_DDL = (
 LEDGER_BROADCAST_ROWS = 5_000_000
 
 
-def _version_dir(store: str, version: int) -> str:
-    return f"{store.rstrip('/')}/v={version:06d}"
-
-
-def committed_versions(spark: SparkSession, store: str) -> list[int]:
-    """Committed versions of the store, oldest first (one small row per version)."""
+def committed_versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
+    """Committed (version, folder) pairs of the store, oldest first (one small row per version)."""
     try:
-        rows = spark.read.parquet(f"{store.rstrip('/')}/_commits").select("version").collect()
+        rows = spark.read.parquet(f"{store.rstrip('/')}/_commits").select("version", "folder").collect()
     except AnalysisException:
         return []
-    return sorted(r.version for r in rows)
+    return sorted((r.version, r.folder) for r in rows)
 
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
@@ -47,13 +47,13 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
     versions = committed_versions(spark, store)
     if not versions:
         return spark.createDataFrame([], HISTORY_DDL)
-    return spark.read.parquet(f"{_version_dir(store, versions[-1])}/history")
+    return spark.read.parquet(f"{store.rstrip('/')}/{versions[-1][1]}/history")
 
 
-def _read_ledger(spark: SparkSession, store: str, version: int | None) -> DataFrame:
-    if version is None:
+def _read_ledger(spark: SparkSession, store: str, folder: str | None) -> DataFrame:
+    if folder is None:
         return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(f"{_version_dir(store, version)}/files")
+    return spark.read.parquet(f"{store.rstrip('/')}/{folder}/files")
 
 
 def merge_findings(spark: SparkSession, store: str, findings: DataFrame) -> int | None:
@@ -64,8 +64,8 @@ def merge_findings(spark: SparkSession, store: str, findings: DataFrame) -> int
     file was merged before.
     """
     versions = committed_versions(spark, store)
-    latest = versions[-1] if versions else None
-    ledger = _read_ledger(spark, store, latest)
+    latest, latest_folder = versions[-1] if versions else (0, None)
+    ledger = _read_ledger(spark, store, latest_folder)
     pending = findings.join(broadcast_if_small(ledger, LEDGER_BROADCAST_ROWS), "source_file", "left_anti")
     new_files = pending.select("source_file").distinct()
     if new_files.limit(1).count() == 0:
@@ -85,11 +85,12 @@ def merge_findings(spark: SparkSession, store: str, findings: DataFrame) -> int
             F.sum("n_records").cast("bigint").alias("n_records"),
         )
     )
-    version = (latest or 0) + 1
-    target = _version_dir(store, version)
-    merged.write.mode("overwrite").parquet(f"{target}/history")
-    ledger.unionByName(new_files).distinct().write.mode("overwrite").parquet(f"{target}/files")
-    spark.createDataFrame([(version,)], "version int").write.mode("append").parquet(
+    version = latest + 1
+    folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
+    target = f"{store.rstrip('/')}/{folder}"
+    merged.write.parquet(f"{target}/history")
+    ledger.unionByName(new_files).distinct().write.parquet(f"{target}/files")
+    spark.createDataFrame([(version, folder)], "version int, folder string").write.mode("append").parquet(
         f"{store.rstrip('/')}/_commits"
     )
     return version

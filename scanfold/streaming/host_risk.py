@@ -10,13 +10,16 @@ no record is ever late, however old its scan time is.
 
 The counts are a streaming aggregation keyed by host (state grows with the
 number of hosts, not records) in update mode. Each micro-batch writes the
-hosts it changed to its own folder, named by batch id and overwritten on a
-replay, so a restart from the checkpoint neither loses nor double counts.
-The current table is the newest row per host across the batch folders.
+hosts it changed to a fresh attempt folder below its batch id; a replayed batch yields the same
+rows, so a restart from the checkpoint neither loses nor double counts.
+The current table is the newest row per host across the batch folders;
+folders of unfinished attempts hold no committed files and read as empty.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,8 +62,9 @@ def host_risk_counts(records: DataFrame, duplicate_delay: str = DEFAULT_DUPLICAT
 
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Overwriting the batch's own folder makes a replayed batch idempotent.
-        batch.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+        # Every attempt gets its own folder: nothing is overwritten, and the
+        # attempts of one batch hold the same rows.
+        batch.write.parquet(f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     return write
 
@@ -100,5 +104,7 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
         updates = spark.read.parquet(out_dir)
     except AnalysisException:
         return spark.createDataFrame([], "ip string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS))
-    latest = updates.groupBy("ip").agg(F.max_by(F.struct(*COUNT_COLUMNS), "batch_id").alias("c"))
+    latest = updates.groupBy("ip").agg(
+        F.max_by(F.struct(*COUNT_COLUMNS), F.struct("batch_id", "attempt")).alias("c")
+    )
     return latest.select("ip", *[F.col(f"c.{c}").alias(c) for c in COUNT_COLUMNS])
