@@ -30,7 +30,7 @@ NESSUS_RAW_COLUMNS = (
 
 
 def _save(df: DataFrame, path: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -12,7 +12,7 @@ def write_routed_files(files: DataFrame, path: str) -> None:
     prunes the others at listing time. Bytes stay in Parquet rows, which
     keeps archive members (which have no storage path) and retried tasks safe.
     """
-    files.write.mode("overwrite").partitionBy("scanner").parquet(path)
+    files.write.partitionBy("scanner").parquet(path)
 
 
 def read_routed_files(spark: SparkSession, path: str, scanner: str | None = None) -> DataFrame:
