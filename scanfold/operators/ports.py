@@ -21,7 +21,16 @@ from scanfold.functions import (
 from scanfold.operators.normalize import resolve_columns
 
 PORT_SHEET_MARK = "开放端口"
-PORT_SHEET_FIELDS = ("ip", "port", "service", "protocol", "found_at")
+
+# Header spellings of prepared open-port sheets, per field in order of preference.
+PORT_SHEET_CANDIDATES: dict[str, tuple[str, ...]] = {
+    "ip": ("IP", "主机"),
+    "port": ("端口", "Port"),
+    "service": ("服务", "Service"),
+    "protocol": ("协议",),
+    "found_at": ("发现时间",),
+}
+PORT_SHEET_FIELDS = tuple(PORT_SHEET_CANDIDATES)
 
 _SHEET_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _DAY_SERIAL = r"^[0-9]+(\.[0-9]+)?$"
@@ -67,7 +76,7 @@ def sheet_time(c) -> F.Column:
 def sheet_port_rows(cells: DataFrame) -> DataFrame:
     """Port survey rows of prepared open-port workbooks (all listed ports are open)."""
     sheets = cells.filter(file_name("source_file").contains(PORT_SHEET_MARK))
-    rows = resolve_columns(sheets, PORT_SHEET_FIELDS, na_is_null=False)
+    rows = resolve_columns(sheets, PORT_SHEET_FIELDS, na_is_null=False, candidates=PORT_SHEET_CANDIDATES)
     return rows.select(
         "ip",
         parse_port("port").alias("port"),

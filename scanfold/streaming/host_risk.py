@@ -75,13 +75,15 @@ def start_host_risk_counts(
     out_dir: str,
     checkpoint_dir: str,
     schema: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the stream over Parquet delivery files in ``source_dir``.
 
-    ``checkpoint_dir`` holds the stream's progress and state; restarting
-    with the same folders resumes where the last run stopped.
+    Files are taken in arrival (modification time) order, at most
+    ``files_per_batch`` per micro-batch. ``checkpoint_dir`` holds the
+    stream's progress and state; restarting with the same folders resumes
+    where the last run stopped.
     """
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     if schema is not None:
