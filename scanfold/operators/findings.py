@@ -410,3 +410,64 @@ def duplicate_records(df: DataFrame, table: str) -> DataFrame:
         .filter(F.col("copies") > 1)
         .select(F.lit(table).alias("table"), "source_file", "source_row", "copies")
     )
+
+
+def week_start(ts: Column | str) -> Column:
+    """Monday of the ISO week holding a timestamp, as a date."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_sub(F.to_date(t), (F.dayofweek(t) + 5) % 7)
+
+
+def weekly_host_risk(timed: DataFrame) -> DataFrame:
+    """Medium-or-higher findings per host and scan week, with the scans behind them.
+
+    ``timed`` holds findings with ip, risk_rank, scan_time and source_file;
+    rows without a host or a scan time are left out.
+    """
+    rows = timed.filter(F.col("ip").isNotNull() & F.col("scan_time").isNotNull() & (F.col("risk_rank") >= MEDIUM))
+    return rows.groupBy("ip", week_start("scan_time").alias("week_start")).agg(
+        F.count(F.lit(1)).alias("n_findings"),
+        _count_rank(4).alias("n_critical"),
+        _count_rank(3).alias("n_high"),
+        _count_rank(2).alias("n_medium"),
+        F.count_distinct("source_file").alias("n_scans"),
+    )
+
+
+FINDING_IDENTITY = ("ip", "port", "protocol", "vuln_name")
+
+# Hosts whose latest scan times are shipped to every task; beyond this many
+# the per-host table is joined by shuffling instead.
+HOST_BROADCAST_ROWS = 5_000_000
+
+
+def remediation_backlog(findings: DataFrame) -> DataFrame:
+    """Medium-or-higher findings of each host's latest scan that earlier scans already saw.
+
+    ``findings`` holds standardized rows (ip, port, protocol, vuln_name,
+    risk_rank, scan_time, source_file). The latest scan time per host is one
+    small aggregation, joined back to the rows; one more aggregation per
+    finding identity (nulls equal) yields first and last sighting, so no
+    host's rows are ever gathered in one task.
+    """
+    rows = findings.filter(F.col("ip").isNotNull() & F.col("scan_time").isNotNull())
+    latest = rows.groupBy("ip").agg(F.max("scan_time").alias("latest_scan"))
+    marked = rows.join(broadcast_if_small(latest, HOST_BROADCAST_ROWS), "ip").withColumn(
+        "in_latest", F.col("scan_time") == F.col("latest_scan")
+    )
+    per_finding = marked.groupBy(*FINDING_IDENTITY).agg(
+        F.min("scan_time").alias("first_seen"),
+        F.max("scan_time").alias("last_seen"),
+        F.max(F.when(F.col("in_latest"), F.col("risk_rank"))).alias("risk_rank"),
+        F.count_distinct("source_file").alias("n_scans"),
+    )
+    return per_finding.filter(
+        (F.col("risk_rank") >= MEDIUM) & (F.col("first_seen") < F.col("last_seen"))
+    ).select(
+        *FINDING_IDENTITY,
+        "risk_rank",
+        "first_seen",
+        "last_seen",
+        F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).alias("age_days"),
+        "n_scans",
+    )

@@ -302,3 +302,23 @@ def unmatched_ports(spark: SparkSession, tables_dir: str) -> DataFrame:
         "source_file", "source_row", "ip", "port", "protocol", "vuln_name", "risk_rank"
     )
 
+
+
+# ---------------------------------------------------------------- trends over repeated scans
+
+
+def weekly_host_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medium-or-higher findings per host and scan week (Nessus and web findings)."""
+    nessus = nessus_table(spark, tables_dir, with_catalog=False).select(
+        "ip", "risk_rank", "scan_time", "source_file"
+    )
+    web = awvs_table(spark, tables_dir).select(F.col("host").alias("ip"), "risk_rank", "scan_time", "source_file")
+    return fo.weekly_host_risk(nessus.unionByName(web))
+
+
+def remediation_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Medium-or-higher Nessus findings of each host's latest scan already seen before."""
+    rows = nessus_table(spark, tables_dir, with_catalog=False).select(
+        "ip", "port", "protocol", "vuln_name", "risk_rank", "scan_time", "source_file"
+    )
+    return fo.remediation_backlog(rows)

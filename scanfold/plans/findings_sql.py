@@ -290,3 +290,25 @@ WITH_PLACEHOLDER = f"""
     UNION ALL
     SELECT source_file, NULL, NULL, NULL, NULL, 'no medium or high findings'
     FROM files WHERE source_file NOT IN (SELECT source_file FROM r)"""
+
+WEEKLY_HOST_RISK = f"""
+    SELECT ip, CAST(date_trunc('week', scan_time) AS DATE) AS week_start, count(*) AS n_findings,
+           count(*) FILTER (WHERE risk_rank = 4) AS n_critical, count(*) FILTER (WHERE risk_rank = 3) AS n_high,
+           count(*) FILTER (WHERE risk_rank = 2) AS n_medium, count(DISTINCT source_file) AS n_scans
+    FROM (SELECT ip, risk_rank, scan_time, source_file FROM ({NESSUS_ROWS})
+          UNION ALL SELECT host, risk_rank, scan_time, source_file FROM ({AWVS_ROWS}))
+    WHERE ip IS NOT NULL AND scan_time IS NOT NULL AND risk_rank >= 2
+    GROUP BY ALL"""
+
+REMEDIATION_BACKLOG = f"""
+    WITH r AS (SELECT ip, port, protocol, vuln_name, risk_rank, scan_time, source_file
+               FROM ({NESSUS_ROWS}) WHERE ip IS NOT NULL AND scan_time IS NOT NULL),
+         l AS (SELECT ip, max(scan_time) AS latest_scan FROM r GROUP BY ip),
+         f AS (SELECT r.ip, port, protocol, vuln_name, min(scan_time) AS first_seen, max(scan_time) AS last_seen,
+                      CAST(max(CASE WHEN scan_time = latest_scan THEN risk_rank END) AS INTEGER) AS risk_rank,
+                      count(DISTINCT source_file) AS n_scans
+               FROM r JOIN l ON r.ip = l.ip
+               GROUP BY r.ip, port, protocol, vuln_name)
+    SELECT ip, port, protocol, vuln_name, risk_rank, first_seen, last_seen,
+           CAST(date_diff('day', CAST(first_seen AS DATE), CAST(last_seen AS DATE)) AS INTEGER) AS age_days, n_scans
+    FROM f WHERE risk_rank >= 2 AND first_seen < last_seen"""
