@@ -436,23 +436,21 @@ def weekly_host_risk(timed: DataFrame) -> DataFrame:
 
 FINDING_IDENTITY = ("ip", "port", "protocol", "vuln_name")
 
-# Hosts whose latest scan times are shipped to every task; beyond this many
-# the per-host table is joined by shuffling instead.
-HOST_BROADCAST_ROWS = 5_000_000
-
 
 def remediation_backlog(findings: DataFrame) -> DataFrame:
     """Medium-or-higher findings of each host's latest scan that earlier scans already saw.
 
     ``findings`` holds standardized rows (ip, port, protocol, vuln_name,
     risk_rank, scan_time, source_file). The latest scan time per host is one
-    small aggregation, joined back to the rows; one more aggregation per
-    finding identity (nulls equal) yields first and last sighting, so no
-    host's rows are ever gathered in one task.
+    small aggregation, joined back to the rows; adaptive execution broadcasts
+    it when its measured size allows and otherwise splits a hot host's side
+    of the shuffled join. One more aggregation per finding identity (nulls
+    equal) yields first and last sighting, so no host's rows are ever
+    gathered in one task.
     """
     rows = findings.filter(F.col("ip").isNotNull() & F.col("scan_time").isNotNull())
     latest = rows.groupBy("ip").agg(F.max("scan_time").alias("latest_scan"))
-    marked = rows.join(broadcast_if_small(latest, HOST_BROADCAST_ROWS), "ip").withColumn(
+    marked = rows.join(latest, "ip").withColumn(
         "in_latest", F.col("scan_time") == F.col("latest_scan")
     )
     per_finding = marked.groupBy(*FINDING_IDENTITY).agg(

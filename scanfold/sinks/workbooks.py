@@ -26,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanfold.operators.joins import broadcast_if_small
 
 SHEET_MAX_DATA_ROWS = 1_048_575  # a sheet holds 1,048,576 rows, one is the header
 CELL_MAX_CHARS = 32_767
@@ -156,8 +155,9 @@ def write_workbooks(
     """
     columns = report.columns
     counts = report.groupBy(split).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per distinct split value, so the broadcast stays small.
-    counts = broadcast_if_small(counts.withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_shard))), 100_000)
+    # One row per split value; adaptive execution broadcasts it at run time
+    # when its measured size allows.
+    counts = counts.withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_shard)))
     fingerprint = F.xxhash64(*[F.col(c) for c in columns])
     keyed = report.join(counts.select(split, "_shards"), split).withColumn(
         "_shard", F.pmod(fingerprint, F.col("_shards"))
