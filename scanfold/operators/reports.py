@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions import redact_ipv4, risk_label_zh, source_label
+from scanfold.functions import risk_label_zh, source_label
+from scanfold.functions.network import IPV4_PATTERN
 from scanfold.functions.risk import MEDIUM
 
 # The recommended report fields, in order, with their Chinese headers.
@@ -27,6 +28,10 @@ REPORT_FIELDS = (
 
 PLACEHOLDER_NOTE = "no medium or high findings"
 
+# Masking rules as (Java regular expression, replacement): by default every
+# IPv4 address keeps its first two octets, 192.0.2.17 -> 192.0.*.*.
+DEFAULT_REDACTIONS: tuple[tuple[str, str], ...] = ((IPV4_PATTERN, "$1.*.*"),)
+
 
 def unified_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> DataFrame:
     """All scanners' findings carrying every field of the report."""
@@ -91,14 +96,24 @@ def with_placeholder(rows: DataFrame, groups: DataFrame, key: str, note: str = P
     return rows.withColumn("note", F.lit(None).cast("string")).unionByName(placeholder)
 
 
-def redact_web_list(awvs: DataFrame) -> DataFrame:
+def redact(report: DataFrame, columns: list[str], rules: tuple[tuple[str, str], ...] = DEFAULT_REDACTIONS) -> DataFrame:
+    """``report`` with every rule applied, in order, to the text ``columns``.
+
+    Run it after all grouping, so masked values never merge distinct hosts.
+    Null values and text no rule matches stay as they are.
+    """
+    masked = {}
+    for c in columns:
+        expr = F.col(c)
+        for pattern, replacement in rules:
+            expr = F.regexp_replace(expr, pattern, replacement)
+        masked[c] = expr
+    return report.withColumns(masked)
+
+
+def redact_web_list(awvs: DataFrame, rules: tuple[tuple[str, str], ...] = DEFAULT_REDACTIONS) -> DataFrame:
     """Medium-or-higher web findings with IPv4 addresses masked for hand-off."""
-    return awvs.filter(F.col("risk_rank") >= MEDIUM).select(
-        "source_file",
-        "source_row",
-        redact_ipv4("url").alias("url"),
-        redact_ipv4("host").alias("host"),
-        redact_ipv4("evidence").alias("evidence"),
-        "vuln_name",
-        "risk_rank",
+    listed = awvs.filter(F.col("risk_rank") >= MEDIUM).select(
+        "source_file", "source_row", "url", "host", "evidence", "vuln_name", "risk_rank"
     )
+    return redact(listed, ["url", "host", "evidence"], rules)
