@@ -398,11 +398,14 @@ def late_deliveries(findings: DataFrame, max_delay_days: int = 7) -> DataFrame:
 def duplicate_records(df: DataFrame, table: str) -> DataFrame:
     """Groups of rows identical in every column, with their size.
 
-    Rows are compared through a SHA-256 fingerprint of all columns (nulls
-    encoded explicitly) next to their record key, so the shuffle carries a
-    few dozen bytes per row instead of the full text columns.
+    Rows are grouped by their record key and a 64-bit fingerprint of all
+    columns, with a null flag per column so that nulls in different places
+    never hash alike. The shuffle carries a few dozen bytes per row instead
+    of the full text columns; two different rows of one record key would
+    have to collide in 64 bits to be merged.
     """
-    fp = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    cols = [F.col(c) for c in df.columns]
+    fp = F.xxhash64(*cols, *[c.isNull() for c in cols])
     return (
         df.select("source_file", "source_row", fp.alias("fp"))
         .groupBy("source_file", "source_row", "fp")
