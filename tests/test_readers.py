@@ -233,3 +233,26 @@ def test_classify_files(spark):
         "catalog", "awvs", "rsas", "nmap", "nmap", "nessus", "nessus", "awvs", "rsas", "unknown", "unknown",
         "unknown", "unknown",
     ]
+
+
+def test_xml_readers_match_a_plain_reading_of_every_upload(spark):
+    from tests.conftest import tables_dir
+    from tests.xml_reference import parse_nessus_xml, parse_nmap_xml
+
+    files = rd.records(rd.expand_archives(spark.read.parquet(f"{tables_dir('sf0.01')}/upload_files.parquet")))
+    xml_files = files.filter(F.lower("path").rlike(r"\.(xml|nessus)$")).select("path", "content").collect()
+    assert xml_files
+    nessus_expected, nmap_expected = [], []
+    for f in xml_files:
+        if f.path.lower().endswith(".nessus"):
+            nessus_expected += [(f.path, *r) for r in parse_nessus_xml(bytes(f.content))]
+        else:
+            nmap_expected += [(f.path, *r) for r in parse_nmap_xml(bytes(f.content))]
+    subset = spark.createDataFrame([(f.path, bytes(f.content)) for f in xml_files], "path string, content binary")
+    nessus = rd.records(rd.read_nessus_xml(subset)).collect()
+    assert sorted(map(tuple, nessus), key=repr) == sorted(nessus_expected, key=repr)
+    nmap = rd.records(rd.read_nmap_xml(subset)).select(
+        "source_file", "host_index", "ip", F.unix_timestamp(F.col("scan_time").cast("timestamp")), "port",
+        "protocol", "state", "service",
+    )
+    assert sorted(map(tuple, nmap.collect()), key=repr) == sorted(nmap_expected, key=repr)
