@@ -35,7 +35,7 @@ def _save(df: DataFrame, path: str) -> DataFrame:
 
 
 def stage_files(uploads: DataFrame, out: str) -> DataFrame:
-    """Expand bundles, route and repair names; write the file table once and read it back."""
+    """Expand bundles, route and repair names; write the file table once, by scanner, and read it back."""
     expanded = rd.expand_archives(uploads)
     routed = expanded.select(
         "path",
@@ -47,7 +47,10 @@ def stage_files(uploads: DataFrame, out: str) -> DataFrame:
         "content",
         "error",
     )
-    return _save(routed, f"{out}/files")
+    # One folder per scanner: each reader then lists and reads only its own
+    # files' bytes instead of scanning every upload.
+    routed.write.partitionBy("scanner").parquet(f"{out}/files")
+    return uploads.sparkSession.read.parquet(f"{out}/files")
 
 
 def _readable(files: DataFrame, scanner: str) -> DataFrame:
