@@ -38,30 +38,52 @@ def unified_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> Dat
     none = F.lit(None).cast("string")
     n = nessus.select(
         source_label("nessus", "source_file").alias("source"), "source_file", none.alias("sheet"), "source_row",
-        "ip", "port", "protocol", "vuln_name", "risk_rank", "description", "remediation", "cves", "evidence",
-        "scan_time",
+        "ip", "port", "protocol", none.alias("url"), "vuln_name", "risk_rank", "description", "remediation", "cves",
+        "evidence", "scan_time",
     )
     r = rsas.select(
         source_label("rsas", "source_file").alias("source"), "source_file", "sheet", "source_row",
-        "ip", "port", "protocol", "vuln_name", "risk_rank", "description", "remediation", "cves",
+        "ip", "port", "protocol", none.alias("url"), "vuln_name", "risk_rank", "description", "remediation", "cves",
         none.alias("evidence"), F.lit(None).cast("timestamp_ntz").alias("scan_time"),
     )
     a = awvs.select(
         source_label("awvs", "source_file").alias("source"), "source_file", none.alias("sheet"), "source_row",
-        F.col("host").alias("ip"), "port", none.alias("protocol"), "vuln_name", "risk_rank",
+        F.col("host").alias("ip"), "port", none.alias("protocol"), "url", "vuln_name", "risk_rank",
         none.alias("description"), F.col("remediation"), F.array().cast("array<string>").alias("cves"),
         "evidence", "scan_time",
     )
     return n.unionByName(r).unionByName(a)
 
 
+FINDING_IDENTITY = ("ip", "port", "protocol", "url", "vuln_name")
+
+
+def with_history_times(findings: DataFrame) -> DataFrame:
+    """``findings`` with first_seen and last_seen: the earliest and latest scan
+    time of the same finding (ip, port, protocol, url, name; nulls equal).
+
+    One aggregation per finding, joined back on the full identity, so a
+    finding seen in many scans is combined map-side instead of being gathered
+    in one task. Records without scan times leave both times null.
+    """
+    times = findings.groupBy(*FINDING_IDENTITY).agg(
+        F.min("scan_time").alias("first_seen"), F.max("scan_time").alias("last_seen")
+    )
+    keyed = times.select(*[F.col(c).alias(f"_k_{c}") for c in FINDING_IDENTITY], "first_seen", "last_seen")
+    cond = [findings[c].eqNullSafe(keyed[f"_k_{c}"]) for c in FINDING_IDENTITY]
+    return findings.join(keyed, cond, "left").drop(*[f"_k_{c}" for c in FINDING_IDENTITY])
+
+
 def to_report(numbered: DataFrame, missing: str = "N/A", lang: str = "en") -> DataFrame:
     """The thirteen report fields in order, as text, absent values filled.
 
-    ``numbered`` is unified_findings with a ``seq`` column. Both times equal
-    the scan time of the record; a record without one shows ``missing``.
+    ``numbered`` is unified_findings with ``seq``, and with first_seen and
+    last_seen from :func:`with_history_times`; without them both times are
+    the record's own scan time. A missing time shows ``missing``.
     """
     ts_fmt = "yyyy-MM-dd HH:mm:ss"
+    first = F.col("first_seen") if "first_seen" in numbered.columns else F.col("scan_time")
+    last = F.col("last_seen") if "last_seen" in numbered.columns else F.col("scan_time")
     cols = {
         "seq": F.col("seq").cast("string"),
         "ip": F.col("ip"),
@@ -74,8 +96,8 @@ def to_report(numbered: DataFrame, missing: str = "N/A", lang: str = "en") -> Da
         "cve": F.when(F.size("cves") > 0, F.array_join("cves", ",")),
         "evidence": F.col("evidence"),
         "source": F.col("source"),
-        "first_seen": F.date_format("scan_time", ts_fmt),
-        "last_seen": F.date_format("scan_time", ts_fmt),
+        "first_seen": F.date_format(first, ts_fmt),
+        "last_seen": F.date_format(last, ts_fmt),
     }
     names = {en: (zh if lang == "zh" else en) for en, zh in REPORT_FIELDS}
     return numbered.select(*[F.coalesce(cols[en], F.lit(missing)).alias(names[en]) for en, _ in REPORT_FIELDS])

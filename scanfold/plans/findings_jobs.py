@@ -181,7 +181,12 @@ def redact_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The thirteen recommended report fields for every unified finding, N/A filled."""
+    """The thirteen recommended report fields for every unified finding, N/A filled.
+
+    Rows follow the medium-or-higher report order and are numbered 1..n;
+    first found and last scanned are the earliest and latest scan of the
+    same finding across all records.
+    """
     unified = rp.unified_findings(
         nessus_table(spark, tables_dir), rsas_table(spark, tables_dir), awvs_table(spark, tables_dir)
     )
@@ -195,7 +200,7 @@ def to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("source_row"), "asc_nulls_last"),
         (F.col("source"), "asc_nulls_last"),
     ]
-    return rp.to_report(number(unified, order))
+    return rp.to_report(number(rp.with_history_times(unified), order))
 
 
 def with_placeholder(spark: SparkSession, tables_dir: str) -> DataFrame:

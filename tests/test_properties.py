@@ -118,3 +118,49 @@ def test_open_scans_never_exceed_host_scans(spark):
         rows = ports_jobs.port_persistence(spark, tables_dir(folder))
         assert rows.filter(F.col("n_open") > F.col("n_scans")).count() == 0
         assert rows.filter((F.col("n_scans") < 2) & (F.col("status") != "undetermined")).count() == 0
+
+
+def test_report_fields_complete_and_times_from_history(spark):
+    from collections import Counter
+
+    from scanfold.operators.reports import REPORT_FIELDS
+
+    where = tables_dir("odd")
+    report = findings_jobs.to_report(spark, where)
+    assert report.columns == [en for en, _ in REPORT_FIELDS]
+    rows = report.collect()
+    assert len(rows) == findings_jobs.union_table(spark, where).count()
+    assert sorted(int(r.seq) for r in rows) == list(range(1, len(rows) + 1))
+    assert all(v is not None for r in rows for v in r)
+
+    none = F.lit(None).cast("string")
+    records = (
+        findings_jobs.nessus_table(spark, where, with_catalog=False)
+        .select("ip", "port", "protocol", none.alias("url"), "vuln_name", "scan_time")
+        .unionByName(
+            findings_jobs.rsas_table(spark, where).select(
+                "ip", "port", "protocol", none.alias("url"), "vuln_name",
+                F.lit(None).cast("timestamp_ntz").alias("scan_time"),
+            )
+        )
+        .unionByName(
+            findings_jobs.awvs_table(spark, where).select(
+                F.col("host").alias("ip"), "port", none.alias("protocol"), "url", "vuln_name", "scan_time"
+            )
+        )
+        .collect()
+    )
+    spans = {}
+    for r in records:
+        key = (r.ip, r.port, r.protocol, r.url, r.vuln_name)
+        if r.scan_time is not None:
+            lo, hi = spans.get(key, (r.scan_time, r.scan_time))
+            spans[key] = (min(lo, r.scan_time), max(hi, r.scan_time))
+
+    def shown(key):
+        if key not in spans:
+            return ("N/A", "N/A")
+        return tuple(t.strftime("%Y-%m-%d %H:%M:%S") for t in spans[key])
+
+    expected = Counter(shown((r.ip, r.port, r.protocol, r.url, r.vuln_name)) for r in records)
+    assert Counter((r.first_seen, r.last_seen) for r in rows) == expected
