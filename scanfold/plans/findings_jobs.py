@@ -327,3 +327,41 @@ def remediation_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ip", "port", "protocol", "vuln_name", "risk_rank", "scan_time", "source_file"
     )
     return fo.remediation_backlog(rows)
+
+
+# Jobs runnable by name: each takes (session, tables folder) and returns its result.
+JOBS = (
+    "normalize_awvs",
+    "enrich_plugins",
+    "resolve_columns",
+    "union_findings",
+    "coerce_fields",
+    "extract_cves",
+    "url_endpoint",
+    "source_label",
+    "risk_levels",
+    "filter_min_risk",
+    "medium_high",
+    "number_rows",
+    "redact_report",
+    "to_report",
+    "with_placeholder",
+    "host_summary",
+    "medium_high_hosts",
+    "distinct_ips",
+    "merge_by_url",
+    "merge_evidence",
+    "finding_history",
+    "web_host_totals",
+    "top_vulnerabilities",
+    "scanner_overlap",
+    "host_exposure",
+    "catalog_coverage",
+    "cve_inventory",
+    "approx_hosts_per_plugin",
+    "late_deliveries",
+    "duplicate_records",
+    "unmatched_ports",
+    "weekly_host_risk",
+    "remediation_backlog",
+)

@@ -37,3 +37,14 @@ def port_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def port_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The port survey from Nmap records and prepared open-port sheets."""
     return po.port_survey(read_table(spark, tables_dir, NMAP_HOSTS), read_table(spark, tables_dir, SHEET_CELLS))
+
+
+# Jobs runnable by name: each takes (session, tables folder) and returns its result.
+JOBS = (
+    "open_port_rows",
+    "merge_host_scans",
+    "port_frequency",
+    "port_persistence",
+    "port_stats",
+    "port_survey",
+)

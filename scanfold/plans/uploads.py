@@ -255,3 +255,9 @@ def consolidate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, read_table(spark, tables_dir, UPLOAD_FILES), read_table(spark, tables_dir, PLUGIN_CATALOG), out
     )
 
+
+# Jobs runnable by name: each takes (session, tables folder) and returns its result.
+JOBS = (
+    "ingest_audit",
+    "consolidate_uploads",
+)
