@@ -3,11 +3,15 @@
 Rows are spread over shards per split key (for example per scanner): a small
 count per key decides how many shards each key needs, and a hash of the row
 picks its shard, so a key holding a third of all rows simply gets more
-shards. Each (key, shard) group is written by one task with
-``applyInPandas``; inside, rows are sorted and cut into files of at most
-``max_rows`` data rows. File names depend only on (key, shard, part), and
-each file is written to a temporary name and renamed, so a retried task
-replaces its own files and never leaves a partial one.
+shards. Identical rows are first collapsed into one row with a count
+(combined map-side) and large counts are cut into chunks of fixed size; the
+hash covers the chunk number too, so even a group of copies holding a third
+of the report spreads over many shards. Each (key, shard) group is written
+by one task with ``applyInPandas``; inside, rows are expanded back to their
+copies, sorted and cut into files of at most ``max_rows`` data rows. File
+names depend only on (key, shard, part), and each file is written to a
+temporary name and renamed, so a retried task replaces its own files and
+never leaves a partial one.
 """
 
 from __future__ import annotations
@@ -147,6 +151,7 @@ def write_workbooks(
     split: str,
     max_rows: int = SHEET_MAX_DATA_ROWS,
     rows_per_shard: int = 100_000,
+    copies_per_chunk: int = 10_000,
 ) -> DataFrame:
     """Write ``report`` as workbooks under ``out_dir/<split value>/`` and return the manifest.
 
@@ -154,14 +159,25 @@ def write_workbooks(
     It is computed lazily; write it out (or collect it) once to run the export.
     """
     columns = report.columns
-    counts = report.groupBy(split).agg(F.count(F.lit(1)).alias("_n"))
+    distinct = report.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    n_chunks = F.ceil(F.col("_copies") / copies_per_chunk).cast("int")
+    chunked = distinct.select(
+        *columns, "_copies", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
+    ).select(
+        *columns,
+        "_chunk",
+        F.least(F.lit(copies_per_chunk).cast("bigint"), F.col("_copies") - F.col("_chunk") * copies_per_chunk).alias(
+            "_n"
+        ),
+    )
+    counts = chunked.groupBy(split).agg(F.sum("_n").alias("_total"))
     # One row per split value; adaptive execution broadcasts it at run time
     # when its measured size allows.
-    counts = counts.withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("_n") / rows_per_shard)))
-    fingerprint = F.xxhash64(*[F.col(c) for c in columns])
-    keyed = report.join(counts.select(split, "_shards"), split).withColumn(
+    counts = counts.withColumn("_shards", F.greatest(F.lit(1), F.ceil(F.col("_total") / rows_per_shard)))
+    fingerprint = F.xxhash64(*[F.col(c) for c in columns], F.col("_chunk"))
+    keyed = chunked.join(counts.select(split, "_shards"), split).withColumn(
         "_shard", F.pmod(fingerprint, F.col("_shards"))
-    ).drop("_shards")
+    ).drop("_shards", "_chunk")
 
     integral = {
         f.name for f in report.schema.fields if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
@@ -179,7 +195,8 @@ def write_workbooks(
     def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
         key = pdf[split].iloc[0]
         shard = int(pdf["_shard"].iloc[0])
-        ordered = pdf[columns].sort_values(by=columns, na_position="last", kind="mergesort")
+        copies = pdf.loc[pdf.index.repeat(pdf["_n"].astype("int64"))]
+        ordered = copies[columns].sort_values(by=columns, na_position="last", kind="mergesort")
         kinds = [c in integral for c in columns]
         rows = [
             tuple(value(v, k) for v, k in zip(r, kinds)) for r in ordered.itertuples(index=False, name=None)

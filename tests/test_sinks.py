@@ -139,3 +139,18 @@ def test_placeholder_row_only_when_empty(spark):
     empty = rows.filter("n > 5")
     got = consolidation.placeholder_if_empty(empty).collect()
     assert [(r.source_file, r.n, r.note) for r in got] == [(None, None, "no medium or high findings")]
+
+
+def test_workbooks_spread_a_large_group_of_copies(spark):
+    copies = [("nessus", 1, "same row")] * 3000
+    others = [("nessus", i, f"row {i}") for i in range(2, 102)]
+    df = spark.createDataFrame(copies + others, REPORT_SCHEMA).repartition(4)
+    out = os.path.join(scratch(), "copies")
+    manifest = workbooks.write_workbooks(
+        df, out, "scanner", max_rows=5000, rows_per_shard=500, copies_per_chunk=200
+    ).collect()
+    assert sum(m.n_rows for m in manifest) == len(copies) + len(others)
+    assert max(m.n_rows for m in manifest) < 1500
+    back = _read_books(spark, out)
+    got = sorted(((r["scanner"], int(r["source_row"]), r["text"]) for r in back.collect()), key=repr)
+    assert got == sorted(copies + others, key=repr)
