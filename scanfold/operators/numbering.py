@@ -1,12 +1,16 @@
 """Number a report 1..n in a fixed order without a single-partition sort.
 
-Rows are range-partitioned on the full sort key (sampled bounds, so a hot
-host spreads over many partitions as long as its rows differ in later keys),
-sorted inside each partition and tagged with their partition and position.
-The tagged rows are written once to a table in the shared folder, so both
-passes below see the same partitioning and the input is computed only once.
-Per-partition counts (read from the tag column alone) form a table with one
-row per partition; its running offsets are broadcast back.
+Identical rows are first collapsed into one row with its number of copies
+(combined map-side); large counts are cut into chunks that are spread over
+tasks by hash and only then expanded, each copy with its own index. Every
+row so has a distinct sort key, and range partitioning on the full key
+(sampled bounds) balances rows, so neither a hot host nor a large group of
+copies lands whole in one task. Rows are sorted inside each partition and
+tagged with their partition and position, then written once to a table in
+the shared folder, so both passes below see the same partitioning and the
+input is computed only once. Per-partition counts (read from the tag column
+alone) form a table with one row per partition; its running offsets are
+broadcast back.
 """
 
 from __future__ import annotations
@@ -31,17 +35,32 @@ def ip_order(ip: str = "ip") -> list[Key]:
     return [(F.col(ip).isNull(), "asc"), (v.isNull(), "asc"), (v, "asc"), (F.col(ip), "asc")]
 
 
-def number_rows(df: DataFrame, keys: list[Key], seq: str = "seq") -> DataFrame:
-    """``df`` with ``seq`` = 1..n following the sort ``keys``.
+def number_rows(df: DataFrame, keys: list[Key], seq: str = "seq", copies_per_chunk: int = 10_000) -> DataFrame:
+    """``df`` with ``seq`` = 1..n following the sort ``keys``; equal rows get consecutive numbers.
 
     Key expressions are computed once into columns, so the sort compares
     plain values instead of re-evaluating expressions per comparison.
     """
     spark = df.sparkSession
+    cols = df.columns
+    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    n_chunks = F.ceil(F.col("_copies") / copies_per_chunk).cast("bigint")
+    chunks = collapsed.select(
+        *cols, "_copies", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("_chunk")
+    ).repartition(F.xxhash64(*cols, F.col("_chunk")))
+    start = F.col("_chunk") * copies_per_chunk
+    stop = F.least(start + copies_per_chunk, F.col("_copies")) - 1
+    copies = chunks.select(*cols, F.explode(F.sequence(start, stop)).alias("_copy"))
+
     names = [f"_k{i}" for i in range(len(keys))]
-    keyed = df.select("*", *[expr.alias(n) for (expr, _), n in zip(keys, names)])
+    keyed = copies.select(
+        "*", *[expr.alias(n) for (expr, _), n in zip(keys, names)], F.xxhash64(*cols).alias("_row_hash")
+    )
+    # Rows equal in every key but different elsewhere are told apart by
+    # their hash; the copies of one row follow each other by index.
     order = [getattr(F.col(n), direction)() for (_, direction), n in zip(keys, names)]
-    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*names)
+    order += [F.col("_row_hash").asc(), F.col("_copy").asc()]
+    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*names, "_row_hash", "_copy")
     path = new_work_dir(spark, "numbered")
     ranged.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
     tagged = spark.read.parquet(path)

@@ -164,3 +164,15 @@ def test_report_fields_complete_and_times_from_history(spark):
 
     expected = Counter(shown((r.ip, r.port, r.protocol, r.url, r.vuln_name)) for r in records)
     assert Counter((r.first_seen, r.last_seen) for r in rows) == expected
+
+
+def test_numbering_a_large_group_of_copies(spark):
+    hot = ("nessus", "f0", None, 1, "172.16.0.10", 443, "A", 3)
+    rows = [hot] * 2500 + _report_rows(300, seed=11)
+    df = spark.createDataFrame(rows, ROWS_DDL).repartition(5)
+    got = numbering.number_rows(df, numbering.medium_high_order(), copies_per_chunk=100).collect()
+    assert sorted(r.seq for r in got) == list(range(1, len(rows) + 1))
+    hot_seqs = sorted(r.seq for r in got if tuple(r)[:-1] == hot)
+    assert len(hot_seqs) == 2500 and hot_seqs[-1] - hot_seqs[0] == 2499
+    by_seq = [tuple(r)[:-1] for r in sorted(got, key=lambda r: r.seq)]
+    assert [_brute_force_order(r) for r in by_seq] == sorted(_brute_force_order(r) for r in rows)
