@@ -124,15 +124,17 @@ def open_endpoints(open_rows: DataFrame) -> DataFrame:
     return observations(open_rows).select("ip", "port", "protocol").distinct()
 
 
-def port_frequency(open_rows: DataFrame) -> DataFrame:
-    """Per (port, protocol): host scans with it open, and distinct hosts."""
+def port_frequency(open_rows: DataFrame, per_host: bool = True) -> DataFrame:
+    """Per (port, protocol): scans with it open, and distinct hosts.
+
+    With ``per_host`` a scan counts once per host it saw the port open on
+    (distinct host and file pairs); otherwise once per file.
+    """
+    scans = F.count_distinct("ip", "source_file") if per_host else F.count_distinct("source_file")
     return (
         observations(open_rows)
         .groupBy("port", "protocol")
-        .agg(
-            F.count_distinct("ip", "source_file").alias("n_open"),
-            F.count_distinct("ip").alias("n_hosts"),
-        )
+        .agg(scans.alias("n_open"), F.count_distinct("ip").alias("n_hosts"))
     )
 
 

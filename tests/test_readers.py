@@ -256,3 +256,35 @@ def test_xml_readers_match_a_plain_reading_of_every_upload(spark):
         "protocol", "state", "service",
     )
     assert sorted(map(tuple, nmap.collect()), key=repr) == sorted(nmap_expected, key=repr)
+
+
+def test_reader_parameters(spark):
+    english = RSAS_HTML.replace("<th>IP</th><th>端口</th>", "<th>Host</th><th>Port</th>")
+    layout = (
+        ("ip", "Host"), ("port", "Port"), ("protocol", "协议"), ("vuln_name", "漏洞名称"), ("risk", "风险等级"),
+        ("description", "漏洞说明"), ("remediation", "加固建议"), ("cve", "CVE"),
+    )
+    got = rd.records(rd.read_rsas_html(uploads(spark, {"file:/u/rsas/en.html": english.encode()}), layout=layout))
+    assert [(r.ip, r.port) for r in got.orderBy("source_row").collect()] == [("10.0.0.3", "80"), ("10.0.0.4", "443")]
+
+    only_utf8 = rd.decode_files(uploads(spark, {"file:/u/g.csv": "漏洞".encode("gbk")}), encodings=("utf-8",))
+    assert [(r.encoding, r.error) for r in only_utf8.collect()] == [(None, "undecodable")]
+
+
+def test_workbook_sheet_filter_and_per_file_port_counts(spark):
+    from scanfold.operators import ports
+    from scanfold.sinks import workbooks
+
+    book = workbooks.workbook_bytes(["IP", "端口"], [("10.0.0.1", 22)])
+    files = uploads(spark, {"file:/u/开放端口.xlsx": book})
+    assert rd.records(rd.read_workbooks(files, sheet="Nope")).count() == 0
+    assert rd.records(rd.read_workbooks(files, sheet="Sheet1")).count() == 4
+
+    rows = spark.createDataFrame(
+        [("10.0.0.1", 22, "TCP", "a"), ("10.0.0.2", 22, "TCP", "a"), ("10.0.0.1", 22, "TCP", "b")],
+        "ip string, port int, protocol string, source_file string",
+    )
+    per_host = ports.port_frequency(rows).first()
+    per_file = ports.port_frequency(rows, per_host=False).first()
+    assert (per_host.n_open, per_host.n_hosts) == (3, 2)
+    assert (per_file.n_open, per_file.n_hosts) == (2, 2)
