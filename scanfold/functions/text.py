@@ -39,9 +39,6 @@ def trim_header(c: Column | str) -> Column:
     return F.lower(F.trim(_col(c), F.lit(WHITE_SPACE_CHARS + BOM)))
 
 
-def has_text(c: Column | str) -> Column:
-    """True when the text holds any character besides white space; null for null."""
-    return F.length(utrim(c)) > 0
 
 
 def blank_to_null(c: Column | str) -> Column:

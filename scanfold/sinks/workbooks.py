@@ -19,7 +19,6 @@ from __future__ import annotations
 import io
 import math
 import re
-import sys
 import uuid
 import zipfile
 from xml.sax.saxutils import escape

@@ -33,11 +33,3 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/scanfold/{purpose}-{uuid.uuid4().hex[:12]}"
 
-
-def local_path(path: str) -> str:
-    """Plain file-system path of a 'file:' URI; other schemes pass through."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
