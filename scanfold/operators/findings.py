@@ -472,3 +472,31 @@ def remediation_backlog(findings: DataFrame) -> DataFrame:
         F.datediff(F.to_date("last_seen"), F.to_date("first_seen")).alias("age_days"),
         "n_scans",
     )
+
+
+def scan_delta(findings: DataFrame) -> DataFrame:
+    """Per scan file: its medium-or-higher findings, how many are new, how many recur.
+
+    ``findings`` holds standardized rows (source_file, scan_time, ip, port,
+    protocol, vuln_name, risk_rank). A finding (ip, port, protocol, name;
+    nulls equal) is new in a file when no scan before that file's scan time
+    saw it; rows without host or scan time are left out. The first sighting
+    per finding is one aggregation joined back on the full identity, so a
+    finding seen in many scans is never gathered in one task.
+    """
+    rows = findings.filter(
+        F.col("ip").isNotNull() & F.col("scan_time").isNotNull() & (F.col("risk_rank") >= MEDIUM)
+    ).select("source_file", "scan_time", *FINDING_IDENTITY)
+    per_file = rows.groupBy("source_file", *FINDING_IDENTITY).agg(F.min("scan_time").alias("file_scan"))
+    first = rows.groupBy(*FINDING_IDENTITY).agg(F.min("scan_time").alias("first_seen"))
+    keyed = first.select(*[F.col(c).alias(f"_k_{c}") for c in FINDING_IDENTITY], "first_seen")
+    cond = [per_file[c].eqNullSafe(keyed[f"_k_{c}"]) for c in FINDING_IDENTITY]
+    marked = per_file.join(keyed, cond).select(
+        "source_file", "file_scan", (F.col("first_seen") >= F.col("file_scan")).alias("is_new")
+    )
+    return marked.groupBy("source_file").agg(
+        F.min("file_scan").alias("scan_time"),
+        F.count(F.lit(1)).alias("n_findings"),
+        F.count_if("is_new").alias("n_new"),
+        F.count_if(~F.col("is_new")).alias("n_recurring"),
+    )

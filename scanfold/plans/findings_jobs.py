@@ -329,6 +329,14 @@ def remediation_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.remediation_backlog(rows)
 
 
+def scan_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Nessus scan file: medium-or-higher findings, new ones and recurring ones."""
+    rows = nessus_table(spark, tables_dir, with_catalog=False).select(
+        "source_file", "scan_time", "ip", "port", "protocol", "vuln_name", "risk_rank"
+    )
+    return fo.scan_delta(rows)
+
+
 # Jobs runnable by name: each takes (session, tables folder) and returns its result.
 JOBS = (
     "normalize_awvs",
@@ -364,4 +372,5 @@ JOBS = (
     "unmatched_ports",
     "weekly_host_risk",
     "remediation_backlog",
+    "scan_delta",
 )

@@ -312,3 +312,16 @@ REMEDIATION_BACKLOG = f"""
     SELECT ip, port, protocol, vuln_name, risk_rank, first_seen, last_seen,
            CAST(date_diff('day', CAST(first_seen AS DATE), CAST(last_seen AS DATE)) AS INTEGER) AS age_days, n_scans
     FROM f WHERE risk_rank >= 2 AND first_seen < last_seen"""
+
+SCAN_DELTA = f"""
+    WITH r AS (SELECT source_file, scan_time, ip, port, protocol, vuln_name
+               FROM ({NESSUS_ROWS}) WHERE ip IS NOT NULL AND scan_time IS NOT NULL AND risk_rank >= 2),
+         pf AS (SELECT source_file, ip, port, protocol, vuln_name, min(scan_time) AS file_scan
+                FROM r GROUP BY ALL),
+         fs AS (SELECT ip, port, protocol, vuln_name, min(scan_time) AS first_seen FROM r GROUP BY ALL)
+    SELECT pf.source_file, min(pf.file_scan) AS scan_time, count(*) AS n_findings,
+           count(*) FILTER (WHERE fs.first_seen >= pf.file_scan) AS n_new,
+           count(*) FILTER (WHERE fs.first_seen < pf.file_scan) AS n_recurring
+    FROM pf JOIN fs ON pf.ip IS NOT DISTINCT FROM fs.ip AND pf.port IS NOT DISTINCT FROM fs.port
+                   AND pf.protocol IS NOT DISTINCT FROM fs.protocol AND pf.vuln_name IS NOT DISTINCT FROM fs.vuln_name
+    GROUP BY pf.source_file"""
