@@ -20,6 +20,7 @@ ROWS_DDL = (
 
 
 def _report_rows(n: int, seed: int) -> list[tuple]:
+    """Report rows made up for the test, with a hot host, host names, IPv6 and nulls."""
     rnd = random.Random(seed)
     hosts = ["172.16.0.10"] * 6 + ["10.0.0.2", "10.0.0.10", "9.255.0.1", "host.test", "fd00::1", None]
     rows = []

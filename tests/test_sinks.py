@@ -22,7 +22,8 @@ REPORT_SCHEMA = T.StructType(
     ]
 )
 
-# Cell texts that trip up exports: separators, quotes, line breaks, formula-like starts.
+# Cell texts made up for the test that trip up exports: separators, quotes, line breaks,
+# formula-like starts.
 AWKWARD = ["a,b", 'say "hi"', "two\nlines", "=1+1", "+x", "-5", "@sum", "'quoted", "", None, "plain", "中文"]
 
 
@@ -99,8 +100,8 @@ def test_snapshot_rerun_replaces_only_its_run(spark):
                    ("2026-07-02 00:00:00", 3)]
 
 
+# Findings made up for the test: source_file, source_row, ip, port, protocol, vuln_name, scan_time.
 HISTORY_ROWS = [
-    # source_file, source_row, ip, port, protocol, vuln_name, scan_time
     ("f1", 1, "10.0.0.1", 80, "TCP", "A", datetime(2026, 1, 1)),
     ("f1", 1, "10.0.0.1", 80, "TCP", "A", datetime(2026, 1, 1)),
     ("f1", 2, None, None, None, None, None),
