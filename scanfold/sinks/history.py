@@ -1,16 +1,20 @@
 """A finding history table maintained by merging delivered scan files in.
 
-The store is a folder of versions. Each merge writes the history table and
-the ledger of source files merged so far into a fresh folder, and the
-version counts only once a commit record naming that folder is appended. A
-merge reads the latest committed version, skips files already in the ledger,
-folds the new files' findings in and commits version ``n + 1``. A run that
-stops before committing leaves a folder that no commit names and nothing
-reads, so resuming loses and repeats nothing, and no folder is ever
-overwritten.
-
-Merging is an aggregation keyed by finding identity (min, max and a sum of
-distinct record counts), so the result does not depend on merge order.
+The store is append-only. Each merge writes, into a fresh folder, the
+per-finding partial history of the newly delivered files only (earliest and
+latest scan time, record count) and the names of those files, then appends a
+commit record naming that folder. The current history is the combination of
+all committed parts: the minimum of first times, the maximum of last times
+and the sum of record counts, aggregated map-side. A merge therefore costs
+in proportion to the delivery, not to the history. Every ``compact_every``
+merges, the combined history is written once more as a compacted part, and
+later reads start from it.
+
+Files already in the ledger are skipped, so delivering or merging a file
+twice changes nothing, and the result does not depend on merge order. A run
+that stops before its commit record is written leaves a folder that no
+commit names and nothing reads, so resuming loses and repeats nothing, and
+no folder is ever overwritten.
 """
 
 from __future__ import annotations
@@ -28,70 +32,102 @@ HISTORY_DDL = (
     "ip string, port int, protocol string, vuln_name string, "
     "first_seen timestamp_ntz, last_seen timestamp_ntz, n_records bigint"
 )
+COMMITS_DDL = "version int, folder string, kind string"
 
 # Ledgers up to this many files are broadcast to skip merged files without a shuffle.
 LEDGER_BROADCAST_ROWS = 5_000_000
 
+# Merges between two compactions of the history.
+COMPACT_EVERY = 16
 
-def committed_versions(spark: SparkSession, store: str) -> list[tuple[int, str]]:
-    """Committed (version, folder) pairs of the store, oldest first (one small row per version)."""
+
+def committed(spark: SparkSession, store: str) -> list[tuple[int, str, str]]:
+    """Committed (version, folder, kind) records of the store, oldest first (one small row each)."""
     try:
-        rows = spark.read.parquet(f"{store.rstrip('/')}/_commits").select("version", "folder").collect()
+        rows = spark.read.parquet(f"{store.rstrip('/')}/_commits").collect()
     except AnalysisException:
         return []
-    return sorted((r.version, r.folder) for r in rows)
+    return sorted((r.version, r.folder, r.kind) for r in rows)
+
+
+def _paths(store: str, folders: list[str], part: str) -> list[str]:
+    return [f"{store.rstrip('/')}/{f}/{part}" for f in folders]
+
+
+def _live_parts(commits: list[tuple[int, str, str]]) -> list[str]:
+    """Folders whose history parts make up the current history: the last compaction and later merges."""
+    start = max((i for i, c in enumerate(commits) if c[2] == "compact"), default=0)
+    return [folder for _, folder, kind in commits[start:] if kind in ("merge", "compact")]
+
+
+def _combine(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*IDENTITY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("n_records").cast("bigint").alias("n_records"),
+    )
 
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
-    """The latest committed history, or an empty table for a new store."""
-    versions = committed_versions(spark, store)
-    if not versions:
+    """The current history, or an empty table for a new store."""
+    folders = _live_parts(committed(spark, store))
+    if not folders:
         return spark.createDataFrame([], HISTORY_DDL)
-    return spark.read.parquet(f"{store.rstrip('/')}/{versions[-1][1]}/history")
+    return _combine(spark.read.parquet(*_paths(store, folders, "history")))
 
 
-def _read_ledger(spark: SparkSession, store: str, folder: str | None) -> DataFrame:
-    if folder is None:
+def _read_ledger(spark: SparkSession, store: str, commits: list[tuple[int, str, str]]) -> DataFrame:
+    folders = [folder for _, folder, kind in commits if kind == "merge"]
+    if not folders:
         return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(f"{store.rstrip('/')}/{folder}/files")
+    return spark.read.parquet(*_paths(store, folders, "files"))
+
 
+def _commit(spark: SparkSession, store: str, version: int, folder: str, kind: str) -> None:
+    spark.createDataFrame([(version, folder, kind)], COMMITS_DDL).write.mode("append").parquet(
+        f"{store.rstrip('/')}/_commits"
+    )
 
-def merge_findings(spark: SparkSession, store: str, findings: DataFrame) -> int | None:
+
+def compact(spark: SparkSession, store: str) -> int | None:
+    """Write the combined history once as a new part that later reads start from."""
+    commits = committed(spark, store)
+    if not commits:
+        return None
+    version = commits[-1][0] + 1
+    folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
+    read_history(spark, store).write.parquet(f"{store.rstrip('/')}/{folder}/history")
+    _commit(spark, store, version, folder, "compact")
+    return version
+
+
+def merge_findings(
+    spark: SparkSession, store: str, findings: DataFrame, compact_every: int = COMPACT_EVERY
+) -> int | None:
     """Merge the not yet merged files of ``findings`` into the store.
 
     ``findings`` has columns source_file, source_row, scan_time and the
     identity columns. Returns the new committed version, or None when every
     file was merged before.
     """
-    versions = committed_versions(spark, store)
-    latest, latest_folder = versions[-1] if versions else (0, None)
-    ledger = _read_ledger(spark, store, latest_folder)
+    commits = committed(spark, store)
+    ledger = _read_ledger(spark, store, commits)
     pending = findings.join(broadcast_if_small(ledger, LEDGER_BROADCAST_ROWS), "source_file", "left_anti")
     new_files = pending.select("source_file").distinct()
     if new_files.limit(1).count() == 0:
         return None
-    batch = pending.groupBy(*IDENTITY).agg(
+    part = pending.groupBy(*IDENTITY).agg(
         F.min("scan_time").alias("first_seen"),
         F.max("scan_time").alias("last_seen"),
         F.count_distinct("source_file", "source_row").alias("n_records"),
     )
-    merged = (
-        read_history(spark, store)
-        .unionByName(batch)
-        .groupBy(*IDENTITY)
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("n_records").cast("bigint").alias("n_records"),
-        )
-    )
-    version = latest + 1
+    version = (commits[-1][0] if commits else 0) + 1
     folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
     target = f"{store.rstrip('/')}/{folder}"
-    merged.write.parquet(f"{target}/history")
-    ledger.unionByName(new_files).distinct().write.parquet(f"{target}/files")
-    spark.createDataFrame([(version, folder)], "version int, folder string").write.mode("append").parquet(
-        f"{store.rstrip('/')}/_commits"
-    )
+    part.write.parquet(f"{target}/history")
+    new_files.write.parquet(f"{target}/files")
+    _commit(spark, store, version, folder, "merge")
+    merges_since = sum(1 for c in commits[len(commits) - len(_live_parts(commits)):] if c[2] == "merge") + 1
+    if merges_since >= compact_every:
+        return compact(spark, store)
     return version
-

@@ -115,11 +115,11 @@ HISTORY_DDL = (
 )
 
 
-def _history_after(spark, batches):
+def _history_after(spark, batches, compact_every=history.COMPACT_EVERY):
     store = os.path.join(scratch(), "history")
     for files in batches:
         rows = [r for r in HISTORY_ROWS if r[0] in files]
-        history.merge_findings(spark, store, spark.createDataFrame(rows, HISTORY_DDL))
+        history.merge_findings(spark, store, spark.createDataFrame(rows, HISTORY_DDL), compact_every)
     return sorted((tuple(r) for r in history.read_history(spark, store).collect()), key=repr)
 
 
@@ -132,6 +132,9 @@ def test_history_ignores_order_and_repeated_merges(spark):
     expected = sorted(expected, key=repr)
     assert _history_after(spark, [{"f1"}, {"f2"}, {"f3"}]) == expected
     assert _history_after(spark, [{"f3", "f2"}, {"f1", "f2"}, {"f1"}]) == expected
+    # Compacting after every second merge reads the same history.
+    assert _history_after(spark, [{"f1"}, {"f2"}, {"f3"}, {"f1", "f3"}], compact_every=2) == expected
+    assert _history_after(spark, [{"f2"}, {"f3"}, {"f1"}], compact_every=1) == expected
 
 
 def test_placeholder_row_only_when_empty(spark):
