@@ -15,17 +15,25 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set up for local sessions that lack one."""
-    sc = spark.sparkContext
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local session without that setting gets a scratch folder of its own
+    (set as the context's checkpoint folder); anywhere else the setting is
+    required, since executors on other machines must reach the folder.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception as exc:  # sessions without a local context (remote sessions)
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors") from exc
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="scanfold-checkpoints-")
-    sc.setCheckpointDir(configured)
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="scanfold-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 
 
