@@ -288,3 +288,20 @@ def test_workbook_sheet_filter_and_per_file_port_counts(spark):
     per_file = ports.port_frequency(rows, per_host=False).first()
     assert (per_host.n_open, per_host.n_hosts) == (3, 2)
     assert (per_file.n_open, per_file.n_hosts) == (2, 2)
+
+
+def test_xml_entities_are_never_expanded(spark):
+    # Hostile documents made up for the test: an external entity and an expansion bomb.
+    external = (
+        b'<?xml version="1.0"?><!DOCTYPE nmaprun [<!ENTITY e SYSTEM "file:///etc/hostname">]>'
+        b'<nmaprun start="1"><host><address addr="&e;" addrtype="ipv4"/></host></nmaprun>'
+    )
+    bomb = (
+        b'<?xml version="1.0"?><!DOCTYPE NessusClientData_v2 [<!ENTITY a "aaaaaaaa"><!ENTITY b "&a;&a;&a;&a;">]>'
+        b'<NessusClientData_v2><Report><ReportHost name="&b;"><ReportItem port="1"/></ReportHost></Report>'
+        b"</NessusClientData_v2>"
+    )
+    nmap = rd.read_nmap_xml(uploads(spark, {"file:/u/x.xml": external})).collect()
+    nessus = rd.read_nessus_xml(uploads(spark, {"file:/u/b.nessus": bomb})).collect()
+    assert [(r.ip, r.error) for r in nmap] == [(None, "unreadable: malformed XML")]
+    assert [(r.host, r.error) for r in nessus] == [(None, "unreadable: malformed XML")]
