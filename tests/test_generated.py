@@ -12,7 +12,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scanfold.functions import extract_cves, parse_port, redact_ipv4, risk_rank, utrim
+from scanfold.functions import extract_cves, parse_port, redact_ipv4, risk_rank, url_host, url_port, url_scheme, utrim
 from scanfold.functions.text import WHITE_SPACE_CHARS
 
 SPACES = list(WHITE_SPACE_CHARS)
@@ -102,3 +102,50 @@ def test_extract_cves(spark, values):
 @given(st.lists(ip_texts, min_size=1, max_size=40))
 def test_redact_ipv4(spark, values):
     assert evaluate(spark, values, redact_ipv4) == [py_redact(v) for v in values]
+
+
+def py_url(u: str):
+    """(scheme, host, port) by the rule, parsed by hand."""
+    t = py_trim(u)
+    i = t.find("://")
+    if i <= 0 or not (t[:i].isascii() and t[:i].isalpha()):
+        return (None, None, None)
+    scheme, rest = t[:i].lower(), t[i + 3:]
+    stop = min([rest.find(c) for c in "/?#" if c in rest] + [len(rest)])
+    at = rest.find("@")
+    if 0 <= at < stop:
+        rest = rest[at + 1:]
+    if rest.startswith("[") and "]" in rest:
+        j = rest.index("]")
+        host, after = rest[1:j], rest[j + 1:]
+    else:
+        j = min([rest.find(c) for c in ":/?#" if c in rest] + [len(rest)])
+        host, after = rest[:j], rest[j:]
+    digits = re.match(r":([0-9]+)", after)
+    port = int(digits.group(1)) if digits and int(digits.group(1)) < 2**31 else None
+    if port is None:
+        port = {"https": 443, "http": 80}.get(scheme)
+    return (scheme, host, port)
+
+
+# URLs assembled from made-up pieces, odd ones included.
+urls = st.builds(
+    lambda pad, scheme, sep, user, host, port, path, pad2: pad + scheme + sep + user + host + port + path + pad2,
+    padding,
+    st.sampled_from(["http", "https", "HTTPS", "ftp", "h2x", ""]),
+    st.sampled_from(["://", ":/", ""]),
+    st.sampled_from(["", "u@", "u:p@", "a@b@"]),
+    st.sampled_from(["10.0.0.1", "Host.Test", "[fd00::1]", "[bad", "", "x y", "备份.test"]),
+    st.sampled_from(["", ":8080", ":99999999999", ":abc", ":"]),
+    st.sampled_from(["", "/", "/a?q=<x> y", "#f", "?x=1", "/p@q"]),
+    padding,
+)
+
+
+@SETTINGS
+@given(st.lists(urls, min_size=1, max_size=40))
+def test_url_parts(spark, values):
+    expected = [py_url(v) for v in values]
+    assert evaluate(spark, values, url_scheme) == [e[0] for e in expected]
+    assert evaluate(spark, values, url_host) == [e[1] for e in expected]
+    assert evaluate(spark, values, url_port) == [e[2] for e in expected]
