@@ -37,14 +37,19 @@ def _save(df: DataFrame, path: str) -> DataFrame:
 def stage_files(uploads: DataFrame, out: str) -> DataFrame:
     """Expand bundles, route and repair names; write the file table once, by scanner, and read it back."""
     expanded = rd.expand_archives(uploads)
+    scanner = fl.scanner_of(F.col("name"), F.col("path"))
+    is_archive = F.lower("name").endswith(".zip")
+    # Bytes are kept only for files a reader will parse: archives were
+    # expanded into their members, and unknown files are only audited.
+    readable = ~is_archive & (scanner != "unknown") & F.col("error").isNull()
     routed = expanded.select(
         "path",
         "name",
         "depth",
         fl.repaired_path("path").alias("repaired_path"),
-        fl.scanner_of(F.col("name"), F.col("path")).alias("scanner"),
-        F.lower("name").endswith(".zip").alias("is_archive"),
-        "content",
+        scanner.alias("scanner"),
+        is_archive.alias("is_archive"),
+        F.when(readable, F.col("content")).alias("content"),
         "error",
     )
     # One folder per scanner: each reader then lists and reads only its own
