@@ -14,6 +14,9 @@ hosts it changed to a fresh attempt folder below its batch id; a replayed batch
 rows, so a restart from the checkpoint neither loses nor double counts.
 The current table is the newest row per host across the batch folders;
 folders of unfinished attempts hold no committed files and read as empty.
+``compact_counts`` writes the current table as a snapshot up to the last
+batch; later reads start from the newest snapshot and read only the batch
+folders after it, so reads stay small however long the stream runs.
 """
 
 from __future__ import annotations
@@ -60,11 +63,19 @@ def host_risk_counts(records: DataFrame, duplicate_delay: str = DEFAULT_DUPLICAT
     )
 
 
+def _updates(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/updates"
+
+
+def _snapshots(out_dir: str) -> str:
+    return f"{out_dir.rstrip('/')}/snapshots"
+
+
 def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Every attempt gets its own folder: nothing is overwritten, and the
         # attempts of one batch hold the same rows.
-        batch.write.parquet(f"{out_dir}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        batch.write.parquet(f"{_updates(out_dir)}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
 
     return write
 
@@ -100,13 +111,45 @@ def start_host_risk_counts(
     return writer.start()
 
 
-def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest counts per host written by the stream so far."""
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        updates = spark.read.parquet(out_dir)
+        return spark.read.parquet(path)
     except AnalysisException:
+        return None
+
+
+def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest counts per host written by the stream so far."""
+    snapshots = _read(spark, _snapshots(out_dir))
+    updates = _read(spark, _updates(out_dir))
+    upto = None
+    parts = []
+    if snapshots is not None:
+        # One number: the newest snapshot's last batch.
+        upto = snapshots.agg(F.max("upto")).first()[0]
+        parts.append(
+            snapshots.filter(F.col("upto") == upto).select(
+                "ip", *COUNT_COLUMNS, F.col("upto").alias("batch_id"), "attempt"
+            )
+        )
+    if updates is not None:
+        newer = updates if upto is None else updates.filter(F.col("batch_id") > upto)
+        parts.append(newer.select("ip", *COUNT_COLUMNS, "batch_id", "attempt"))
+    if not parts:
         return spark.createDataFrame([], "ip string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS))
-    latest = updates.groupBy("ip").agg(
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    latest = rows.groupBy("ip").agg(
         F.max_by(F.struct(*COUNT_COLUMNS), F.struct("batch_id", "attempt")).alias("c")
     )
     return latest.select("ip", *[F.col(f"c.{c}").alias(c) for c in COUNT_COLUMNS])
+
+
+def compact_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Write the current counts as a snapshot up to the last written batch; return that batch id."""
+    updates = _read(spark, _updates(out_dir))
+    if updates is None:
+        return None
+    upto = updates.agg(F.max("batch_id")).first()[0]
+    current = current_counts(spark, out_dir)
+    current.write.parquet(f"{_snapshots(out_dir)}/upto={upto}/attempt={uuid.uuid4().hex[:12]}")
+    return upto

@@ -33,10 +33,15 @@ def test_stream_counts_distinct_records_and_resumes(spark):
     first = {r.ip: r.n_records for r in host_risk.current_counts(spark, out).collect()}
     assert first == {"10.0.0.1": 2, "10.0.0.2": 1}
 
+    assert host_risk.compact_counts(spark, out) is not None
+    assert {r.ip: r.n_records for r in host_risk.current_counts(spark, out).collect()} == first
+
     for rows in deliveries[2:]:
         spark.createDataFrame(rows, DDL).write.mode("append").parquet(source)
     host_risk.start_host_risk_counts(spark, source, out, checkpoint, schema=DDL).awaitTermination()
     got = {tuple(r)[0]: tuple(r)[1:] for r in host_risk.current_counts(spark, out).collect()}
+    host_risk.compact_counts(spark, out)
+    assert {tuple(r)[0]: tuple(r)[1:] for r in host_risk.current_counts(spark, out).collect()} == got
 
     distinct = {(f, n): (h.strip() if h else None, r) for rows in deliveries for f, n, h, r, _, _ in rows}
     rank = {"critical": 4, "high": 3, "中": 2, "low": 1, "信息": 0}
