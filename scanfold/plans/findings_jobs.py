@@ -34,6 +34,7 @@ from scanfold.sources.tables import (
     SHEET_CELLS,
     read_table,
 )
+from scanfold.storage import new_work_dir
 
 # ---------------------------------------------------------------- building blocks
 
@@ -83,8 +84,14 @@ def enrich_plugins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resolve_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Workbook rows with their differing headers mapped onto standard fields."""
-    return nz.resolve_columns(read_table(spark, tables_dir, SHEET_CELLS))
+    """Workbook rows with their differing headers mapped onto standard fields.
+
+    The files whose header row matches no known spelling at all are written
+    beside, as a report of templates the mapping does not cover yet.
+    """
+    cells = read_table(spark, tables_dir, SHEET_CELLS)
+    nz.unmapped_files(cells).write.parquet(f"{new_work_dir(spark, 'resolved-columns')}/unmapped_files")
+    return nz.resolve_columns(cells)
 
 
 def union_findings(spark: SparkSession, tables_dir: str) -> DataFrame:

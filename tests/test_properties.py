@@ -177,3 +177,21 @@ def test_numbering_a_large_group_of_copies(spark):
     assert len(hot_seqs) == 2500 and hot_seqs[-1] - hot_seqs[0] == 2499
     by_seq = [tuple(r)[:-1] for r in sorted(got, key=lambda r: r.seq)]
     assert [_brute_force_order(r) for r in by_seq] == sorted(_brute_force_order(r) for r in rows)
+
+
+def test_unmapped_workbook_files_are_reported(spark):
+    from scanfold.operators import normalize as nz
+
+    # Header rows made up for the test: one template nobody knows, one known, one with a BOM.
+    cells = spark.createDataFrame(
+        [
+            ("f/unknown.xlsx", "S", 1, 0, "Foo", "Foo"), ("f/unknown.xlsx", "S", 2, 0, "Foo", "x"),
+            ("f/known.xlsx", "S", 1, 0, " IP ", " IP "), ("f/known.xlsx", "S", 2, 0, " IP ", "10.0.0.1"),
+            ("f/bom.xlsx", "S", 1, 0, "﻿IP地址", "﻿IP地址"),
+        ],
+        "source_file string, sheet string, source_row bigint, col_index int, header string, value string",
+    )
+    assert [r.source_file for r in nz.unmapped_files(cells).collect()] == ["f/unknown.xlsx"]
+    wide = {r.source_file: r for r in nz.resolve_columns(cells).collect()}
+    assert wide["f/known.xlsx"].ip == "10.0.0.1" and wide["f/known.xlsx"].mapped == 1
+    assert wide["f/unknown.xlsx"].mapped == 0
