@@ -187,7 +187,7 @@ def test_unmapped_workbook_files_are_reported(spark):
         [
             ("f/unknown.xlsx", "S", 1, 0, "Foo", "Foo"), ("f/unknown.xlsx", "S", 2, 0, "Foo", "x"),
             ("f/known.xlsx", "S", 1, 0, " IP ", " IP "), ("f/known.xlsx", "S", 2, 0, " IP ", "10.0.0.1"),
-            ("f/bom.xlsx", "S", 1, 0, "﻿IP地址", "﻿IP地址"),
+            ("f/bom.xlsx", "S", 1, 0, "\ufeffIP地址", "\ufeffIP地址"),
         ],
         "source_file string, sheet string, source_row bigint, col_index int, header string, value string",
     )
