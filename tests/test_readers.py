@@ -305,3 +305,18 @@ def test_xml_entities_are_never_expanded(spark):
     nessus = rd.read_nessus_xml(uploads(spark, {"file:/u/b.nessus": bomb})).collect()
     assert [(r.ip, r.error) for r in nmap] == [(None, "unreadable: malformed XML")]
     assert [(r.host, r.error) for r in nessus] == [(None, "unreadable: malformed XML")]
+
+
+def test_oversized_workbook_parts_are_refused():
+    from scanfold.sinks import workbooks
+    from scanfold.sources import formats
+
+    # A workbook made up for the test, read once with room and once with a tiny part limit.
+    book = workbooks.workbook_bytes(["IP"], [("10.0.0.1",)] * 200)
+    assert len(list(formats.parse_xlsx(book))) == 201
+    try:
+        list(formats.parse_xlsx(book, limit=512))
+    except ValueError as exc:
+        assert "larger than" in str(exc)
+    else:
+        raise AssertionError("an oversized part was read")
