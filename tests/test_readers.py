@@ -320,3 +320,18 @@ def test_oversized_workbook_parts_are_refused():
         assert "larger than" in str(exc)
     else:
         raise AssertionError("an oversized part was read")
+
+
+def test_decode_files_matches_a_plain_decoding_of_every_upload(spark):
+    from tests.conftest import tables_dir
+    from scanfold.sources.formats import decode_bytes
+
+    for folder in ("sf0.01", "odd"):
+        files = spark.read.parquet(f"{tables_dir(folder)}/upload_files.parquet")
+        got = {r.path: (r.encoding, r.text, r.error) for r in rd.decode_files(files).collect()}
+        expected = {}
+        for r in files.select("path", "content").collect():
+            if r.path.lower().endswith((".csv", ".xml", ".nessus", ".html", ".txt")):
+                encoding, text = decode_bytes(bytes(r.content))
+                expected[r.path] = (encoding, text, None if encoding else "undecodable")
+        assert got == expected
