@@ -13,11 +13,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scanfold.operators import findings as fo
 from scanfold.operators import normalize as nz
 from scanfold.operators import ports as po
 from scanfold.plans import consolidation as cons
+from scanfold.sinks import workbooks as wb
 from scanfold.sources import files as fl
 from scanfold.sources import readers as rd
 from scanfold.sources.tables import PLUGIN_CATALOG, UPLOAD_FILES, read_table
@@ -220,8 +222,39 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _save(tables["audit"], f"{out}/audit")
 
 
-def consolidate(spark: SparkSession, uploads: DataFrame, catalog: DataFrame | None, out: str) -> DataFrame:
-    """Every consolidated table from one folder of uploads; returns (table, path, n_rows)."""
+# Delivered tables that are also written as workbooks on request, with the
+# column that splits each into one set of files per value (None: one set).
+WORKBOOK_TABLES = {
+    "medium_high": "scanner",
+    "nessus_ip": None,
+    "awvs_web_summary": None,
+    "awvs_host_totals": None,
+    "nmap_port_survey": None,
+    "host_summary": None,
+}
+
+
+def _as_workbook_columns(df: DataFrame) -> DataFrame:
+    """Lists joined by newlines and times as text, which workbook cells hold."""
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            cols.append(F.array_join(F.col(f.name).cast("array<string>"), "\n").alias(f.name))
+        elif isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)):
+            cols.append(F.date_format(f.name, "yyyy-MM-dd HH:mm:ss").alias(f.name))
+        else:
+            cols.append(F.col(f.name))
+    return df.select(*cols)
+
+
+def consolidate(
+    spark: SparkSession, uploads: DataFrame, catalog: DataFrame | None, out: str, workbooks: bool = False
+) -> DataFrame:
+    """Every consolidated table from one folder of uploads; returns (table, path, n_rows).
+
+    With ``workbooks``, the delivered tables of ``WORKBOOK_TABLES`` are also
+    written as size-bounded Excel workbooks below ``out/workbooks``.
+    """
     tables = ingest(spark, uploads, f"{out}/ingest")
     written = {}
     _save(tables["audit"], f"{out}/audit")
@@ -250,6 +283,12 @@ def consolidate(spark: SparkSession, uploads: DataFrame, catalog: DataFrame | No
     written["host_summary"] = f"{out}/reports/host_summary"
 
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written.items()]
+    if workbooks:
+        for name, split in WORKBOOK_TABLES.items():
+            table = _as_workbook_columns(spark.read.parquet(written[name]))
+            manifest = wb.write_workbooks(table, f"{out}/workbooks/{name}", split)
+            n_rows = manifest.agg(F.sum("n_rows")).first()[0] or 0
+            rows.append((f"{name}_workbooks", f"{out}/workbooks/{name}", n_rows))
     return spark.createDataFrame(rows, "table string, path string, n_rows bigint")
 
 

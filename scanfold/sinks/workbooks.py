@@ -147,23 +147,29 @@ def write_file_atomically(uri_dir: str, name: str, data: bytes) -> None:
 def write_workbooks(
     report: DataFrame,
     out_dir: str,
-    split: str,
+    split: str | None,
     max_rows: int = SHEET_MAX_DATA_ROWS,
     rows_per_shard: int = 100_000,
     copies_per_chunk: int = 10_000,
 ) -> DataFrame:
     """Write ``report`` as workbooks under ``out_dir/<split value>/`` and return the manifest.
 
-    The manifest has one row per written file: (split, file_name, n_rows).
-    It is computed lazily; write it out (or collect it) once to run the export.
+    With ``split`` None the whole report is one set, written under
+    ``out_dir/all/``. The manifest has one row per written file: (split,
+    file_name, n_rows). It is computed lazily; write it out (or collect it)
+    once to run the export.
     """
     columns = report.columns
-    distinct = report.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if split is None:
+        split = "_all"
+        report = report.withColumn(split, F.lit("all"))
+    keys = columns if split in columns else [*columns, split]
+    distinct = report.groupBy(*keys).agg(F.count(F.lit(1)).alias("_copies"))
     n_chunks = F.ceil(F.col("_copies") / copies_per_chunk).cast("int")
     chunked = distinct.select(
-        *columns, "_copies", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
+        *keys, "_copies", F.explode(F.sequence(F.lit(0), n_chunks - 1)).alias("_chunk")
     ).select(
-        *columns,
+        *keys,
         "_chunk",
         F.least(F.lit(copies_per_chunk).cast("bigint"), F.col("_copies") - F.col("_chunk") * copies_per_chunk).alias(
             "_n"

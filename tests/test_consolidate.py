@@ -32,7 +32,7 @@ def _zip(members: dict[str, bytes]) -> bytes:
     return buf.getvalue()
 
 
-def test_consolidate_upload_folder(spark):
+def _upload_folder(spark):
     plain = _csv(
         [
             ["10028", "CVE-2021-1", "High", "10.0.0.1", "tcp", "443", "TLS", "", "", ""],
@@ -52,7 +52,11 @@ def test_consolidate_upload_folder(spark):
         "file:/up/d1/broken.zip": broken[: len(broken) // 2],
         "file:/up/d1/empty.csv": b"",
     }
-    upload = spark.createDataFrame(list(files.items()), "path string, content binary")
+    return spark.createDataFrame(list(files.items()), "path string, content binary")
+
+
+def test_consolidate_upload_folder(spark):
+    upload = _upload_folder(spark)
     out = os.path.join(tempfile.mkdtemp(prefix="scanfold-consolidate-"), "run")
     manifest = {r.table: (r.path, r.n_rows) for r in uploads.consolidate(spark, upload, None, out).collect()}
 
@@ -84,3 +88,17 @@ def test_consolidate_upload_folder(spark):
     assert spark.read.parquet(manifest["nessus_ip"][0]).count() == 3
     delivery = spark.read.parquet(manifest["medium_high_delivery"][0])
     assert delivery.filter(F.col("note").isNotNull()).count() == 0
+
+
+def test_consolidate_also_writes_workbooks(spark):
+    from tests.test_sinks import _read_books
+
+    out = os.path.join(tempfile.mkdtemp(prefix="scanfold-consolidate-"), "run")
+    run = uploads.consolidate(spark, _upload_folder(spark), None, out, workbooks=True)
+    manifest = {r.table: (r.path, r.n_rows) for r in run.collect()}
+    assert manifest["medium_high_workbooks"][1] == manifest["medium_high"][1] == 6
+    assert manifest["nmap_port_survey_workbooks"][1] == 1
+    books = _read_books(spark, manifest["medium_high_workbooks"][0])
+    assert sorted((r["scanner"], r["ip"]) for r in books.collect()) == sorted(
+        (r.scanner, r.ip) for r in spark.read.parquet(manifest["medium_high"][0]).collect()
+    )
