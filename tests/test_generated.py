@@ -12,7 +12,18 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from scanfold.functions import extract_cves, parse_port, redact_ipv4, risk_rank, url_host, url_port, url_scheme, utrim
+from scanfold.functions import (
+    extract_cves,
+    normalize_plugin_id,
+    parse_port,
+    protocol_from_port,
+    redact_ipv4,
+    risk_rank,
+    url_host,
+    url_port,
+    url_scheme,
+    utrim,
+)
 from scanfold.functions.text import WHITE_SPACE_CHARS
 
 SPACES = list(WHITE_SPACE_CHARS)
@@ -149,3 +160,45 @@ def test_url_parts(spark, values):
     assert evaluate(spark, values, url_scheme) == [e[0] for e in expected]
     assert evaluate(spark, values, url_host) == [e[1] for e in expected]
     assert evaluate(spark, values, url_port) == [e[2] for e in expected]
+
+
+def py_plugin_key(text: str):
+    t = py_trim(text)
+    if t.endswith(".0"):
+        t = t[:-2]
+    return t or None
+
+
+def py_protocol(protocol: str, port: str):
+    p = py_trim(protocol).upper()
+    if p:
+        return p
+    m = re.search(r"/(tcp|udp)$", py_trim(port), re.IGNORECASE)
+    return m.group(1).upper() if m else None
+
+
+plugin_ids = st.builds(
+    lambda a, d, tail, b: a + d + tail + b,
+    padding,
+    st.text(alphabet="0123456789", max_size=6),
+    st.sampled_from(["", ".0", ".00", ".0.0", "x"]),
+    padding,
+)
+protocols = st.tuples(
+    st.builds(lambda a, p, b: a + p + b, padding, st.sampled_from(["", "tcp", "UDP", "Tcp", "icmp"]), padding),
+    port_texts,
+)
+
+
+@SETTINGS
+@given(st.lists(plugin_ids, min_size=1, max_size=40))
+def test_plugin_key(spark, values):
+    assert evaluate(spark, values, normalize_plugin_id) == [py_plugin_key(v) for v in values]
+
+
+@SETTINGS
+@given(st.lists(protocols, min_size=1, max_size=40))
+def test_protocol_fallback(spark, pairs):
+    df = spark.createDataFrame([(i, p, q) for i, (p, q) in enumerate(pairs)], "i int, p string, q string")
+    got = [r[1] for r in df.select("i", protocol_from_port("p", "q")).orderBy("i").collect()]
+    assert got == [py_protocol(p, q) for p, q in pairs]
