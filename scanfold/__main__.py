@@ -52,7 +52,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    spark = SparkSession.builder.appName(f"scanfold-{args.job}").getOrCreate()
+    # No web UI for a batch job; progress and timings go to the event log if configured.
+    spark = SparkSession.builder.appName(f"scanfold-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = available[args.job](spark, args.tables)
     if args.format == "csv":
         flat_csv(result).write.option("header", True).option("escape", '"').csv(args.out)
