@@ -500,3 +500,33 @@ def scan_delta(findings: DataFrame) -> DataFrame:
         F.count_if("is_new").alias("n_new"),
         F.count_if(~F.col("is_new")).alias("n_recurring"),
     )
+
+
+def cvss_rank(score: Column | str) -> Column:
+    """Rank of a CVSS score text by the CVSS v3 qualitative scale, null when not a score in 0-10.
+
+    0.0 None, 0.1-3.9 Low, 4.0-6.9 Medium, 7.0-8.9 High, 9.0-10.0 Critical.
+    """
+    col = F.col(score) if isinstance(score, str) else score
+    value = blank_to_null(col).try_cast("double")
+    rank = (
+        F.when(value == 0, 0).when(value < 4.0, 1).when(value < 7.0, 2).when(value < 9.0, 3).otherwise(4)
+    )
+    return F.when((value >= 0) & (value <= 10), rank).cast("int")
+
+
+def risk_vs_cvss(findings: DataFrame) -> DataFrame:
+    """Stated risk against the CVSS band of each scored Nessus finding, counted per pair.
+
+    Rows whose score text is missing or not a number from 0 to 10 are left
+    out; repeated rows count. ``agrees`` tells pairs whose ranks match, so
+    findings rated far below their score stand out.
+    """
+    scored = findings.select(
+        risk_rank("risk").alias("risk_rank"), cvss_rank("cvss").alias("cvss_rank"), blank_to_null("host").alias("host")
+    ).filter(F.col("cvss_rank").isNotNull())
+    return (
+        scored.groupBy("risk_rank", "cvss_rank")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("host").alias("n_hosts"))
+        .withColumn("agrees", F.coalesce(F.col("risk_rank") == F.col("cvss_rank"), F.lit(False)))
+    )

@@ -344,6 +344,11 @@ def scan_delta(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fo.scan_delta(rows)
 
 
+def risk_vs_cvss(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nessus findings per stated risk and CVSS band, showing where they disagree."""
+    return fo.risk_vs_cvss(read_table(spark, tables_dir, NESSUS_FINDINGS))
+
+
 # Jobs runnable by name: each takes (session, tables folder) and returns its result.
 JOBS = (
     "normalize_awvs",
@@ -380,4 +385,5 @@ JOBS = (
     "weekly_host_risk",
     "remediation_backlog",
     "scan_delta",
+    "risk_vs_cvss",
 )

@@ -325,3 +325,15 @@ SCAN_DELTA = f"""
     FROM pf JOIN fs ON pf.ip IS NOT DISTINCT FROM fs.ip AND pf.port IS NOT DISTINCT FROM fs.port
                    AND pf.protocol IS NOT DISTINCT FROM fs.protocol AND pf.vuln_name IS NOT DISTINCT FROM fs.vuln_name
     GROUP BY pf.source_file"""
+
+_CVSS = f"TRY_CAST({blank('cvss')} AS DOUBLE)"
+
+RISK_VS_CVSS = f"""
+    SELECT risk_rank, cvss_rank, count(*) AS n_rows, count(DISTINCT host) AS n_hosts,
+           coalesce(risk_rank = cvss_rank, false) AS agrees
+    FROM (SELECT {rank('risk')} AS risk_rank, {blank('host')} AS host,
+                 CAST(CASE WHEN {_CVSS} = 0 THEN 0 WHEN {_CVSS} < 4.0 THEN 1 WHEN {_CVSS} < 7.0 THEN 2
+                           WHEN {_CVSS} < 9.0 THEN 3 ELSE 4 END AS INTEGER) AS cvss_rank
+          FROM nessus_findings
+          WHERE {_CVSS} BETWEEN 0 AND 10)
+    GROUP BY risk_rank, cvss_rank"""

@@ -25,6 +25,7 @@ from scanfold.functions import (
     utrim,
 )
 from scanfold.functions.text import WHITE_SPACE_CHARS
+from scanfold.operators.findings import cvss_rank
 
 SPACES = list(WHITE_SPACE_CHARS)
 WORDS = ["critical", "High", "MEDIUM", "low", "none", "info", "Informational", "严重", "高", "高危", "中", "中危",
@@ -202,3 +203,30 @@ def test_protocol_fallback(spark, pairs):
     df = spark.createDataFrame([(i, p, q) for i, (p, q) in enumerate(pairs)], "i int, p string, q string")
     got = [r[1] for r in df.select("i", protocol_from_port("p", "q")).orderBy("i").collect()]
     assert got == [py_protocol(p, q) for p, q in pairs]
+
+
+def py_cvss_rank(text: str):
+    try:
+        value = float(py_trim(text))
+    except ValueError:
+        return None
+    if not 0 <= value <= 10:
+        return None
+    return 0 if value == 0 else 1 if value < 4 else 2 if value < 7 else 3 if value < 9 else 4
+
+
+scores = st.builds(
+    lambda a, v, b: a + v + b,
+    padding,
+    st.one_of(
+        st.decimals(min_value=-1, max_value=11, places=1).map(str),
+        st.sampled_from(["", "N/A", "10.0", "0.0", "3.9", "4.0", "6.9", "7.0", "8.9", "9.0", "1e1", "nan"]),
+    ),
+    padding,
+)
+
+
+@SETTINGS
+@given(st.lists(scores, min_size=1, max_size=40))
+def test_cvss_rank(spark, values):
+    assert evaluate(spark, values, cvss_rank) == [py_cvss_rank(v) for v in values]
