@@ -56,7 +56,9 @@ def awvs_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     # The catalog only completes texts and CVEs, none of which the union carries.
     return fo.union_findings(
-        nessus_table(spark, tables_dir, with_catalog=False), rsas_table(spark, tables_dir), awvs_table(spark, tables_dir)
+        nessus_table(spark, tables_dir, with_catalog=False),
+        rsas_table(spark, tables_dir),
+        awvs_table(spark, tables_dir),
     )
 
 
@@ -123,7 +125,9 @@ def extract_cves(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_endpoint(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scheme, host and port of every distinct web finding URL."""
     urls = read_table(spark, tables_dir, AWVS_ALERTS).select("url").filter(F.col("url").isNotNull()).distinct()
-    return urls.select("url", url_scheme("url").alias("scheme"), url_host("url").alias("host"), url_port("url").alias("port"))
+    return urls.select(
+        "url", url_scheme("url").alias("scheme"), url_host("url").alias("host"), url_port("url").alias("port")
+    )
 
 
 def source_label(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,7 +170,9 @@ COERCE_FIELDS = f"""
            scan_time
     FROM nessus_findings"""
 
-_IPV4_IN_TEXT = r"(^|[^0-9.])((?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9]))\.(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])([^0-9.]|$)"
+_OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
+# An IPv4 address with its neighbours: group 2 keeps the first two octets.
+_IPV4_IN_TEXT = rf"(^|[^0-9.])({_OCTET}\.{_OCTET})\.{_OCTET}\.{_OCTET}([^0-9.]|$)"
 
 
 def _redact(x: str) -> str:

@@ -185,7 +185,9 @@ def write_workbooks(
     ).drop("_shards", "_chunk")
 
     integral = {
-        f.name for f in report.schema.fields if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
+        f.name
+        for f in report.schema.fields
+        if isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     }
 
     def value(v, integer: bool):

@@ -19,7 +19,8 @@ RELATIONAL_JOBS = [
     findings_jobs.catalog_coverage, findings_jobs.cve_inventory, findings_jobs.top_vulnerabilities,
     findings_jobs.late_deliveries, findings_jobs.duplicate_records, findings_jobs.scanner_overlap,
     findings_jobs.host_exposure, findings_jobs.unmatched_ports, findings_jobs.with_placeholder,
-    findings_jobs.approx_hosts_per_plugin, findings_jobs.weekly_host_risk, findings_jobs.remediation_backlog, findings_jobs.scan_delta, findings_jobs.risk_vs_cvss,
+    findings_jobs.approx_hosts_per_plugin, findings_jobs.weekly_host_risk, findings_jobs.remediation_backlog,
+    findings_jobs.scan_delta, findings_jobs.risk_vs_cvss,
     ports_jobs.open_port_rows, ports_jobs.merge_host_scans, ports_jobs.port_frequency,
     ports_jobs.port_persistence, ports_jobs.port_stats,
 ]
