@@ -55,3 +55,18 @@ def test_stream_counts_distinct_records_and_resumes(spark):
     assert got == {
         h: (c["n"], c[4], c[3], c[2], c[1], c[0], c[None]) for h, c in expected.items()
     }
+
+
+def test_copies_in_later_micro_batches_count_once(spark):
+    base = tempfile.mkdtemp(prefix="scanfold-stream-")
+    source, out, checkpoint = (os.path.join(base, p) for p in ("in", "out", "ckpt"))
+    # Deliveries made up for the test; the second is an exact copy of the first.
+    first = _delivery("a.csv", [("10.0.0.1", "High"), ("10.0.0.1", "Low")], datetime(2026, 3, 1), datetime(2026, 3, 1))
+    later = _delivery("b.csv", [("10.0.0.1", "中")], datetime(2026, 3, 1, 6), datetime(2026, 3, 1))
+    for rows in (first, first, later):
+        spark.createDataFrame(rows, DDL).coalesce(1).write.mode("append").parquet(source)
+    query = host_risk.start_host_risk_counts(spark, source, out, checkpoint, schema=DDL, files_per_batch=1)
+    query.awaitTermination()
+    assert query.lastProgress is not None and query.lastProgress["batchId"] >= 2
+    got = {tuple(r)[0]: tuple(r)[1:] for r in host_risk.current_counts(spark, out).collect()}
+    assert got == {"10.0.0.1": (3, 0, 1, 1, 1, 0, 0)}
