@@ -158,3 +158,21 @@ def test_workbooks_spread_a_large_group_of_copies(spark):
     back = _read_books(spark, out)
     got = sorted(((r["scanner"], int(r["source_row"]), r["text"]) for r in back.collect()), key=repr)
     assert got == sorted(copies + others, key=repr)
+
+
+def test_history_ignores_a_merge_that_stopped_before_its_commit(spark):
+    store = os.path.join(scratch(), "history")
+    f1 = spark.createDataFrame([r for r in HISTORY_ROWS if r[0] == "f1"], HISTORY_DDL)
+    f2 = spark.createDataFrame([r for r in HISTORY_ROWS if r[0] == "f2"], HISTORY_DDL)
+    history.merge_findings(spark, store, f1)
+    before = sorted((tuple(r) for r in history.read_history(spark, store).collect()), key=repr)
+    # A merge of f2 that wrote its part and ledger but stopped before the commit record.
+    orphan = os.path.join(store, "v=000002-stopped")
+    f2.groupBy("ip", "port", "protocol", "vuln_name").agg(
+        F.min("scan_time").alias("first_seen"), F.max("scan_time").alias("last_seen"), F.count("*").alias("n_records")
+    ).write.parquet(os.path.join(orphan, "history"))
+    f2.select("source_file").distinct().write.parquet(os.path.join(orphan, "files"))
+    assert sorted((tuple(r) for r in history.read_history(spark, store).collect()), key=repr) == before
+    assert history.merge_findings(spark, store, f2) is not None
+    after = {(r.ip, r.vuln_name): r.n_records for r in history.read_history(spark, store).collect()}
+    assert after[("10.0.0.1", "A")] == 2
