@@ -51,6 +51,7 @@ def _upload_folder(spark):
         "file:/up/d1/old.xls": b"\xd0\xcf\x11\xe0",
         "file:/up/d1/broken.zip": broken[: len(broken) // 2],
         "file:/up/d1/empty.csv": b"",
+        "file:/up/d1/other.csv": b"foo,bar\r\n1,2\r\n",
     }
     return spark.createDataFrame(list(files.items()), "path string, content binary")
 
@@ -71,6 +72,7 @@ def test_consolidate_upload_folder(spark):
     assert audit["file:/up/d1/old.xls"][1] == "unsupported"
     assert audit["file:/up/d1/broken.zip"][1] == "error"
     assert audit["file:/up/d1/empty.csv"][1] == "empty"
+    assert audit["file:/up/d1/other.csv"] == ("nessus", "unmapped", 1)
 
     medium_high = spark.read.parquet(manifest["medium_high"][0])
     got = sorted((r.scanner, r.ip, r.risk_rank) for r in medium_high.collect())
