@@ -195,3 +195,24 @@ def test_unmapped_workbook_files_are_reported(spark):
     wide = {r.source_file: r for r in nz.resolve_columns(cells).collect()}
     assert wide["f/known.xlsx"].ip == "10.0.0.1" and wide["f/known.xlsx"].mapped == 1
     assert wide["f/unknown.xlsx"].mapped == 0
+
+
+def test_redaction_rules_and_report_language(spark):
+    from scanfold.operators import reports
+
+    # A made-up hand-off row holding an address and a mail address.
+    df = spark.createDataFrame([("mail admin@corp.test from 10.1.2.3", None)], "evidence string, url string")
+    rules = (*reports.DEFAULT_REDACTIONS, (r"[\w.]+@[\w.]+", "***@***"))
+    got = reports.redact(df, ["evidence", "url"], rules).first()
+    assert (got.evidence, got.url) == ("mail ***@*** from 10.1.*.*", None)
+
+    row = spark.createDataFrame(
+        [(1, "10.0.0.1", 443, "TCP", "TLS", 3, None, None, [], None, "nessus:a.csv", None)],
+        "seq long, ip string, port int, protocol string, vuln_name string, risk_rank int, description string, "
+        "remediation string, cves array<string>, evidence string, source string, scan_time timestamp_ntz",
+    )
+    zh = reports.to_report(row, lang="zh")
+    assert zh.columns == [z for _, z in reports.REPORT_FIELDS]
+    assert tuple(zh.first()) == (
+        "1", "10.0.0.1", "443", "TCP", "TLS", "高", "N/A", "N/A", "N/A", "N/A", "nessus:a.csv", "N/A", "N/A",
+    )
