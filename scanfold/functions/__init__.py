@@ -2,6 +2,7 @@
 
 from scanfold.functions.cves import extract_cves
 from scanfold.functions.network import (
+    coerce_fields,
     epoch_seconds_to_timestamp,
     ipv4_value,
     normalize_protocol,
@@ -12,7 +13,7 @@ from scanfold.functions.network import (
     url_port,
     url_scheme,
 )
-from scanfold.functions.risk import rank_of, risk_label_en, risk_label_zh, risk_rank
+from scanfold.functions.risk import rank_of, risk_label, risk_label_en, risk_label_zh, risk_rank
 from scanfold.functions.text import (
     blank_or_na_to_null,
     blank_to_null,
@@ -26,6 +27,7 @@ from scanfold.functions.text import (
 __all__ = [
     "blank_or_na_to_null",
     "blank_to_null",
+    "coerce_fields",
     "epoch_seconds_to_timestamp",
     "extract_cves",
     "file_name",
@@ -36,6 +38,7 @@ __all__ = [
     "protocol_from_port",
     "rank_of",
     "redact_ipv4",
+    "risk_label",
     "risk_label_en",
     "risk_label_zh",
     "risk_rank",

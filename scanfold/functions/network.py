@@ -87,3 +87,18 @@ def ipv4_value(c: Column | str) -> Column:
 def epoch_seconds_to_timestamp(c: Column | str) -> Column:
     """Epoch seconds as a zone-less timestamp holding the UTC wall clock."""
     return F.timestamp_add("SECOND", _col(c), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+
+
+def coerce_fields(port: Column | str, protocol: Column | str, time: Column | str | None = None) -> Column:
+    """struct(port, protocol, time): the port as 0-65535 from its leading digits, the
+    protocol upper-cased (or taken from a '/tcp' or '/udp' port suffix), and the
+    time as a zone-less timestamp (text parsed, epoch seconds converted); malformed
+    values become null."""
+    fields = [parse_port(port).alias("port"), protocol_from_port(protocol, port).alias("protocol")]
+    if time is not None:
+        t = _col(time)
+        text = utrim(t.cast("string"))
+        seconds = F.when(text.rlike(r"^[0-9]+$"), text.try_cast("bigint"))
+        parsed = F.coalesce(epoch_seconds_to_timestamp(seconds), text.try_cast("timestamp_ntz"))
+        fields.append(parsed.alias("time"))
+    return F.struct(*fields)

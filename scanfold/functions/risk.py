@@ -63,3 +63,10 @@ def risk_label_zh(rank: Column | str) -> Column:
 def risk_label_en(rank: Column | str) -> Column:
     """English label of a rank: Critical, High, Medium, Low, None; null for null."""
     return _label(rank, LABELS_EN)
+
+
+def risk_label(rank: Column | str, lang: str = "zh") -> Column:
+    """Label of a rank in Chinese (``lang='zh'``) or English (``lang='en'``)."""
+    if lang not in ("zh", "en"):
+        raise ValueError(f"unknown label language: {lang!r}")
+    return risk_label_zh(rank) if lang == "zh" else risk_label_en(rank)

@@ -158,35 +158,29 @@ def distinct_ips(findings: DataFrame, host: str = "host") -> DataFrame:
     return findings.select(blank_to_null(host).alias("ip")).filter(F.col("ip").isNotNull()).distinct()
 
 
-def merge_by_url(awvs: DataFrame) -> DataFrame:
-    """One record per URL: the most severe record's fields plus all names.
+def merge_by_url(awvs: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """One record per URL (or per ``keys``): the most severe record's fields plus all names.
 
     The winner has the highest rank (null lowest), then the lowest
-    (source_file, source_row). Names are de-duplicated map-side.
+    (source_file, source_row). Names are de-duplicated map-side. Records
+    with a null first key pass no row.
     """
     order = F.struct(
         (-F.coalesce(F.col("risk_rank"), F.lit(-1))).alias("r"),
         F.col("source_file").alias("f"),
         F.col("source_row").alias("n"),
     )
-    rec = F.struct("vuln_name", "risk_rank", "scope", "plugin_id")
+    fields = [c for c in ("vuln_name", "risk_rank", "scope", "plugin_id") if c not in keys]
+    rec = F.struct(*fields)
     return (
-        awvs.filter(F.col("url").isNotNull())
-        .groupBy("url")
+        awvs.filter(F.col(keys[0]).isNotNull())
+        .groupBy(*keys)
         .agg(
             F.min_by(rec, order).alias("w"),
             F.array_sort(F.collect_set("vuln_name")).alias("vuln_names"),
             F.count(F.lit(1)).alias("n_records"),
         )
-        .select(
-            "url",
-            F.col("w.vuln_name").alias("vuln_name"),
-            F.col("w.risk_rank").alias("risk_rank"),
-            F.col("w.scope").alias("scope"),
-            F.col("w.plugin_id").alias("plugin_id"),
-            "vuln_names",
-            "n_records",
-        )
+        .select(*keys, *[F.col(f"w.{c}").alias(c) for c in fields], "vuln_names", "n_records")
     )
 
 
@@ -195,16 +189,16 @@ def _joined_evidence(evidence: Column) -> Column:
     return F.when(F.size(texts) > 0, F.array_join(texts, "\n"))
 
 
-def merge_evidence(alerts: DataFrame) -> DataFrame:
-    """Per URL: distinct trimmed evidence texts, sorted and joined by newlines."""
+def merge_evidence(alerts: DataFrame, keys: tuple[str, ...] = ("url",)) -> DataFrame:
+    """Per URL (or per ``keys``, trimmed): distinct trimmed evidence texts, sorted and joined by newlines."""
     ev = blank_to_null("evidence")
     return (
-        alerts.select(blank_to_null("url").alias("url"), ev.alias("ev"))
-        .filter(F.col("url").isNotNull())
-        .groupBy("url")
+        alerts.select(*[blank_to_null(k).alias(k) for k in keys], ev.alias("ev"))
+        .filter(F.col(keys[0]).isNotNull())
+        .groupBy(*keys)
         .agg(F.array_sort(F.collect_set("ev")).alias("texts"))
         .select(
-            "url",
+            *keys,
             F.when(F.size("texts") > 0, F.array_join("texts", "\n")).alias("evidence"),
             F.size("texts").cast("int").alias("n_evidence"),
         )
@@ -233,11 +227,11 @@ def web_summary(awvs: DataFrame) -> DataFrame:
     )
 
 
-def finding_history(awvs: DataFrame) -> DataFrame:
-    """First and last scan time of each web finding (url, vuln_name)."""
+def finding_history(awvs: DataFrame, keys: tuple[str, ...] = ("url", "vuln_name")) -> DataFrame:
+    """First and last scan time of each web finding, identified by ``keys`` (nulls equal)."""
     return (
         awvs.filter(F.col("url").isNotNull())
-        .groupBy("url", "vuln_name")
+        .groupBy(*keys)
         .agg(
             F.min("scan_time").alias("first_seen"),
             F.max("scan_time").alias("last_seen"),

@@ -216,3 +216,14 @@ def test_redaction_rules_and_report_language(spark):
     assert tuple(zh.first()) == (
         "1", "10.0.0.1", "443", "TCP", "TLS", "高", "N/A", "N/A", "N/A", "N/A", "nessus:a.csv", "N/A", "N/A",
     )
+
+
+def test_merges_by_other_keys(spark):
+    where = tables_dir("odd")
+    web = findings_jobs.awvs_table(spark, where)
+    by_host = fo.merge_by_url(web, keys=("host",))
+    assert by_host.columns[:2] == ["host", "vuln_name"]
+    total = web.filter(F.col("host").isNotNull()).count()
+    assert by_host.agg(F.sum("n_records")).first()[0] == total
+    history = fo.finding_history(web, keys=("host",))
+    assert history.count() == web.filter(F.col("url").isNotNull()).select("host").distinct().count()
