@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanfold.functions import (
+    coerce_fields as coerce,
     extract_cves as cve_ids,
     file_name,
-    parse_port,
-    protocol_from_port,
     risk_rank,
     url_host,
     url_port,
@@ -103,13 +102,14 @@ def union_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def coerce_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed port, protocol and scan time of raw Nessus findings."""
+    typed = coerce("port", "protocol")
     return read_table(spark, tables_dir, NESSUS_FINDINGS).select(
         "source_file",
         "source_row",
         F.col("port").alias("port_raw"),
         F.col("protocol").alias("protocol_raw"),
-        parse_port("port").alias("port"),
-        protocol_from_port("protocol", "port").alias("protocol"),
+        typed["port"].alias("port"),
+        typed["protocol"].alias("protocol"),
         "scan_time",
     )
 
