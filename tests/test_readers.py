@@ -335,3 +335,15 @@ def test_decode_files_matches_a_plain_decoding_of_every_upload(spark):
                 encoding, text = decode_bytes(bytes(r.content))
                 expected[r.path] = (encoding, text, None if encoding else "undecodable")
         assert got == expected
+
+
+def test_readers_accept_an_empty_upload_table(spark):
+    empty = spark.createDataFrame([], "path string, content binary")
+    readers = [
+        rd.decode_files, rd.expand_archives, rd.read_nessus_csv, rd.read_nessus_xml, rd.read_nmap_xml,
+        rd.read_workbooks, rd.read_rsas_html, rd.read_awvs_html,
+    ]
+    for reader in readers:
+        out = reader(empty)
+        assert out.count() == 0 and "error" in out.columns, reader.__name__
+    assert fl.classify_files(empty).count() == 0
