@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from scanfold.operators import findings as fo
 from scanfold.operators import normalize as nz
@@ -36,6 +37,16 @@ def _save(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def _row_count(spark: SparkSession, path: str) -> int:
+    """Rows of a written table; a partitioned table without rows holds no data files."""
+    try:
+        return spark.read.parquet(path).count()
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return 0
+        raise
+
+
 def stage_files(uploads: DataFrame, out: str) -> DataFrame:
     """Expand bundles, route and repair names; write the file table once, by scanner, and read it back."""
     expanded = rd.expand_archives(uploads)
@@ -57,7 +68,8 @@ def stage_files(uploads: DataFrame, out: str) -> DataFrame:
     # One folder per scanner: each reader then lists and reads only its own
     # files' bytes instead of scanning every upload.
     routed.write.partitionBy("scanner").parquet(f"{out}/files")
-    return uploads.sparkSession.read.parquet(f"{out}/files")
+    # With no uploads there are no data files to infer the schema from.
+    return uploads.sparkSession.read.schema(routed.schema).parquet(f"{out}/files")
 
 
 def _readable(files: DataFrame, scanner: str) -> DataFrame:
@@ -282,7 +294,7 @@ def consolidate(
     _save(fo.host_summary(union), f"{out}/reports/host_summary")
     written["host_summary"] = f"{out}/reports/host_summary"
 
-    rows = [(name, path, spark.read.parquet(path).count()) for name, path in written.items()]
+    rows = [(name, path, _row_count(spark, path)) for name, path in written.items()]
     if workbooks:
         for name, split in WORKBOOK_TABLES.items():
             table = _as_workbook_columns(spark.read.parquet(written[name]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def write_routed_files(files: DataFrame, path: str) -> None:
@@ -15,6 +16,10 @@ def write_routed_files(files: DataFrame, path: str) -> None:
     files.write.partitionBy("scanner").parquet(path)
 
 
-def read_routed_files(spark: SparkSession, path: str, scanner: str | None = None) -> DataFrame:
-    df = spark.read.parquet(path)
+def read_routed_files(
+    spark: SparkSession, path: str, scanner: str | None = None, schema: T.StructType | None = None
+) -> DataFrame:
+    """The stored files, or one scanner's. Pass the written ``schema``: a store of no files
+    holds no data files to infer it from."""
+    df = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
     return df if scanner is None else df.filter(df.scanner == scanner)

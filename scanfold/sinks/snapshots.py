@@ -11,6 +11,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 RUN_FORMAT = "yyyyMMdd'T'HHmmss"
 
@@ -28,12 +29,25 @@ def write_snapshot(df: DataFrame, path: str, run_ts: datetime) -> None:
     )
 
 
-def read_snapshots(spark: SparkSession, path: str) -> DataFrame:
-    """Every stored snapshot, with its ``run_ts`` column."""
-    return spark.read.parquet(path).drop("run")
+def stored_schema(df: DataFrame) -> T.StructType:
+    """The schema snapshots of ``df`` are stored with (its columns, run_ts, run)."""
+    return T.StructType(
+        [*df.schema.fields, T.StructField("run_ts", T.TimestampNTZType()), T.StructField("run", T.StringType())]
+    )
+
+
+def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
+    # A snapshot without rows writes no data files, so a given schema spares inference.
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
+
+
+def read_snapshots(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """Every stored snapshot, with its ``run_ts`` column (``schema`` from :func:`stored_schema`)."""
+    return _read(spark, path, schema).drop("run")
 
 
-def read_snapshot(spark: SparkSession, path: str, run_ts: datetime) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, run_ts: datetime, schema: T.StructType | None = None) -> DataFrame:
     """One run's snapshot (partition pruning reads only its folder)."""
     run = run_ts.strftime("%Y%m%dT%H%M%S")
-    return spark.read.parquet(path).filter(F.col("run") == run).drop("run")
+    return _read(spark, path, schema).filter(F.col("run") == run).drop("run")
