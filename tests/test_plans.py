@@ -34,9 +34,10 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job", RELATIONAL_JOBS, ids=lambda j: j.__name__)
-def test_relational_jobs_run_no_python(spark, job):
+def test_relational_jobs_run_no_python_and_no_cross_join(spark, job):
     plan = plan_of(job(spark, tables_dir("sf0.001")))
     assert not PYTHON_NODES.search(plan), plan
+    assert not re.search(r"CartesianProduct|NestedLoopJoin", plan), plan
 
 
 def _read_schemas(plan: str) -> list[str]:
