@@ -89,14 +89,12 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3, most: int = 10
     within a trie, not every pair. A trie of more than ``most`` fingerprints is
     split by the stretches of its remaining bits, which loses no pair.
     """
-    spark = fingerprints.sparkSession
     masks, done = {0: stretches(0, max_bits + 1)}, None
-    tries = fingerprints.select(F.lit(0).cast("long").alias("mask"), F.lit(0).cast("long").alias("root"), "fingerprint")
+    tries = fingerprints.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
     while True:
-        finer = spark.createDataFrame([(_signed(m), _signed(x)) for m, xs in masks.items() for x in xs], "mask long, finer long")
-        tries = tries.join(F.broadcast(finer), "mask").select(
-            F.col("finer").alias("mask"), F.col("fingerprint").bitwiseAND(F.col("finer")).alias("root"), "fingerprint"
-        )
+        finer = F.create_map(*[c for m, xs in masks.items() for c in (_long(m), F.array(*[_long(x) for x in xs]))])
+        tries = tries.select(F.explode(finer[F.col("mask")]).alias("mask"), "fingerprint")
+        tries = tries.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("root"), "fingerprint")
         masks = {x: stretches(x, max_bits + 1) for xs in masks.values() for x in xs}
         large = stored(tries.groupBy("mask", "root").count().filter(F.col("count") > most), "large-tries")
         splits = all(len(xs) > 1 for xs in masks.values()) and not large.isEmpty()
@@ -127,8 +125,8 @@ def stretches(mask: int, parts: int) -> list[int]:
     return [mask | sum(1 << i for i in free[a:b]) for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
-def _signed(x: int) -> int:
-    return x - (1 << 64) if x >> 63 else x
+def _long(x: int) -> Column:
+    return F.lit(x - (1 << 64) if x >> 63 else x).cast("long")
 
 
 def trie_pairs(prints: np.ndarray, group: np.ndarray, max_bits: int, most: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:

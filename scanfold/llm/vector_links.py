@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from scanfold.llm.grouping import components, lowest_linked, whole_groups
 from scanfold.llm.stored import stored
 
-ROTATIONS = 4
+ROTATIONS = 8
 
 
 class CapFilters:
@@ -73,7 +73,7 @@ class CapFilters:
         return np.split(found[by], np.searchsorted(row[by], np.arange(1, len(x))))
 
 
-def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, caps: float = 5.0, tile: int = 1024) -> DataFrame:
+def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, caps: float = 2.5, tile: int = 1024) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
     Two rows are linked if their labels are equal and not null and the cosine of
