@@ -87,17 +87,18 @@ def near_fingerprints(fingerprints: DataFrame, max_bits: int = 3, most: int = 10
 
     Each task returns a link per fingerprint to the lowest one it reaches
     within a trie, not every pair. A trie of more than ``most`` fingerprints is
-    split by the stretches of its remaining bits, which loses no pair.
+    split by the stretches of its remaining bits, twice if need be, which loses
+    no pair; after that, few bits are left that could differ.
     """
     masks, done = {0: stretches(0, max_bits + 1)}, None
     tries = fingerprints.select(F.lit(0).cast("long").alias("mask"), "fingerprint")
-    while True:
+    for level in range(3):
         finer = F.create_map(*[c for m, xs in masks.items() for c in (_long(m), F.array(*[_long(x) for x in xs]))])
         tries = tries.select(F.explode(finer[F.col("mask")]).alias("mask"), "fingerprint")
         tries = tries.select("mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("root"), "fingerprint")
         masks = {x: stretches(x, max_bits + 1) for xs in masks.values() for x in xs}
         large = stored(tries.groupBy("mask", "root").count().filter(F.col("count") > most), "large-tries")
-        splits = all(len(xs) > 1 for xs in masks.values()) and not large.isEmpty()
+        splits = level < 2 and not large.isEmpty()
         small = tries.join(large, ["mask", "root"], "left_anti") if splits else tries
         done = small if done is None else done.unionByName(small)
         if not splits:
