@@ -22,7 +22,7 @@ from scanfold.llm.stored import stored
 #: Words that count (1) and words that are ignored (0); each starts and ends with a 1.
 MASKS = ("11101101", "110010111", "1011000111")
 WORD = regex.compile(r"[\p{L}\p{M}\p{N}]+")
-#: The filter of benchmark hashes has 16 bits for each, but at most 2^28 (32 MB).
+#: The filter of benchmark hashes has 1024 bits for each, but at most 2^28 (32 MB).
 MOST_BITS = 1 << 28
 
 
@@ -107,7 +107,7 @@ def _seeded(rows: DataFrame, id_col: str, text_col: str, bits: np.ndarray | None
 
 def _hash_filter(hashes: DataFrame) -> np.ndarray:
     """Two bits set for each of the column ``hash``, in a bit field of bounded size."""
-    size = min(MOST_BITS, 1 << max(16, (16 * hashes.count()).bit_length()))
+    size = min(MOST_BITS, 1 << (1024 * hashes.count() + 1).bit_length())
     places = F.array(F.col("hash").bitwiseAND(F.lit(size - 1)), F.shiftrightunsigned("hash", 32).bitwiseAND(F.lit(size - 1)))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place").bitwiseAND(F.lit(63)).cast("int"))
     words = hashes.select(F.explode(places).alias("place")).groupBy(F.shiftright("place", 6).alias("at")).agg(F.bit_or(bit).alias("word"))
