@@ -63,6 +63,10 @@ def _col_ref(i: int) -> str:
     return letters
 
 
+# XML readers turn a plain carriage return into a line feed.
+CARRIAGE_RETURN = {"\r": "&#13;"}
+
+
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
@@ -71,7 +75,7 @@ def _cell(ref: str, value) -> str:
     if isinstance(value, int):
         return f'<c r="{ref}"><v>{value}</v></c>'
     text, _ = clean_cell(str(value))
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
+    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text, CARRIAGE_RETURN)}</t></is></c>'
 
 
 def workbook_bytes(columns: list[str], rows: list[tuple]) -> bytes:

@@ -2,11 +2,10 @@
 
 Delivered Nessus records arrive as files in a folder; the query reads them
 with Structured Streaming in delivery order. A record is one
-(source_file, source_row) pair: a file delivered twice repeats its rows with
-the same delivery time (``loaded_at``), so duplicates are dropped with
-``dropDuplicatesWithinWatermark`` on the delivery time. The watermark only
-bounds the de-duplication state; since delivery time grows with arrival,
-no record is ever late, however old its scan time is.
+(source_file, source_row) pair, and a file delivered twice counts once. The
+pairs seen are kept in the stream's state without a time limit, so no record is
+late, in whatever order and however long after its scan it arrives; that state
+grows with the number of records.
 
 The counts are a streaming aggregation keyed by host (state grows with the
 number of hosts, not records) in update mode. Each micro-batch writes the
@@ -32,23 +31,14 @@ from scanfold.functions import blank_to_null, risk_rank
 
 COUNT_COLUMNS = ("n_records", "n_critical", "n_high", "n_medium", "n_low", "n_info", "n_unranked")
 
-# How long after a delivery its exact copies are still recognized as copies.
-DEFAULT_DUPLICATE_DELAY = "1 day"
 
-
-def host_risk_counts(records: DataFrame, duplicate_delay: str = DEFAULT_DUPLICATE_DELAY) -> DataFrame:
+def host_risk_counts(records: DataFrame) -> DataFrame:
     """Streaming per-host counts of distinct records by risk rank.
 
     ``records`` is a streaming DataFrame of raw Nessus rows (source_file,
-    source_row, host, risk, loaded_at). Blank hosts are dropped.
+    source_row, host, risk). Blank hosts are dropped.
     """
-    # Watermarks need a zoned timestamp; the zone does not matter for ordering.
-    delivered_at = F.col("loaded_at").cast("timestamp").alias("delivered_at")
-    distinct = (
-        records.select("source_file", "source_row", "host", "risk", delivered_at)
-        .withWatermark("delivered_at", duplicate_delay)
-        .dropDuplicatesWithinWatermark(["source_file", "source_row"])
-    )
+    distinct = records.select("source_file", "source_row", "host", "risk").dropDuplicates(["source_file", "source_row"])
     ranked = distinct.select(blank_to_null("host").alias("ip"), risk_rank("risk").alias("r")).filter(
         F.col("ip").isNotNull()
     )

@@ -347,3 +347,36 @@ def test_readers_accept_an_empty_upload_table(spark):
         out = reader(empty)
         assert out.count() == 0 and "error" in out.columns, reader.__name__
     assert fl.classify_files(empty).count() == 0
+
+
+def test_nessus_xml_with_thousands_of_hosts_two_reports_and_an_empty_host(spark):
+    # An export made up for the test.
+    item = '<ReportItem port="{0}" protocol="tcp" pluginID="{0}" pluginName="x"/>'
+    hosts = "".join(f'<ReportHost name="h{i}">{item.format(i)}{item.format(i + 1)}</ReportHost>' for i in range(3000))
+    content = f'<A><Report><ReportHost name="none"/>{hosts}</Report><Report><ReportHost name="last">{item.format(7)}</ReportHost></Report></A>'
+    rows = rd.read_nessus_xml(uploads(spark, {"file:/u/x.nessus": content.encode()})).orderBy("source_row").collect()
+    assert [r.source_row for r in rows] == list(range(1, 6002))
+    assert (rows[0].host, rows[1].port, rows[2].host, rows[-1].host) == ("h0", 1, "h1", "last")
+
+
+def test_nmap_root_follows_comments_and_doctype(spark):
+    # A scan made up for the test.
+    xml = b'<?xml version="1.0"?><!DOCTYPE nmaprun><!-- scan of <target> --><nmaprun start="1"><host><address addr="10.0.0.1" addrtype="ipv4"/></host></nmaprun>'
+    assert [r.ip for r in rd.read_nmap_xml(uploads(spark, {"file:/u/x.xml": xml})).collect()] == ["10.0.0.1"]
+
+
+def test_lone_carriage_return_stays_in_its_cell():
+    from scanfold.sources import formats
+
+    # Records made up for the test.
+    rows = list(formats.parse_nessus_csv("Host,Name\r\na,one\rtwo\r\nb,three\n"))
+    assert [(r[0], r[4], r[7]) for r in rows] == [(1, "a", "one\rtwo"), (2, "b", "three")]
+
+
+def test_phonetic_text_is_not_part_of_a_string():
+    from xml.etree import ElementTree as ET
+
+    from scanfold.sources import formats
+
+    item = ET.fromstring("<si><r><t>東</t></r><r><t>京</t></r><rPh><t>トウキョウ</t></rPh></si>")
+    assert formats._string_item(item) == "東京"

@@ -176,3 +176,16 @@ def test_history_ignores_a_merge_that_stopped_before_its_commit(spark):
     assert history.merge_findings(spark, store, f2) is not None
     after = {(r.ip, r.vuln_name): r.n_records for r in history.read_history(spark, store).collect()}
     assert after[("10.0.0.1", "A")] == 2
+
+
+def test_written_cells_keep_spaces_and_carriage_returns(spark, tmp_path):
+    from scanfold.sinks import csv, workbooks
+    from scanfold.sources import formats
+
+    # Cells made up for the test.
+    cells = [" s ", "a\rb", "a\r\nb", "'=1", "=1 "]
+    report = spark.createDataFrame([(c,) for c in cells], "name string")
+    csv.write_csv(report, str(tmp_path / "csv"))
+    assert sorted(r.name for r in csv.read_csv(spark, str(tmp_path / "csv"), report.schema).collect()) == sorted(cells)
+    book = workbooks.workbook_bytes(["name"], [("a\rb",), ("a\r\nb",)])
+    assert [r[4] for r in formats.parse_xlsx(book)] == ["name", "a\rb", "a\r\nb"]
