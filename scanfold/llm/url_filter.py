@@ -52,6 +52,14 @@ def bloom_filter(keys: DataFrame) -> tuple[DataFrame, int]:
     return words, blocks
 
 
+def possible_members(rows: DataFrame, filled: tuple[DataFrame, int]) -> DataFrame:
+    """``rows`` whose ``key`` may be in the filter: all that are, and a few others."""
+    words, blocks = filled
+    found = rows.withColumn("_block", _block(F.col("key"), blocks)).join(F.broadcast(words), F.col("_block") == F.col("block"))
+    bits = _bits(F.col("key"))
+    return found.filter(F.col("word").bitwiseAND(bits) == bits).select(*rows.columns)
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", default: str = "allow") -> DataFrame:
     """``pages`` with host, path, rule and verdict.
 
@@ -66,7 +74,6 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", defaul
         F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "verdict"
     ).filter("key is not null").distinct()
     lengths = sorted(r[0] for r in listed.select(F.length("path")).filter("path is not null").distinct().collect())
-    words, blocks = bloom_filter(entries.select("key"))
 
     urls = pages.select(F.col(url_col).alias("_url")).filter("_url is not null").distinct()
     labels = F.split(url_host(F.col("_url")), r"\.")
@@ -77,8 +84,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", defaul
         .select("_url", "domain", F.explode("starts").alias("n"))
         .select("_url", F.length("domain").alias("host_length"), F.concat("domain", F.substring(url_path(F.col("_url")), F.lit(1), F.col("n"))).alias("key"))
     )
-    possible = candidates.withColumn("block", _block(F.col("key"), blocks)).join(F.broadcast(words), "block")
-    possible = possible.filter(F.col("word").bitwiseAND(_bits(F.col("key"))) == _bits(F.col("key")))
+    possible = possible_members(candidates, bloom_filter(entries.select("key")))
     found = possible.join(entries, ["key", "host_length"])
     order = F.struct(F.length("key"), F.col("verdict") == "block", F.col("key"))
     judged = found.groupBy("_url").agg(F.max_by(F.struct("key", "verdict"), order).alias("found"))
