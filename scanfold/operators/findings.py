@@ -23,7 +23,6 @@ from scanfold.functions import (
     url_host,
 )
 from scanfold.functions.risk import MEDIUM
-from scanfold.operators.joins import broadcast_if_small
 
 UNION_COLUMNS = (
     "scanner",
@@ -337,7 +336,7 @@ def catalog_coverage(findings: DataFrame, catalog: DataFrame) -> DataFrame:
         blank_to_null("host").alias("host"),
         blank_to_null("name").alias("name"),
     ).filter(F.col("plugin_id").isNotNull())
-    missing = rows.join(broadcast_if_small(keys, 2_000_000), "plugin_id", "left_anti")
+    missing = rows.join(keys, "plugin_id", "left_anti")
     return missing.groupBy("plugin_id").agg(
         F.min("name").alias("vuln_name"),
         F.count(F.lit(1)).alias("n_rows"),
@@ -469,28 +468,29 @@ def remediation_backlog(findings: DataFrame) -> DataFrame:
 
 
 def scan_delta(findings: DataFrame) -> DataFrame:
-    """Per scan file: its medium-or-higher findings, how many are new, how many recur.
+    """Per scan file with a scan time: its medium-or-higher findings, how many are new, how many recur.
 
     ``findings`` holds standardized rows (source_file, scan_time, ip, port,
     protocol, vuln_name, risk_rank). A finding (ip, port, protocol, name;
     nulls equal) is new in a file when no scan before that file's scan time
-    saw it; rows without host or scan time are left out. The first sighting
-    per finding is one aggregation joined back on the full identity, so a
-    finding seen in many scans is never gathered in one task.
+    saw it. A scan that found nothing of medium risk or above shows zeros, so
+    a clean rescan is visible. The first sighting per finding is one
+    aggregation joined back on the full identity, so a finding seen in many
+    scans is never gathered in one task.
     """
-    rows = findings.filter(
-        F.col("ip").isNotNull() & F.col("scan_time").isNotNull() & (F.col("risk_rank") >= MEDIUM)
-    ).select("source_file", "scan_time", *FINDING_IDENTITY)
-    per_file = rows.groupBy("source_file", *FINDING_IDENTITY).agg(F.min("scan_time").alias("file_scan"))
+    timed = findings.filter(F.col("scan_time").isNotNull())
+    rows = timed.filter(F.col("risk_rank") >= MEDIUM).select("source_file", "scan_time", *FINDING_IDENTITY)
+    per_file = rows.groupBy("source_file", *FINDING_IDENTITY).agg(F.min("scan_time").alias("scan_time"))
     first = rows.groupBy(*FINDING_IDENTITY).agg(F.min("scan_time").alias("first_seen"))
     keyed = first.select(*[F.col(c).alias(f"_k_{c}") for c in FINDING_IDENTITY], "first_seen")
     cond = [per_file[c].eqNullSafe(keyed[f"_k_{c}"]) for c in FINDING_IDENTITY]
     marked = per_file.join(keyed, cond).select(
-        "source_file", "file_scan", (F.col("first_seen") >= F.col("file_scan")).alias("is_new")
+        "source_file", "scan_time", (F.col("first_seen") >= F.col("scan_time")).alias("is_new")
     )
-    return marked.groupBy("source_file").agg(
-        F.min("file_scan").alias("scan_time"),
-        F.count(F.lit(1)).alias("n_findings"),
+    scans = timed.groupBy("source_file").agg(F.min("scan_time").alias("scan_time"))
+    return marked.unionByName(scans.withColumn("is_new", F.lit(None).cast("boolean"))).groupBy("source_file").agg(
+        F.min("scan_time").alias("scan_time"),
+        F.count("is_new").alias("n_findings"),
         F.count_if("is_new").alias("n_new"),
         F.count_if(~F.col("is_new")).alias("n_recurring"),
     )

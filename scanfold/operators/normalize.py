@@ -25,7 +25,6 @@ from scanfold.functions import (
     url_port,
     utrim,
 )
-from scanfold.operators.joins import broadcast_if_small
 
 # Accepted header spellings per standard field, in order of preference.
 # Report templates differ between scanner versions and languages.
@@ -56,10 +55,6 @@ AWVS_CANDIDATES: dict[str, tuple[str, ...]] = {
 FINDING_FIELDS = ("ip", "port", "protocol", "vuln_name", "risk", "description", "remediation", "cve")
 SHEET_KEYS = ("source_file", "sheet", "source_row")
 
-# Largest plugin catalog that is shipped to every executor; a bigger one is
-# joined by shuffling both sides instead.
-CATALOG_BROADCAST_ROWS = 2_000_000
-
 
 def _header_match(
     header: Column, fields: tuple[str, ...], candidates: dict[str, tuple[str, ...]] | None = None
@@ -89,7 +84,7 @@ def resolve_columns(
     removing a BOM, trimming and lower-casing. A field takes the value of the
     most preferred candidate whose cell is non-blank, the lowest column
     winning among equal headers. Row 1 is the header row and yields no record.
-    The pivot is a hash aggregation with map-side partial aggregation on the
+    The pivot is an aggregation with map-side partial aggregation on the
     row key, so one large sheet spreads over many tasks.
     """
     field, prio = _header_match(F.col("header"), fields, candidates)
@@ -196,12 +191,13 @@ def _with_catalog(findings: DataFrame, catalog: DataFrame | None) -> DataFrame:
             F.lit(None).cast("string").alias("cat_cve"),
             F.lit(False).alias("matched"),
         )
-    entries = broadcast_if_small(catalog_by_plugin(catalog).withColumn("_hit", F.lit(True)), CATALOG_BROADCAST_ROWS)
+    entries = catalog_by_plugin(catalog).withColumn("_hit", F.lit(True))
     joined = keyed.join(entries, "plugin_key", "left")
     return joined.withColumn("matched", F.coalesce(F.col("_hit"), F.lit(False))).drop("_hit")
 
 
-def _non_blank(c: str) -> Column:
+def non_blank(c: str) -> Column:
+    """The text as it is, null when it holds only white space."""
     return F.when(utrim(c) != "", F.col(c))
 
 
@@ -218,8 +214,8 @@ def enrich_plugins(findings: DataFrame, catalog: DataFrame | None) -> DataFrame:
         "source_row",
         F.col("plugin_key").alias("plugin_id"),
         F.coalesce(blank_to_null("name"), F.col("cat_vuln_name")).alias("vuln_name"),
-        F.coalesce(_non_blank("description"), F.col("cat_description")).alias("description"),
-        F.coalesce(_non_blank("solution"), F.col("cat_remediation")).alias("remediation"),
+        F.coalesce(non_blank("description"), F.col("cat_description")).alias("description"),
+        F.coalesce(non_blank("solution"), F.col("cat_remediation")).alias("remediation"),
         extract_cves("cve", "cat_cve").alias("cves"),
         "matched",
     )
@@ -238,10 +234,10 @@ def normalize_nessus(findings: DataFrame, catalog: DataFrame | None = None) -> D
         blank_to_null("name").alias("vuln_name"),
         risk_rank("risk").alias("risk_rank"),
         F.col("risk").alias("risk_raw"),
-        F.coalesce(_non_blank("description"), F.col("cat_description")).alias("description"),
-        F.coalesce(_non_blank("solution"), F.col("cat_remediation")).alias("remediation"),
+        F.coalesce(non_blank("description"), F.col("cat_description")).alias("description"),
+        F.coalesce(non_blank("solution"), F.col("cat_remediation")).alias("remediation"),
         extract_cves("cve", "cat_cve").alias("cves"),
-        _non_blank("plugin_output").alias("evidence"),
+        non_blank("plugin_output").alias("evidence"),
         "scan_time",
     )
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from scanfold.functions import (
     blank_to_null,
@@ -186,3 +187,48 @@ def port_stats(open_rows: DataFrame) -> DataFrame:
         .groupBy(F.col("x.d").alias("dimension"), F.col("x.v").alias("value"))
         .agg(F.count(F.lit(1)).alias("n_observations"), F.count_distinct("ip").alias("n_hosts"))
     )
+
+
+def port_changes(hosts: DataFrame) -> DataFrame:
+    """Ports that opened or closed on a host between one Nmap scan of it and the next.
+
+    A scan of a host is one file in which the host was up; scans without a time
+    are left out. Each port's scans are numbered by the host's own sequence, so a
+    gap in the numbers is a closing followed by an opening, and no pair of scans
+    is ever compared port by port. A host's first scan gives no row.
+    """
+    up = hosts.filter(F.lower(utrim("status")) == "up").withColumn("ip", host_ip()).filter(F.col("ip").isNotNull())
+    scans = up.groupBy("ip", "source_file").agg(F.min("starttime").alias("at")).filter(F.col("at").isNotNull())
+    in_order = Window.partitionBy("ip").orderBy("at", "source_file")
+    scans = scans.select(
+        "ip",
+        "source_file",
+        F.row_number().over(in_order).alias("n"),
+        F.struct("source_file", F.lag("at").over(in_order).alias("before"), "at").alias("scan"),
+        F.struct(
+            F.lead("source_file").over(in_order).alias("source_file"),
+            F.col("at").alias("before"),
+            F.lead("at").over(in_order).alias("at"),
+        ).alias("next_scan"),
+    )
+    opened = open_port_rows(up).select("ip", "source_file", "port", "protocol").distinct()
+    port_scans = Window.partitionBy("ip", "port", "protocol").orderBy("n")
+    seen = opened.join(scans, ["ip", "source_file"]).select(
+        "ip", "port", "protocol", "n", "scan", "next_scan",
+        F.lag("n").over(port_scans).alias("previous"), F.lead("n").over(port_scans).alias("following"),
+    )
+    is_new = (F.col("n") > 1) & ~F.col("previous").eqNullSafe(F.col("n") - 1)
+    is_gone = F.col("next_scan.at").isNotNull() & ~F.col("following").eqNullSafe(F.col("n") + 1)
+    changes = F.array(
+        F.when(is_new, F.struct(F.lit("opened").alias("change"), F.col("scan").alias("scan"))),
+        F.when(is_gone, F.struct(F.lit("closed").alias("change"), F.col("next_scan").alias("scan"))),
+    )
+    return (
+        seen.select("ip", "port", "protocol", F.explode(changes).alias("c"))
+        .filter(F.col("c").isNotNull())
+        .select(
+            "ip", "port", "protocol", "c.scan.source_file", "c.change",
+            epoch_seconds_to_timestamp("c.scan.before").alias("previous_at"),
+            epoch_seconds_to_timestamp("c.scan.at").alias("changed_at"),
+        )
+    )

@@ -316,17 +316,15 @@ REMEDIATION_BACKLOG = f"""
     FROM f WHERE risk_rank >= 2 AND first_seen < last_seen"""
 
 SCAN_DELTA = f"""
-    WITH r AS (SELECT source_file, scan_time, ip, port, protocol, vuln_name
-               FROM ({NESSUS_ROWS}) WHERE ip IS NOT NULL AND scan_time IS NOT NULL AND risk_rank >= 2),
+    WITH t AS (SELECT * FROM ({NESSUS_ROWS}) WHERE scan_time IS NOT NULL),
+         scans AS (SELECT source_file, min(scan_time) AS scan_time FROM t GROUP BY source_file),
          pf AS (SELECT source_file, ip, port, protocol, vuln_name, min(scan_time) AS file_scan
-                FROM r GROUP BY ALL),
-         fs AS (SELECT ip, port, protocol, vuln_name, min(scan_time) AS first_seen FROM r GROUP BY ALL)
-    SELECT pf.source_file, min(pf.file_scan) AS scan_time, count(*) AS n_findings,
-           count(*) FILTER (WHERE fs.first_seen >= pf.file_scan) AS n_new,
-           count(*) FILTER (WHERE fs.first_seen < pf.file_scan) AS n_recurring
-    FROM pf JOIN fs ON pf.ip IS NOT DISTINCT FROM fs.ip AND pf.port IS NOT DISTINCT FROM fs.port
-                   AND pf.protocol IS NOT DISTINCT FROM fs.protocol AND pf.vuln_name IS NOT DISTINCT FROM fs.vuln_name
-    GROUP BY pf.source_file"""
+                FROM t WHERE risk_rank >= 2 GROUP BY ALL),
+         marked AS (SELECT *, min(file_scan) OVER (PARTITION BY ip, port, protocol, vuln_name) >= file_scan AS is_new
+                    FROM pf)
+    SELECT s.source_file, s.scan_time, count(m.is_new) AS n_findings,
+           count(*) FILTER (WHERE m.is_new) AS n_new, count(*) FILTER (WHERE NOT m.is_new) AS n_recurring
+    FROM scans s LEFT JOIN marked m ON s.source_file = m.source_file GROUP BY s.source_file, s.scan_time"""
 
 _CVSS = f"TRY_CAST({blank('cvss')} AS DOUBLE)"
 

@@ -34,6 +34,11 @@ def port_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return po.port_stats(open_port_rows(spark, tables_dir))
 
 
+def port_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ports that opened or closed on each host between consecutive scans."""
+    return po.port_changes(read_table(spark, tables_dir, NMAP_HOSTS))
+
+
 def port_survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The port survey from Nmap records and prepared open-port sheets."""
     return po.port_survey(read_table(spark, tables_dir, NMAP_HOSTS), read_table(spark, tables_dir, SHEET_CELLS))
@@ -46,5 +51,6 @@ JOBS = (
     "port_frequency",
     "port_persistence",
     "port_stats",
+    "port_changes",
     "port_survey",
 )

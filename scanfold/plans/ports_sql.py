@@ -8,6 +8,7 @@ Spark job with it.
 from __future__ import annotations
 
 from scanfold.plans.findings_sql import OPEN_PORT_ROWS
+from scanfold.plans.sql_fragments import trim
 
 _OBSERVATIONS = f"SELECT * FROM ({OPEN_PORT_ROWS}) WHERE ip IS NOT NULL"
 
@@ -44,3 +45,23 @@ PORT_STATS = f"""
     SELECT 'service', service, count(*), count(DISTINCT ip) FROM ({_OBSERVATIONS}) GROUP BY service
     UNION ALL
     SELECT 'protocol', protocol, count(*), count(DISTINCT ip) FROM ({_OBSERVATIONS}) GROUP BY protocol"""
+
+PORT_CHANGES = f"""
+    WITH up AS (SELECT list_filter(address, lambda a: lower(a.addrtype) IN ('ipv4', 'ipv6'))[1].addr AS ip, *
+                FROM nmap_hosts WHERE lower({trim('status')}) = 'up'),
+         scans AS (SELECT ip, source_file, min(starttime) AS seen_at FROM up WHERE ip IS NOT NULL
+                   GROUP BY ip, source_file HAVING min(starttime) IS NOT NULL),
+         pairs AS (SELECT ip, source_file, seen_at, lag(source_file) OVER w AS old_file, lag(seen_at) OVER w AS old_at
+                   FROM scans WINDOW w AS (PARTITION BY ip ORDER BY seen_at, source_file)),
+         opened AS (SELECT DISTINCT ip, source_file, p.portid AS port, upper(p.protocol) AS protocol
+                    FROM (SELECT ip, source_file, unnest(ports) AS p FROM up) WHERE lower({trim('p.state')}) = 'open'),
+         sides AS (SELECT s.ip, o.port, o.protocol, s.source_file, s.old_at, s.seen_at, 'opened' AS change
+                   FROM pairs s JOIN opened o ON o.ip = s.ip AND o.source_file = s.source_file
+                   WHERE s.old_file IS NOT NULL
+                   UNION ALL
+                   SELECT s.ip, o.port, o.protocol, s.source_file, s.old_at, s.seen_at, 'closed'
+                   FROM pairs s JOIN opened o ON o.ip = s.ip AND o.source_file = s.old_file)
+    SELECT ip, port, protocol, source_file, any_value(change) AS change,
+           TIMESTAMP '1970-01-01 00:00:00' + to_seconds(old_at) AS previous_at,
+           TIMESTAMP '1970-01-01 00:00:00' + to_seconds(seen_at) AS changed_at
+    FROM sides GROUP BY ip, port, protocol, source_file, old_at, seen_at HAVING count(*) = 1"""

@@ -1,0 +1,37 @@
+"""The commit log of a store whose parts are written to fresh folders.
+
+A part counts once its commit record exists; a writer that stops earlier leaves
+a folder that nothing reads. Each record is a folder of its own named after its
+version, and writing a version that exists fails, so of two writers that start
+from the same state only one commits.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+from pyspark.sql.utils import AnalysisException
+
+COMMITS_DDL = "version int, folder string, kind string"
+
+
+class Commit(NamedTuple):
+    version: int
+    folder: str
+    kind: str
+
+
+def committed(spark: SparkSession, store: str) -> list[Commit]:
+    """Committed records of the store, oldest first (one small row each)."""
+    try:
+        rows = spark.read.schema(COMMITS_DDL).parquet(f"{store.rstrip('/')}/_commits/*").collect()
+    except AnalysisException:
+        return []
+    return sorted(Commit(r.version, r.folder, r.kind) for r in rows)
+
+
+def commit(spark: SparkSession, store: str, version: int, folder: str, kind: str) -> None:
+    """Record ``folder`` as version ``version``; fails if another writer took that version."""
+    record = spark.createDataFrame([(version, folder, kind)], COMMITS_DDL).coalesce(1)
+    record.write.mode("error").parquet(f"{store.rstrip('/')}/_commits/{version:06d}")

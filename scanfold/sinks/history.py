@@ -1,7 +1,7 @@
 """A finding history table maintained by merging delivered scan files in.
 
 The store is append-only. Each merge writes, into a fresh folder, the
-per-finding partial history of the newly delivered files only (earliest and
+partial history per file and finding of the newly delivered files only (earliest and
 latest scan time, record count) and the names of those files, then appends a
 commit record naming that folder. The current history is the combination of
 all committed parts: the minimum of first times, the maximum of last times
@@ -23,38 +23,24 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from scanfold.operators.joins import broadcast_if_small
+from scanfold.sinks.commits import Commit, commit, committed
 
 IDENTITY = ("ip", "port", "protocol", "vuln_name")
 HISTORY_DDL = (
     "ip string, port int, protocol string, vuln_name string, "
     "first_seen timestamp_ntz, last_seen timestamp_ntz, n_records bigint"
 )
-COMMITS_DDL = "version int, folder string, kind string"
-
-# Ledgers up to this many files are broadcast to skip merged files without a shuffle.
-LEDGER_BROADCAST_ROWS = 5_000_000
 
 # Merges between two compactions of the history.
 COMPACT_EVERY = 16
 
 
-def committed(spark: SparkSession, store: str) -> list[tuple[int, str, str]]:
-    """Committed (version, folder, kind) records of the store, oldest first (one small row each)."""
-    try:
-        rows = spark.read.parquet(f"{store.rstrip('/')}/_commits").collect()
-    except AnalysisException:
-        return []
-    return sorted((r.version, r.folder, r.kind) for r in rows)
-
-
 def _paths(store: str, folders: list[str], part: str) -> list[str]:
     return [f"{store.rstrip('/')}/{f}/{part}" for f in folders]
 
 
-def _live_parts(commits: list[tuple[int, str, str]]) -> list[str]:
+def _live_parts(commits: list[Commit]) -> list[str]:
     """Folders whose history parts make up the current history: the last compaction and later merges."""
     start = max((i for i, c in enumerate(commits) if c[2] == "compact"), default=0)
     return [folder for _, folder, kind in commits[start:] if kind in ("merge", "compact")]
@@ -73,31 +59,27 @@ def read_history(spark: SparkSession, store: str) -> DataFrame:
     folders = _live_parts(committed(spark, store))
     if not folders:
         return spark.createDataFrame([], HISTORY_DDL)
-    return _combine(spark.read.parquet(*_paths(store, folders, "history")))
+    return _combine(spark.read.schema(HISTORY_DDL).parquet(*_paths(store, folders, "history")))
 
 
-def _read_ledger(spark: SparkSession, store: str, commits: list[tuple[int, str, str]]) -> DataFrame:
-    folders = [folder for _, folder, kind in commits if kind == "merge"]
+def _read_ledger(spark: SparkSession, store: str, commits: list[Commit]) -> DataFrame:
+    """Names of all merged files: those of the last compaction and of the merges since."""
+    folders = _live_parts(commits)
     if not folders:
         return spark.createDataFrame([], "source_file string")
     return spark.read.parquet(*_paths(store, folders, "files"))
 
 
-def _commit(spark: SparkSession, store: str, version: int, folder: str, kind: str) -> None:
-    spark.createDataFrame([(version, folder, kind)], COMMITS_DDL).write.mode("append").parquet(
-        f"{store.rstrip('/')}/_commits"
-    )
-
-
 def compact(spark: SparkSession, store: str) -> int | None:
     """Write the combined history once as a new part that later reads start from."""
     commits = committed(spark, store)
     if not commits:
         return None
-    version = commits[-1][0] + 1
+    version = commits[-1].version + 1
     folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
     read_history(spark, store).write.parquet(f"{store.rstrip('/')}/{folder}/history")
-    _commit(spark, store, version, folder, "compact")
+    _read_ledger(spark, store, commits).distinct().write.parquet(f"{store.rstrip('/')}/{folder}/files")
+    commit(spark, store, version, folder, "compact")
     return version
 
 
@@ -112,21 +94,22 @@ def merge_findings(
     """
     commits = committed(spark, store)
     ledger = _read_ledger(spark, store, commits)
-    pending = findings.join(broadcast_if_small(ledger, LEDGER_BROADCAST_ROWS), "source_file", "left_anti")
-    new_files = pending.select("source_file").distinct()
-    if new_files.limit(1).count() == 0:
-        return None
-    part = pending.groupBy(*IDENTITY).agg(
+    pending = findings.join(ledger, "source_file", "left_anti")
+    # Counted per file, the new rows are computed once and both parts read what was written.
+    per_file = pending.groupBy("source_file", *IDENTITY).agg(
         F.min("scan_time").alias("first_seen"),
         F.max("scan_time").alias("last_seen"),
-        F.count_distinct("source_file", "source_row").alias("n_records"),
+        F.count_distinct("source_row").alias("n_records"),
     )
-    version = (commits[-1][0] if commits else 0) + 1
+    version = commits[-1].version + 1 if commits else 1
     folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
     target = f"{store.rstrip('/')}/{folder}"
-    part.write.parquet(f"{target}/history")
+    per_file.write.parquet(f"{target}/history")
+    new_files = spark.read.schema("source_file string").parquet(f"{target}/history").distinct()
+    if new_files.isEmpty():
+        return None
     new_files.write.parquet(f"{target}/files")
-    _commit(spark, store, version, folder, "merge")
+    commit(spark, store, version, folder, "merge")
     merges_since = sum(1 for c in commits[len(commits) - len(_live_parts(commits)):] if c[2] == "merge") + 1
     if merges_since >= compact_every:
         return compact(spark, store)

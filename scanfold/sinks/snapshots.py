@@ -1,53 +1,56 @@
 """Snapshots of a table per run time, where rerunning a run replaces only its own.
 
-Each run is one partition folder named after its run time. Writes use
-dynamic partition overwrite, so a rerun atomically swaps its own partition
-and never touches the other runs.
+Every write goes to a fresh folder and is then committed; readers take the
+latest committed folder of each run time. A rerun without rows therefore leaves
+an empty snapshot, and a write that stops halfway leaves the old one in place.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-RUN_FORMAT = "yyyyMMdd'T'HHmmss"
+from scanfold.sinks.commits import commit, committed
+
+
+def _run_name(run_ts: datetime) -> str:
+    return run_ts.strftime("%Y%m%dT%H%M%S")
 
 
 def write_snapshot(df: DataFrame, path: str, run_ts: datetime) -> None:
     """Write ``df`` as the snapshot of run ``run_ts`` under ``path``."""
+    spark, run = df.sparkSession, _run_name(run_ts)
+    commits = committed(spark, path)
+    folder = f"run={run}-{uuid.uuid4().hex[:12]}"
     ts = F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    (
-        df.withColumn("run_ts", ts)
-        .withColumn("run", F.date_format(ts, RUN_FORMAT))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run")
-        .parquet(path)
-    )
+    df.withColumn("run_ts", ts).write.parquet(f"{path.rstrip('/')}/{folder}")
+    commit(spark, path, commits[-1].version + 1 if commits else 1, folder, run)
 
 
 def stored_schema(df: DataFrame) -> T.StructType:
-    """The schema snapshots of ``df`` are stored with (its columns, run_ts, run)."""
-    return T.StructType(
-        [*df.schema.fields, T.StructField("run_ts", T.TimestampNTZType()), T.StructField("run", T.StringType())]
-    )
+    """The schema snapshots of ``df`` are stored with (its columns and run_ts)."""
+    return T.StructType([*df.schema.fields, T.StructField("run_ts", T.TimestampNTZType())])
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType | None) -> DataFrame:
-    # A snapshot without rows writes no data files, so a given schema spares inference.
+def _read(spark: SparkSession, path: str, schema: T.StructType | None, run: str | None = None) -> DataFrame:
+    latest = {c.kind: f"{path.rstrip('/')}/{c.folder}" for c in committed(spark, path) if run in (None, c.kind)}
+    if not latest:
+        if schema is None:
+            raise ValueError(f"no snapshot at {path}")
+        return spark.createDataFrame([], schema)
     reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path)
+    return reader.parquet(*latest.values())
 
 
 def read_snapshots(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Every stored snapshot, with its ``run_ts`` column (``schema`` from :func:`stored_schema`)."""
-    return _read(spark, path, schema).drop("run")
+    """Every run's latest snapshot, with its ``run_ts`` column (``schema`` from :func:`stored_schema`)."""
+    return _read(spark, path, schema)
 
 
 def read_snapshot(spark: SparkSession, path: str, run_ts: datetime, schema: T.StructType | None = None) -> DataFrame:
-    """One run's snapshot (partition pruning reads only its folder)."""
-    run = run_ts.strftime("%Y%m%dT%H%M%S")
-    return _read(spark, path, schema).filter(F.col("run") == run).drop("run")
+    """One run's latest snapshot; only its folder is read."""
+    return _read(spark, path, schema, _run_name(run_ts))

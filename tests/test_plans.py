@@ -1,4 +1,4 @@
-"""Physical plans: relational jobs stay in the JVM, scans are pruned, the catalog join broadcasts."""
+"""Physical plans: relational jobs stay in the JVM, scans are pruned, no join is forced."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from scanfold.plans import findings_jobs, ports_jobs
+from scanfold.plans import assets_jobs, findings_jobs, ports_jobs
 from tests.conftest import tables_dir
 
 RELATIONAL_JOBS = [
@@ -22,7 +22,8 @@ RELATIONAL_JOBS = [
     findings_jobs.approx_hosts_per_plugin, findings_jobs.weekly_host_risk, findings_jobs.remediation_backlog,
     findings_jobs.scan_delta, findings_jobs.risk_vs_cvss,
     ports_jobs.open_port_rows, ports_jobs.merge_host_scans, ports_jobs.port_frequency,
-    ports_jobs.port_persistence, ports_jobs.port_stats,
+    ports_jobs.port_persistence, ports_jobs.port_stats, ports_jobs.port_changes,
+    assets_jobs.asset_inventory, assets_jobs.scanner_agreement, assets_jobs.remediation_tickets,
 ]
 
 PYTHON_NODES = re.compile(r"Python|InPandas|InArrow|ArrowEval")
@@ -59,10 +60,16 @@ def test_filters_reach_the_scan(spark):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(source_row,1\)", plan)
 
 
-def test_catalog_join_broadcasts(spark):
-    plan = plan_of(findings_jobs.enrich_plugins(spark, tables_dir("sf0.001")))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
+def test_catalog_join_is_left_to_adaptive_execution(spark):
+    """No hint forces a side, and building the job runs nothing: Spark picks the join by measured bytes."""
+    spark.sparkContext.setJobGroup("lazy", "building the enrichment")
+    built = findings_jobs.enrich_plugins(spark, tables_dir("sf0.001"))
+    started = [j for j in spark.sparkContext.statusTracker().getJobIdsForGroup("lazy")]
+    spark.sparkContext.setJobGroup("tests", "other tests")
+    plan = plan_of(built)
+    assert "AdaptiveSparkPlan" in plan
+    assert "ResolvedHint" not in built._jdf.queryExecution().analyzed().toString()
+    assert len(started) <= 2  # reading the two tables' schemas
 
 
 def test_exposure_and_overlap_need_no_join(spark):

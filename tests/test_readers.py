@@ -307,19 +307,59 @@ def test_xml_entities_are_never_expanded(spark):
     assert [(r.host, r.error) for r in nessus] == [(None, "unreadable: malformed XML")]
 
 
-def test_oversized_workbook_parts_are_refused():
+def test_large_workbook_parts_are_read_in_pieces():
     from scanfold.sinks import workbooks
     from scanfold.sources import formats
 
-    # A workbook made up for the test, read once with room and once with a tiny part limit.
-    book = workbooks.workbook_bytes(["IP"], [("10.0.0.1",)] * 200)
-    assert len(list(formats.parse_xlsx(book))) == 201
-    try:
-        list(formats.parse_xlsx(book, limit=512))
-    except ValueError as exc:
-        assert "larger than" in str(exc)
-    else:
-        raise AssertionError("an oversized part was read")
+    # A workbook made up for the test, whose sheet is longer than one read of the parser.
+    book = workbooks.workbook_bytes(["IP"], [("10.0.0.1",)] * 40_000)
+    rows = formats.parse_xlsx(book)
+    assert next(rows) == ("Sheet1", 1, 0, "IP", "IP")
+    assert sum(1 for _ in rows) == 40_000
+
+
+def test_entity_declarations_are_refused_across_reads():
+    import io
+
+    import pytest
+
+    from scanfold.sources import formats
+
+    # A document made up for the test.
+    document = b'<!DOCTYPE a [<!ENTITY b "c">]><a>&b;</a>'
+    for chunk in (7, 16, 1 << 20):
+        with pytest.raises(formats.UnsafeXml):
+            list(formats.iter_xml(io.BytesIO(document), chunk))
+
+
+def test_output_batches_are_bounded_by_bytes(spark):
+    # Files made up for the test: each gives ten values of 1,000 bytes.
+    files = uploads(spark, {f"file:/u/{i}.bin": b"x" for i in range(3)}).coalesce(1)
+    schema = "path string, content binary"
+    from pyspark.sql.types import _parse_datatype_string
+
+    def parse(path, content):
+        return ((path, content * 1000) for _ in range(10))
+
+    for limit in (1, 2500, 1 << 20):
+        rows = rd.map_files(files, parse, _parse_datatype_string(schema), max_batch_bytes=limit).collect()
+        assert len(rows) == 30 and {len(r.content) for r in rows} == {1000}
+
+
+def test_xml_is_read_in_its_declared_encoding(spark):
+    # Exports made up for the test.
+    item = '<A><Report><ReportHost name="h"><ReportItem port="1" pluginName="弱口令"/></ReportHost></Report></A>'
+    files = {
+        "file:/u/gbk.nessus": ('<?xml version="1.0" encoding="GBK"?>' + item).encode("gbk"),
+        "file:/u/utf16.nessus": ('<?xml version="1.0" encoding="UTF-16"?>' + item).encode("utf-16"),
+        "file:/u/undeclared.nessus": item.encode("gbk"),
+    }
+    rows = {r.source_file: (r.vuln_name, r.error) for r in rd.read_nessus_xml(uploads(spark, files)).collect()}
+    assert rows == {
+        "file:/u/gbk.nessus": ("弱口令", None),
+        "file:/u/utf16.nessus": ("弱口令", None),
+        "file:/u/undeclared.nessus": (None, "undecodable"),
+    }
 
 
 def test_decode_files_matches_a_plain_decoding_of_every_upload(spark):

@@ -6,12 +6,14 @@ import os
 import tempfile
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from scanfold.plans import consolidation
 from scanfold.sinks import csv as csv_sink
-from scanfold.sinks import history, snapshots, workbooks
+from scanfold.sinks import commits, history, snapshots, workbooks
 from scanfold.sources import readers as rd
 
 REPORT_SCHEMA = T.StructType(
@@ -98,6 +100,18 @@ def test_snapshot_rerun_replaces_only_its_run(spark):
     got = sorted((str(r.run_ts), r.k) for r in snapshots.read_snapshots(spark, store).collect())
     assert got == [("2026-07-01 00:00:00", 1), ("2026-07-01 00:00:00", 1), ("2026-07-01 00:00:00", 2),
                    ("2026-07-02 00:00:00", 3)]
+    # A rerun without rows empties its own snapshot only.
+    snapshots.write_snapshot(first.limit(0), store, run1)
+    assert [r.k for r in snapshots.read_snapshots(spark, store).collect()] == [3]
+    assert snapshots.read_snapshot(spark, store, run1).count() == 0
+
+
+def test_a_taken_version_cannot_be_committed_again(spark):
+    store = os.path.join(scratch(), "commits")
+    commits.commit(spark, store, 1, "a", "merge")
+    with pytest.raises(AnalysisException):
+        commits.commit(spark, store, 1, "b", "merge")
+    assert commits.committed(spark, store) == [(1, "a", "merge")]
 
 
 # Findings made up for the test: source_file, source_row, ip, port, protocol, vuln_name, scan_time.
