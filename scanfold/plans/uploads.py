@@ -92,7 +92,7 @@ def ingest(spark: SparkSession, uploads: DataFrame, out: str) -> dict[str, DataF
     files = stage_files(uploads, out)
 
     nessus_csv = _save(rd.read_nessus_csv(_readable(files, "nessus")), f"{out}/raw/nessus_csv")
-    nessus_xml = _save(rd.read_nessus_xml(_readable(files, "nessus")), f"{out}/raw/nessus_xml")
+    nessus_xml = _save(rd.read_nessus_xml(_readable(files, "nessus"), scan_times=True), f"{out}/raw/nessus_xml")
     nmap_xml = _save(rd.read_nmap_xml(_readable(files, "nmap")), f"{out}/raw/nmap_xml")
     rsas_html = _save(rd.read_rsas_html(_readable(files, "rsas")), f"{out}/raw/rsas_html")
     awvs_html = _save(rd.read_awvs_html(_readable(files, "awvs")), f"{out}/raw/awvs_html")
@@ -128,7 +128,7 @@ def ingest(spark: SparkSession, uploads: DataFrame, out: str) -> dict[str, DataF
         .groupBy("source_file")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_mapped").alias("n_mapped"), F.max("error").alias("error"))
     )
-    audit = ingest_audit_table(files, counts)
+    audit = _save(ingest_audit_table(files, counts), f"{out}/audit")
     return {
         "files": files,
         "nessus_csv": nessus_csv,
@@ -188,7 +188,7 @@ def nessus_raw(tables: dict[str, DataFrame]) -> DataFrame:
         "description",
         "solution",
         "plugin_output",
-        F.lit(None).cast("timestamp_ntz").alias("scan_time"),
+        "scan_time",
     )
     return csv_rows.select(*NESSUS_RAW_COLUMNS).unionByName(xml_rows.select(*NESSUS_RAW_COLUMNS))
 
@@ -207,16 +207,45 @@ def awvs_records(tables: dict[str, DataFrame]) -> DataFrame:
     """AWVS alerts from report workbooks and HTML reports, in the web alert shape."""
     none_ts = F.lit(None).cast("timestamp_ntz")
     books = tables["awvs_sheet_rows"].select(
-        "source_file", "source_row", "url", "vuln_name", "severity", "evidence", "recommendation", "scope",
+        "source_file", "sheet", "source_row", "url", "vuln_name", "severity", "evidence", "recommendation", "scope",
         "plugin_id", none_ts.alias("scan_time"),
     )
     html = rd.records(tables["awvs_html"]).select(
-        "source_file", "source_row", "url", "vuln_name", F.col("risk").alias("severity"), "evidence",
+        "source_file", F.lit(None).cast("string").alias("sheet"), "source_row", "url", "vuln_name", F.col("risk").alias("severity"), "evidence",
         F.col("remediation").alias("recommendation"), "scope", "plugin_id", none_ts.alias("scan_time"),
     )
     return books.unionByName(html)
 
 
+def upload_findings_table(tables: dict[str, DataFrame]) -> DataFrame:
+    """Standardized findings of every vulnerability scanner file that was read, one row per record."""
+    no_text = F.lit(None).cast("string")
+    nessus = nz.normalize_nessus(nessus_raw(tables)).select(
+        F.lit("nessus").alias("scanner"), "source_file", no_text.alias("sheet"), "source_row", "ip", "port", "protocol",
+        no_text.alias("url"), "vuln_name", "risk_rank", "cves", "scan_time",
+    )
+    rsas = rsas_records(tables).select(
+        F.lit("rsas").alias("scanner"), "source_file", "sheet", "source_row", "ip", "port", "protocol",
+        no_text.alias("url"), "vuln_name", "risk_rank", "cves", F.lit(None).cast("timestamp_ntz").alias("scan_time"),
+    )
+    # Web alerts name their file only; the sheet travels with it.
+    alerts = awvs_records(tables).withColumn("source_file", F.struct("source_file", "sheet"))
+    awvs = nz.normalize_awvs(alerts).select(
+        F.lit("awvs").alias("scanner"), "source_file.source_file", "source_file.sheet", "source_row",
+        F.col("host").alias("ip"), "port", no_text.alias("protocol"), "url", "vuln_name", "risk_rank",
+        F.array().cast("array<string>").alias("cves"), "scan_time",
+    )
+    read = tables["audit"].filter(F.col("status") == "ok").select("source_file")
+    return nessus.unionByName(rsas).unionByName(awvs).join(read, "source_file", "left_semi").select(nessus.columns)
+
+
+def upload_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One table of standardized findings from all uploaded scanner exports, archives included."""
+    return upload_findings_table(
+        ingest(spark, read_table(spark, tables_dir, UPLOAD_FILES), new_work_dir(spark, "upload-findings"))
+    )
+
+
 def port_rows(tables: dict[str, DataFrame]) -> DataFrame:
     """Port survey rows from Nmap XML runs and prepared open-port workbooks."""
     xml = rd.records(tables["nmap_xml"]).filter(F.lower(F.trim("state")) == "open").select(
@@ -231,7 +260,7 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Status and record count of every uploaded file and archive member."""
     out = new_work_dir(spark, "ingest")
     tables = ingest(spark, read_table(spark, tables_dir, UPLOAD_FILES), out)
-    return _save(tables["audit"], f"{out}/audit")
+    return tables["audit"]
 
 
 # Delivered tables that are also written as workbooks on request, with the
@@ -279,7 +308,7 @@ def consolidate(
     rsas = _save(rsas_records(tables), f"{out}/rsas/full")
     written["rsas_full"] = f"{out}/rsas/full"
 
-    alerts = awvs_records(tables)
+    alerts = _save(awvs_records(tables), f"{out}/ingest/alerts")
     cons.consolidate_awvs(spark, alerts, f"{out}/awvs")
     written.update({f"awvs_{t}": f"{out}/awvs/{t}" for t in ("web_summary", "without_url", "host_totals")})
 
@@ -316,4 +345,5 @@ def consolidate_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 JOBS = (
     "ingest_audit",
     "consolidate_uploads",
+    "upload_findings",
 )
