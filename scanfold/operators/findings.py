@@ -111,9 +111,9 @@ def filter_min_risk(df: DataFrame, level: str, rank: Column | str = "risk_rank")
     return df.filter(r.isNotNull() & (r >= threshold))
 
 
-def medium_high(union: DataFrame) -> DataFrame:
-    """The medium-or-higher list, critical findings included, with Chinese labels."""
-    return filter_min_risk(union, "Medium").select(
+def medium_high(union: DataFrame, level: str = "Medium") -> DataFrame:
+    """The list of findings at ``level`` or above, critical ones included, with Chinese labels."""
+    return filter_min_risk(union, level).select(
         *MEDIUM_HIGH_COLUMNS[:-1], risk_label_zh("risk_rank").alias("risk_label")
     )
 

@@ -52,10 +52,27 @@ AWVS_CANDIDATES: dict[str, tuple[str, ...]] = {
     "plugin_id": ("插件ID", "Plugin ID"),
 }
 
+# Header spellings of plugin mapping workbooks.
+CATALOG_CANDIDATES: dict[str, tuple[str, ...]] = {
+    "plugin_id": ("插件ID", "Plugin ID", "plugin_id"),
+    "vuln_name": ("漏洞名称", "Vulnerability", "Name", "vuln_name"),
+    "description": ("漏洞说明", "详细描述", "Description"),
+    "remediation": ("加固建议", "解决办法", "Solution", "remediation"),
+    "cve": ("CVE", "CVE编号"),
+}
+
 FINDING_FIELDS = ("ip", "port", "protocol", "vuln_name", "risk", "description", "remediation", "cve")
 SHEET_KEYS = ("source_file", "sheet", "source_row")
 
 
+def with_spellings(extra: dict[str, tuple[str, ...]]) -> dict[str, tuple[str, ...]]:
+    """The accepted header spellings with ``extra`` ones after them, by standard field."""
+    unknown = extra.keys() - HEADER_CANDIDATES.keys()
+    if unknown:
+        raise ValueError(f"no such standard fields: {sorted(unknown)}")
+    return {field: (*known, *extra.get(field, ())) for field, known in HEADER_CANDIDATES.items()}
+
+
 def _header_match(
     header: Column, fields: tuple[str, ...], candidates: dict[str, tuple[str, ...]] | None = None
 ) -> tuple[Column, Column]:
@@ -123,14 +140,14 @@ def unmapped_files(
     )
 
 
-def normalize_rsas(cells: DataFrame) -> DataFrame:
+def normalize_rsas(cells: DataFrame, candidates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """RSAS workbook records (files under an 'rsas' folder) as findings."""
-    return rsas_from_cells(cells.filter(F.col("source_file").contains("/rsas/")))
+    return rsas_from_cells(cells.filter(F.col("source_file").contains("/rsas/")), candidates)
 
 
-def rsas_from_cells(cells: DataFrame) -> DataFrame:
+def rsas_from_cells(cells: DataFrame, candidates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """Findings from RSAS workbook cells, one per data row of each sheet."""
-    rows = resolve_columns(cells, FINDING_FIELDS, na_is_null=False)
+    rows = resolve_columns(cells, FINDING_FIELDS, na_is_null=False, candidates=candidates)
     return rsas_findings(rows)
 
 
@@ -157,6 +174,28 @@ def rsas_files(cells: DataFrame) -> DataFrame:
     return cells.filter(F.col("source_file").contains("/rsas/")).select("source_file").distinct()
 
 
+def catalog_from_cells(cells: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Catalog entries from the cells of mapping workbooks, followed by those of ``catalog``.
+
+    ``source_row`` orders the entries, so that a workbook's entry for a plugin
+    is taken before the catalog's.
+    """
+    fields = tuple(CATALOG_CANDIDATES)
+
+    def place(after: int, *keys: Column) -> Column:
+        names = ("source_file", "sheet", "row")
+        return F.struct(F.lit(after).alias("after"), *[k.alias(n) for k, n in zip(keys, names)]).alias("source_row")
+
+    books = resolve_columns(cells, fields, candidates=CATALOG_CANDIDATES).select(
+        place(0, F.col("source_file"), F.col("sheet"), F.col("source_row").cast("bigint")), *fields
+    )
+    if catalog is None:
+        return books
+    return books.unionByName(
+        catalog.select(place(1, F.lit(""), F.lit(""), F.col("source_row").cast("bigint")), *fields)
+    )
+
+
 def catalog_by_plugin(catalog: DataFrame) -> DataFrame:
     """One catalog entry per normalized plugin id; the lowest source_row wins."""
     entry = F.struct(
@@ -201,21 +240,28 @@ def non_blank(c: str) -> Column:
     return F.when(utrim(c) != "", F.col(c))
 
 
-def enrich_plugins(findings: DataFrame, catalog: DataFrame | None) -> DataFrame:
+def enrich_plugins(findings: DataFrame, catalog: DataFrame | None, prefer: str = "finding") -> DataFrame:
     """Complete Nessus findings from the plugin catalog without changing the row count.
 
-    The finding's own non-blank values win; the catalog fills the gaps and its
-    CVEs are unioned in. The catalog is de-duplicated per plugin id first, so
+    The finding's own non-blank values win and the catalog fills the gaps, or
+    the other way round if ``prefer`` is "catalog"; the CVEs of both are
+    unioned. The catalog is de-duplicated per plugin id first, so
     the left join can never multiply rows.
     """
+    if prefer not in ("finding", "catalog"):
+        raise ValueError(f"prefer must be 'finding' or 'catalog', not {prefer!r}")
     j = _with_catalog(findings, catalog)
+
+    def chosen(own: Column, other: str) -> Column:
+        return F.coalesce(own, F.col(other)) if prefer == "finding" else F.coalesce(F.col(other), own)
+
     return j.select(
         "source_file",
         "source_row",
         F.col("plugin_key").alias("plugin_id"),
-        F.coalesce(blank_to_null("name"), F.col("cat_vuln_name")).alias("vuln_name"),
-        F.coalesce(non_blank("description"), F.col("cat_description")).alias("description"),
-        F.coalesce(non_blank("solution"), F.col("cat_remediation")).alias("remediation"),
+        chosen(blank_to_null("name"), "cat_vuln_name").alias("vuln_name"),
+        chosen(non_blank("description"), "cat_description").alias("description"),
+        chosen(non_blank("solution"), "cat_remediation").alias("remediation"),
         extract_cves("cve", "cat_cve").alias("cves"),
         "matched",
     )

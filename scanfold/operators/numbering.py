@@ -78,8 +78,8 @@ def number_rows(df: DataFrame, keys: list[Key], seq: str = "seq", copies_per_chu
     )
 
 
-def medium_high_order() -> list[Key]:
-    """Report order: rank descending, host, port, name, file, sheet, row, scanner."""
+def medium_high_order(last: str = "scanner") -> list[Key]:
+    """Report order: rank descending, host, port, name, file, sheet, row, then the column ``last``."""
     return [
         (F.col("risk_rank"), "desc_nulls_last"),
         *ip_order("ip"),
@@ -88,5 +88,5 @@ def medium_high_order() -> list[Key]:
         (F.col("source_file"), "asc_nulls_last"),
         (F.col("sheet"), "asc_nulls_last"),
         (F.col("source_row"), "asc_nulls_last"),
-        (F.col("scanner"), "asc_nulls_last"),
+        (F.col(last), "asc_nulls_last"),
     ]

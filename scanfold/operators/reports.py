@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scanfold.functions import risk_label_zh, source_label
 from scanfold.functions.network import IPV4_PATTERN
-from scanfold.functions.risk import MEDIUM
+from scanfold.functions.risk import MEDIUM, rank_of
 
 # The recommended report fields, in order, with their Chinese headers.
 REPORT_FIELDS = (
@@ -28,6 +28,12 @@ REPORT_FIELDS = (
 
 PLACEHOLDER_NOTE = "no medium or high findings"
 
+
+def placeholder_note(level: str) -> str:
+    """What a report says that has no finding at ``level`` or above."""
+    return PLACEHOLDER_NOTE if rank_of(level) == MEDIUM else f"no findings at {level} or above"
+
+
 # Masking rules as (Java regular expression, replacement): by default every
 # IPv4 address keeps its first two octets, 192.0.2.17 -> 192.0.*.*.
 DEFAULT_REDACTIONS: tuple[tuple[str, str], ...] = ((IPV4_PATTERN, "$1.*.*"),)

@@ -23,7 +23,7 @@ from scanfold.operators import findings as fo
 from scanfold.operators import normalize as nz
 from scanfold.operators import ports as po
 from scanfold.operators import reports as rp
-from scanfold.operators.numbering import ip_order, medium_high_order
+from scanfold.operators.numbering import medium_high_order
 from scanfold.operators.numbering import number_rows as number
 from scanfold.sources.tables import (
     AWVS_ALERTS,
@@ -201,17 +201,7 @@ def to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     unified = rp.unified_findings(
         nessus_table(spark, tables_dir), rsas_table(spark, tables_dir), awvs_table(spark, tables_dir)
     )
-    order = [
-        (F.col("risk_rank"), "desc_nulls_last"),
-        *ip_order("ip"),
-        (F.col("port"), "asc_nulls_last"),
-        (F.col("vuln_name"), "asc_nulls_last"),
-        (F.col("source_file"), "asc_nulls_last"),
-        (F.col("sheet"), "asc_nulls_last"),
-        (F.col("source_row"), "asc_nulls_last"),
-        (F.col("source"), "asc_nulls_last"),
-    ]
-    return rp.to_report(number(rp.with_history_times(unified), order))
+    return rp.to_report(number(rp.with_history_times(unified), medium_high_order("source")))
 
 
 def with_placeholder(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql.utils import AnalysisException
 
 from scanfold.operators import findings as fo
 from scanfold.operators import normalize as nz
+from scanfold.operators import numbering
 from scanfold.operators import ports as po
+from scanfold.operators import reports as rp
 from scanfold.plans import consolidation as cons
 from scanfold.sinks import workbooks as wb
 from scanfold.sources import files as fl
@@ -87,8 +89,13 @@ def _count(df: DataFrame, mapped: F.Column | None = None) -> DataFrame:
     )
 
 
-def ingest(spark: SparkSession, uploads: DataFrame, out: str) -> dict[str, DataFrame]:
-    """Parse every upload into raw record tables under ``out``; return them and the audit."""
+def ingest(
+    spark: SparkSession, uploads: DataFrame, out: str, candidates: dict[str, tuple[str, ...]] | None = None
+) -> dict[str, DataFrame]:
+    """Parse every upload into raw record tables under ``out``; return them and the audit.
+
+    ``candidates`` replaces the header spellings accepted in workbooks other than AWVS reports.
+    """
     files = stage_files(uploads, out)
 
     nessus_csv = _save(rd.read_nessus_csv(_readable(files, "nessus")), f"{out}/raw/nessus_csv")
@@ -103,7 +110,7 @@ def ingest(spark: SparkSession, uploads: DataFrame, out: str) -> dict[str, DataF
     cells = _save(books, f"{out}/raw/cells")
 
     good_cells = rd.records(cells)
-    resolved = nz.resolve_columns(good_cells.filter(F.col("scanner") != "awvs"))
+    resolved = nz.resolve_columns(good_cells.filter(F.col("scanner") != "awvs"), candidates=candidates)
     resolved_awvs = nz.resolve_columns(
         good_cells.filter(F.col("scanner") == "awvs"), tuple(nz.AWVS_CANDIDATES), candidates=nz.AWVS_CANDIDATES
     )
@@ -193,10 +200,10 @@ def nessus_raw(tables: dict[str, DataFrame]) -> DataFrame:
     return csv_rows.select(*NESSUS_RAW_COLUMNS).unionByName(xml_rows.select(*NESSUS_RAW_COLUMNS))
 
 
-def rsas_records(tables: dict[str, DataFrame]) -> DataFrame:
+def rsas_records(tables: dict[str, DataFrame], candidates: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
     """RSAS findings from report workbooks and HTML reports."""
     cells = tables["cells"].filter(F.col("scanner") == "rsas")
-    from_books = nz.rsas_from_cells(cells)
+    from_books = nz.rsas_from_cells(cells, candidates)
     from_html = nz.rsas_findings(
         rd.records(tables["rsas_html"]).withColumn("sheet", F.lit(None).cast("string"))
     )
@@ -289,23 +296,36 @@ def _as_workbook_columns(df: DataFrame) -> DataFrame:
 
 
 def consolidate(
-    spark: SparkSession, uploads: DataFrame, catalog: DataFrame | None, out: str, workbooks: bool = False
+    spark: SparkSession,
+    uploads: DataFrame,
+    catalog: DataFrame | None,
+    out: str,
+    workbooks: bool = False,
+    min_risk: str = "Medium",
+    headers: dict[str, tuple[str, ...]] | None = None,
 ) -> DataFrame:
     """Every consolidated table from one folder of uploads; returns (table, path, n_rows).
 
+    The lists called medium_high and the numbered report hold findings at
+    ``min_risk`` or above. ``headers`` gives further header spellings of RSAS
+    workbooks by standard field. Plugin mapping workbooks among the uploads
+    complete Nessus findings before ``catalog`` does.
+
     With ``workbooks``, the delivered tables of ``WORKBOOK_TABLES`` are also
     written as size-bounded Excel workbooks below ``out/workbooks``.
     """
-    tables = ingest(spark, uploads, f"{out}/ingest")
+    candidates = nz.with_spellings(headers or {})
+    tables = ingest(spark, uploads, f"{out}/ingest", candidates)
     written = {}
     _save(tables["audit"], f"{out}/audit")
     written["audit"] = f"{out}/audit"
 
     run_ts = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    nessus = cons.consolidate_nessus(spark, nessus_raw(tables), catalog, f"{out}/nessus", run_ts)
+    plugins = nz.catalog_from_cells(tables["cells"].filter(F.col("scanner") == "catalog"), catalog)
+    nessus = cons.consolidate_nessus(spark, nessus_raw(tables), plugins, f"{out}/nessus", run_ts, min_risk)
     written.update({f"nessus_{t}": f"{out}/nessus/{t}" for t in ("full", "medium_high", "ip")})
 
-    rsas = _save(rsas_records(tables), f"{out}/rsas/full")
+    rsas = _save(rsas_records(tables, candidates), f"{out}/rsas/full")
     written["rsas_full"] = f"{out}/rsas/full"
 
     alerts = _save(awvs_records(tables), f"{out}/ingest/alerts")
@@ -315,13 +335,17 @@ def consolidate(
     cons.consolidate_ports(spark, port_rows(tables), f"{out}/nmap")
     written.update({f"nmap_{t}": f"{out}/nmap/{t}" for t in ("port_survey", "port_stats")})
 
-    union = fo.union_findings(nessus, rsas, nz.normalize_awvs(alerts))
-    medium_high = _save(fo.medium_high(union), f"{out}/reports/medium_high")
+    web = nz.normalize_awvs(alerts)
+    union = fo.union_findings(nessus, rsas, web)
+    medium_high = _save(fo.medium_high(union, min_risk), f"{out}/reports/medium_high")
     written["medium_high"] = f"{out}/reports/medium_high"
-    _save(cons.placeholder_if_empty(medium_high), f"{out}/reports/medium_high_delivery")
+    _save(cons.placeholder_if_empty(medium_high, rp.placeholder_note(min_risk)), f"{out}/reports/medium_high_delivery")
     written["medium_high_delivery"] = f"{out}/reports/medium_high_delivery"
     _save(fo.host_summary(union), f"{out}/reports/host_summary")
     written["host_summary"] = f"{out}/reports/host_summary"
+    listed = fo.filter_min_risk(rp.with_history_times(rp.unified_findings(nessus, rsas, web)), min_risk)
+    _save(rp.to_report(numbering.number_rows(listed, numbering.medium_high_order("source"))), f"{out}/reports/report")
+    written["report"] = f"{out}/reports/report"
 
     rows = [(name, path, _row_count(spark, path)) for name, path in written.items()]
     if workbooks:

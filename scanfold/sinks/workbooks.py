@@ -19,12 +19,12 @@ from __future__ import annotations
 import io
 import math
 import re
-import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
 import pandas as pd
 import pyarrow.fs as pafs
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -138,14 +138,22 @@ def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
 
 
 def write_file_atomically(uri_dir: str, name: str, data: bytes) -> None:
-    """Write ``data`` to ``uri_dir/name`` through a temporary name and a rename."""
+    """Write ``data`` to ``uri_dir/name`` through a temporary name and a rename.
+
+    The temporary name carries the number of the task's attempt, so a retried
+    task also removes what its lost attempts left.
+    """
     fs, base = _filesystem(uri_dir)
     fs.create_dir(base, recursive=True)
-    tmp = f"{base}/.{name}.{uuid.uuid4().hex}.tmp"
+    task = TaskContext.get()
+    attempt = task.attemptNumber() if task else 0
+    tmp = f"{base}/.{name}.{attempt}.tmp"
     with fs.open_output_stream(tmp) as fh:
         fh.write(data)
     fs.move(tmp, f"{base}/{name}")
-
+    for left in fs.get_file_info([f"{base}/.{name}.{i}.tmp" for i in range(attempt)]):
+        if left.type == pafs.FileType.File:
+            fs.delete_file(left.path)
 
 
 def write_workbooks(

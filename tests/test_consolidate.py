@@ -10,7 +10,9 @@ import zipfile
 
 from pyspark.sql import functions as F
 
+from scanfold.operators import normalize as nz
 from scanfold.plans import uploads
+from scanfold.sinks.workbooks import workbook_bytes, write_file_atomically
 from tests.test_readers import AWVS_HTML, NMAP, RSAS_HTML
 
 HEADERS = ["Plugin ID", "CVE", "Risk", "Host", "Protocol", "Port", "Name", "Description", "Solution", "Plugin Output"]
@@ -104,3 +106,53 @@ def test_consolidate_also_writes_workbooks(spark):
     assert sorted((r["scanner"], r["ip"]) for r in books.collect()) == sorted(
         (r.scanner, r.ip) for r in spark.read.parquet(manifest["medium_high"][0]).collect()
     )
+
+
+def test_uploaded_catalog_headers_threshold_and_scan_times_reach_the_report(spark):
+    # Made-up exports: one .nessus scan, its plugin mapping, and an RSAS sheet with headers of its own.
+    nessus = (
+        '<NessusClientData_v2><Report name="r"><ReportHost name="10.0.0.1"><HostProperties>'
+        '<tag name="HOST_END">Mon Jan 5 10:00:00 2026</tag></HostProperties>'
+        '<ReportItem port="443" protocol="tcp" pluginID="7" pluginName="TLS" severity="3"><risk_factor>High</risk_factor></ReportItem>'
+        '<ReportItem port="80" protocol="tcp" pluginID="8" pluginName="HTTP" severity="2"><risk_factor>Medium</risk_factor></ReportItem>'
+        "</ReportHost></Report></NessusClientData_v2>"
+    )
+    mapping = workbook_bytes(["插件ID", "漏洞名称", "漏洞说明", "加固建议"], [("7", "弱加密", "from the upload", "update")])
+    sheet = workbook_bytes(["目标", "漏洞名称", "风险等级"], [("10.0.0.9", "old shell", "高危"), ("10.0.0.8", "banner", "中危")])
+    files = {"file:/up/a.nessus": nessus.encode(), "file:/up/Nessus中文报告.xlsx": mapping, "file:/up/rsas/漏洞报告.xlsx": sheet}
+    upload = spark.createDataFrame([(p, bytearray(c)) for p, c in files.items()], "path string, content binary")
+    catalog = spark.createDataFrame(
+        [(1, "7", "TLS", "from the catalog", "none", "CVE-2020-0001")],
+        "source_row long, plugin_id string, vuln_name string, description string, remediation string, cve string",
+    )
+    out = os.path.join(tempfile.mkdtemp(prefix="scanfold-consolidate-"), "run")
+    run = uploads.consolidate(spark, upload, catalog, out, min_risk="High", headers={"ip": ("目标",)})
+    paths = {r.table: r.path for r in run.collect()}
+    rows = [tuple(r) for r in spark.read.parquet(paths["report"]).orderBy("seq").collect()]
+    assert [(r[0], r[1], r[2], r[4], r[5]) for r in rows] == [
+        ("1", "10.0.0.1", "443", "TLS", "高"), ("2", "10.0.0.9", "N/A", "old shell", "高")
+    ]
+    assert rows[0][6:9] == ("from the upload", "update", "N/A")
+    assert rows[0][11:] == ("2026-01-05 10:00:00", "2026-01-05 10:00:00") and rows[1][11:] == ("N/A", "N/A")
+    assert spark.read.parquet(paths["medium_high"]).count() == 2
+
+
+def test_enrichment_can_prefer_the_catalog(spark):
+    findings = spark.createDataFrame(
+        [("f", 2, "7.0", "own", "own text", " ", "cve-2020-0002"), ("f", 3, "9", "own", None, None, None)],
+        "source_file string, source_row long, plugin_id string, name string, description string, solution string, cve string",
+    )
+    catalog = spark.createDataFrame(
+        [(2, "7", "later", "x", "x", ""), (1, " 7", "theirs", "their text", "advice", "CVE-2020-0001")],
+        "source_row long, plugin_id string, vuln_name string, description string, remediation string, cve string",
+    )
+    both = ["CVE-2020-0001", "CVE-2020-0002"]
+    for prefer, name, text in (("finding", "own", "own text"), ("catalog", "theirs", "their text")):
+        rows = sorted(tuple(r) for r in nz.enrich_plugins(findings, catalog, prefer).collect())
+        assert rows == [("f", 2, "7", name, text, "advice", both, True), ("f", 3, "9", "own", None, None, [], False)]
+
+
+def test_a_written_file_leaves_no_temporary_one(tmp_path):
+    write_file_atomically(str(tmp_path), "a.xlsx", b"1")
+    write_file_atomically(str(tmp_path), "a.xlsx", b"2")
+    assert [(p.name, p.read_bytes()) for p in tmp_path.iterdir()] == [("a.xlsx", b"2")]
