@@ -76,12 +76,11 @@ class CapFilters:
 def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, caps: float = 2.5, tile: int = 1024) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of ``vectors`` (vec_id, embedding, label).
 
-    Two rows are linked if their labels are equal and not null and the cosine of
-    their vectors, in double precision, is at least ``least_cosine``. n_links
+    Two rows are linked if their labels are equal and not null, their vectors
+    have the same length and the cosine of these, in double precision, is at least ``least_cosine``. n_links
     counts the other rows linked directly; component_id is the smallest vec_id
     reachable, itself included; kept marks the row that bears that id. A vector
-    that is null, zero or of another length than the table's first valid one, or
-    holds null or non-finite components, has no links. Equal vectors are
+    that is null or zero or holds null or non-finite components has no links. Equal vectors are
     compared once and count as often as they occur. Other columns are not read.
 
     A filter that more than ``tile`` vectors of a label share is compared tile
@@ -94,56 +93,61 @@ def link_vectors(vectors: DataFrame, least_cosine: float = 0.93, caps: float = 2
     usable = vectors.filter("label is not null and embedding is not null").filter(
         norm.isNotNull() & ~F.isnan(norm) & (norm > 0) & (norm < float("inf"))
     )
-    widths = usable.select(F.size("embedding").alias("width")).first()
-    if widths is None:
+    usable = usable.withColumn("width", F.size("embedding"))
+    distinct = stored(usable.groupBy("label", "width", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
+    most = distinct.groupBy("label", "width").count().groupBy("width").agg(F.max("count").alias("most")).collect()
+    if not most:
         return _named(vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id")))
-    usable = usable.filter(F.size("embedding") == widths["width"])
-    distinct = stored(usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "vectors")
-    most = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 1
-    words = min(4096, max(16, math.ceil(math.sqrt(3 * most))))
-    caps_of = CapFilters(widths["width"], words, caps)
+    caps_of = {r["width"]: CapFilters(r["width"], min(4096, max(16, math.ceil(math.sqrt(3 * r["most"])))), caps) for r in most}
 
     @F.pandas_udf("array<long>")
     def filters(embedding: pd.Series) -> pd.Series:
-        out: list[np.ndarray] = []
-        for i in range(0, len(embedding), 1024):
-            x = np.stack(embedding.iloc[i : i + 1024]).astype(np.float64)
-            out += caps_of.of(x / np.linalg.norm(x, axis=1, keepdims=True))
+        out = [np.empty(0, np.int64)] * len(embedding)
+        for width, places in embedding.groupby(embedding.map(len).to_numpy()).indices.items():
+            for i in range(0, len(places), 1024):
+                some = places[i : i + 1024]
+                x = np.stack(embedding.iloc[some]).astype(np.float64)
+                for place, found in zip(some, caps_of[width].of(x / np.linalg.norm(x, axis=1, keepdims=True))):
+                    out[place] = found
         return pd.Series(out, dtype=object)
 
     capped = stored(distinct.withColumn("filters", filters("embedding")), "caps")
-    members = capped.select("label", F.explode("filters").alias("filter"), "first_id", "copies", "embedding", "filters")
-    shared = capped.select("label", F.explode("filters").alias("filter")).groupBy("label", "filter").count().filter("count > 1")
+    members = capped.select("label", "width", F.explode("filters").alias("filter"), "first_id", "copies", "embedding", "filters")
+    shared = capped.select("label", "width", F.explode("filters").alias("filter")).groupBy("label", "width", "filter").count().filter("count > 1")
     tiles = F.ceil(F.col("count") / tile).cast("int")
     mine = F.pmod(F.xxhash64("first_id"), F.col("tiles")).cast("int")
     pairs = (
-        members.join(shared.withColumn("tiles", tiles), ["label", "filter"])
+        members.join(shared.withColumn("tiles", tiles), ["label", "width", "filter"])
         .withColumn("mine", mine)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
-            F.col("label").cast("long").alias("label"), "filter", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b"),
+            F.col("label").cast("long").alias("label"), "width", "filter", F.least("mine", "other").alias("a"), F.greatest("mine", "other").alias("b"),
             "mine", "first_id", "copies", "embedding", "filters",
         )
     )
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, 4):
-            keys = [table.column(i).to_numpy() for i in range(4)]
+        for table in whole_groups(batches, 5):
+            keys = [table.column(i).to_numpy() for i in range(5)]
             change = reduce(np.logical_or, [k[1:] != k[:-1] for k in keys])
             edges = np.flatnonzero(np.r_[True, change, True])
             mine, ids, copies = (table.column(c).to_numpy() for c in ("mine", "first_id", "copies"))
-            x = np.stack(table.column("embedding").to_pandas()).astype(np.float64)
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
+            vectors = table.column("embedding").combine_chunks()
+            ends = vectors.offsets.to_numpy() - vectors.offsets[0].as_py()
+            x = vectors.flatten().to_numpy().astype(np.float64)
+            x /= np.repeat(np.sqrt(np.add.reduceat(x * x, ends[:-1])), np.diff(ends))
             lists = table.column("filters").combine_chunks()
             out = [
-                _linked(x[s:e], mine[s:e], copies[s:e], lists[s:e], keys[1][s], keys[2][s] == keys[3][s], least_cosine)
+                _linked(
+                    x[ends[s] : ends[e]].reshape(e - s, -1), mine[s:e], copies[s:e], lists[s:e], keys[2][s], keys[3][s] == keys[4][s], least_cosine
+                )
                 for s, e in zip(edges, edges[1:])
             ]
             links, low = np.concatenate([o[0] for o in out]), np.concatenate([o[1] + s for o, s in zip(out, edges)])
             some = links > 0
             yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(ids[low[some]]), pa.array(links[some])], names=["a", "b", "links"])
 
-    keys = ["label", "filter", "a", "b"]
+    keys = ["label", "width", "filter", "a", "b"]
     links = stored(pairs.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, "a long, b long, links long"), "vector-links")
     counts = links.groupBy(F.col("a").alias("first_id")).agg(F.sum("links").alias("others"))
     joined = components(links.select("a", "b")).withColumnRenamed("node", "first_id")
