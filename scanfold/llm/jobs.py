@@ -5,11 +5,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm import decontamination, html_text, licenses, line_templates, mixing, quality, sharding, simhash, url_filter, vector_links
+from scanfold.llm import (
+    decontamination,
+    html_text,
+    licenses,
+    line_templates,
+    mixing,
+    quality,
+    ranked_search,
+    sharding,
+    simhash,
+    term_divergence,
+    toxicity,
+    url_filter,
+    vector_links,
+)
 from scanfold.sources.tables import read_table
 
 #: Documents that score at least this are kept.
 GOOD_SCORE = 0.3
+#: Documents that score at least this count as toxic.
+TOXIC_SCORE = 0.5
 #: Sites and paths that the crawl allows or blocks: host, path, verdict.
 URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
@@ -81,3 +97,20 @@ def simhash_groups(spark: SparkSession, tables: str) -> DataFrame:
 def embedding_groups(spark: SparkSession, tables: str) -> DataFrame:
     """The near-duplicate group and the number of links of every embedding."""
     return vector_links.link_vectors(read_table(spark, tables, "embeddings"))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"), top=20)
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far each source's words lie from those of other sources and of its language."""
+    return term_divergence.audit_sources(read_table(spark, tables, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """A toxicity score for every document, from labels of the documents that are not held out."""
+    labels = read_table(spark, tables, "labels").filter(~held_out(F.col("doc_id")))
+    scored = toxicity.score_toxicity(read_table(spark, tables, "documents").select("doc_id", "text"), labels)
+    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"))
