@@ -38,15 +38,13 @@ def count_terms(documents: DataFrame) -> DataFrame:
     groups without any word are known.
     """
 
-    def rows(groups: dict) -> pa.RecordBatch:
-        found = [(lang, source, term, n, held[term]) for (lang, source), (uses, held) in groups.items() for term, n in uses.items()]
-        found += [(lang, source, None, 0, 0) for lang, source in groups]
-        columns = list(zip(*found)) or [[]] * 5
-        terms = pa.array(columns[2], pa.binary()).cast(pa.string())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.string()), terms, pa.array(columns[3], pa.int64()), pa.array(columns[4], pa.int64())],
-            names=["lang", "source", "term", "uses", "documents"],
-        )
+    def rows(groups: dict) -> Iterator[pa.RecordBatch]:
+        for (lang, source), (uses, held) in groups.items():
+            n = len(uses)
+            terms = pa.array([*uses, None], pa.binary()).cast(pa.string())
+            numbers = [np.fromiter(values, np.int64, n) for values in (uses.values(), map(held.__getitem__, uses))]
+            columns = [pa.repeat(lang, n + 1), pa.repeat(source, n + 1), terms, *(pa.array(np.append(x, 0)) for x in numbers)]
+            yield pa.RecordBatch.from_arrays(columns, names=["lang", "source", "term", "uses", "documents"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple[str, str], tuple[Counter, Counter]] = {}
@@ -57,9 +55,9 @@ def count_terms(documents: DataFrame) -> DataFrame:
                 uses.update(terms)
                 held.update(terms.keys())
             if sum(len(uses) for uses, _ in groups.values()) > MOST_HELD:
-                yield rows(groups)
+                yield from rows(groups)
                 groups = {}
-        yield rows(groups)
+        yield from rows(groups)
 
     texts = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     parts = documents.select(*texts[:2], texts[2].cast("binary")).mapInArrow(
