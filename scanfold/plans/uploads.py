@@ -22,6 +22,7 @@ from scanfold.operators import numbering
 from scanfold.operators import ports as po
 from scanfold.operators import reports as rp
 from scanfold.plans import consolidation as cons
+from scanfold.sinks import snapshots
 from scanfold.sinks import workbooks as wb
 from scanfold.sources import files as fl
 from scanfold.sources import readers as rd
@@ -42,7 +43,9 @@ def _save(df: DataFrame, path: str) -> DataFrame:
 def _row_count(spark: SparkSession, path: str) -> int:
     """Rows of a written table; a partitioned table without rows holds no data files."""
     try:
-        return spark.read.parquet(path).count()
+        table = spark.read.parquet(path)
+        # A snapshot has a row for each write beside those of the table.
+        return table.filter(snapshots.IS_ROW).count() if snapshots.IS_ROW in table.columns else table.count()
     except AnalysisException as exc:
         if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             return 0

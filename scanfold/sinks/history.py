@@ -1,20 +1,15 @@
 """A finding history table maintained by merging delivered scan files in.
 
-The store is append-only. Each merge writes, into a fresh folder, the
-partial history per file and finding of the newly delivered files only (earliest and
-latest scan time, record count) and the names of those files, then appends a
-commit record naming that folder. The current history is the combination of
-all committed parts: the minimum of first times, the maximum of last times
-and the sum of record counts, aggregated map-side. A merge therefore costs
-in proportion to the delivery, not to the history. Every ``compact_every``
-merges, the combined history is written once more as a compacted part, and
-later reads start from it.
-
-Files already in the ledger are skipped, so delivering or merging a file
-twice changes nothing, and the result does not depend on merge order. A run
-that stops before its commit record is written leaves a folder that no
-commit names and nothing reads, so resuming loses and repeats nothing, and
-no folder is ever overwritten.
+The store holds two tables that only ever grow. ``findings`` has the partial
+history per scan file and finding (earliest and latest scan time, record
+count), and ``files`` lists the scan files that were merged. A merge adds the
+rows of the files that are not listed yet, and then lists them, so it costs in
+proportion to the delivery.
+
+The current history combines the rows of all listed files. A merge that stops
+halfway listed nothing, and is not seen; when it is repeated, the rows it left
+behind are equal to the new ones and count once. Delivering or merging a file
+twice therefore changes nothing, and neither does the order of merges.
 """
 
 from __future__ import annotations
@@ -24,93 +19,47 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.sinks.commits import Commit, commit, committed
+from scanfold.storage import read_store
 
 IDENTITY = ("ip", "port", "protocol", "vuln_name")
-HISTORY_DDL = (
-    "ip string, port int, protocol string, vuln_name string, "
+FILE_HISTORY_DDL = (
+    "source_file string, ip string, port int, protocol string, vuln_name string, "
     "first_seen timestamp_ntz, last_seen timestamp_ntz, n_records bigint"
 )
 
-# Merges between two compactions of the history.
-COMPACT_EVERY = 16
 
+def _merged_files(spark: SparkSession, store: str) -> DataFrame:
+    return read_store(spark, f"{store.rstrip('/')}/files", "source_file string")
 
-def _paths(store: str, folders: list[str], part: str) -> list[str]:
-    return [f"{store.rstrip('/')}/{f}/{part}" for f in folders]
 
+def read_history(spark: SparkSession, store: str) -> DataFrame:
+    """The current history, or an empty table for a new store."""
+    rows = read_store(spark, f"{store.rstrip('/')}/findings", FILE_HISTORY_DDL)
 
-def _live_parts(commits: list[Commit]) -> list[str]:
-    """Folders whose history parts make up the current history: the last compaction and later merges."""
-    start = max((i for i, c in enumerate(commits) if c[2] == "compact"), default=0)
-    return [folder for _, folder, kind in commits[start:] if kind in ("merge", "compact")]
-
+    def combined(rows: DataFrame, keys: tuple[str, ...], count: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.expr(count).alias("n_records")
+        )
 
-def _combine(parts: DataFrame) -> DataFrame:
-    return parts.groupBy(*IDENTITY).agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("n_records").cast("bigint").alias("n_records"),
-    )
+    per_file = combined(rows.join(_merged_files(spark, store), "source_file", "left_semi"), ("source_file", *IDENTITY), "max(n_records)")
+    return combined(per_file, IDENTITY, "sum(n_records)")
 
 
-def read_history(spark: SparkSession, store: str) -> DataFrame:
-    """The current history, or an empty table for a new store."""
-    folders = _live_parts(committed(spark, store))
-    if not folders:
-        return spark.createDataFrame([], HISTORY_DDL)
-    return _combine(spark.read.schema(HISTORY_DDL).parquet(*_paths(store, folders, "history")))
-
-
-def _read_ledger(spark: SparkSession, store: str, commits: list[Commit]) -> DataFrame:
-    """Names of all merged files: those of the last compaction and of the merges since."""
-    folders = _live_parts(commits)
-    if not folders:
-        return spark.createDataFrame([], "source_file string")
-    return spark.read.parquet(*_paths(store, folders, "files"))
-
-
-def compact(spark: SparkSession, store: str) -> int | None:
-    """Write the combined history once as a new part that later reads start from."""
-    commits = committed(spark, store)
-    if not commits:
-        return None
-    version = commits[-1].version + 1
-    folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
-    read_history(spark, store).write.parquet(f"{store.rstrip('/')}/{folder}/history")
-    _read_ledger(spark, store, commits).distinct().write.parquet(f"{store.rstrip('/')}/{folder}/files")
-    commit(spark, store, version, folder, "compact")
-    return version
-
-
-def merge_findings(
-    spark: SparkSession, store: str, findings: DataFrame, compact_every: int = COMPACT_EVERY
-) -> int | None:
-    """Merge the not yet merged files of ``findings`` into the store.
+def merge_findings(spark: SparkSession, store: str, findings: DataFrame) -> bool:
+    """Merge the not yet merged files of ``findings`` into the store; tell whether there were any.
 
     ``findings`` has columns source_file, source_row, scan_time and the
-    identity columns. Returns the new committed version, or None when every
-    file was merged before.
+    identity columns.
     """
-    commits = committed(spark, store)
-    ledger = _read_ledger(spark, store, commits)
-    pending = findings.join(ledger, "source_file", "left_anti")
-    # Counted per file, the new rows are computed once and both parts read what was written.
-    per_file = pending.groupBy("source_file", *IDENTITY).agg(
+    store, merge = store.rstrip("/"), f"merge=m{uuid.uuid4().hex[:12]}"
+    per_file = findings.join(_merged_files(spark, store), "source_file", "left_anti").groupBy("source_file", *IDENTITY).agg(
         F.min("scan_time").alias("first_seen"),
         F.max("scan_time").alias("last_seen"),
         F.count_distinct("source_row").alias("n_records"),
     )
-    version = commits[-1].version + 1 if commits else 1
-    folder = f"v={version:06d}-{uuid.uuid4().hex[:12]}"
-    target = f"{store.rstrip('/')}/{folder}"
-    per_file.write.parquet(f"{target}/history")
-    new_files = spark.read.schema("source_file string").parquet(f"{target}/history").distinct()
-    if new_files.isEmpty():
-        return None
-    new_files.write.parquet(f"{target}/files")
-    commit(spark, store, version, folder, "merge")
-    merges_since = sum(1 for c in commits[len(commits) - len(_live_parts(commits)):] if c[2] == "merge") + 1
-    if merges_since >= compact_every:
-        return compact(spark, store)
-    return version
+    per_file.write.parquet(f"{store}/findings/{merge}")
+    files = spark.read.schema("source_file string").parquet(f"{store}/findings/{merge}").distinct()
+    if files.isEmpty():
+        return False
+    files.coalesce(1).write.parquet(f"{store}/files/{merge}")
+    return True

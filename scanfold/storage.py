@@ -11,7 +11,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -41,3 +43,13 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/scanfold/{purpose}-{uuid.uuid4().hex[:12]}"
 
+
+
+def read_store(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A table that jobs add to, with the given columns; empty as long as nothing was written."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise

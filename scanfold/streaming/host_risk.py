@@ -25,10 +25,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from scanfold.functions import blank_to_null, risk_rank
+from scanfold.storage import read_store
 
+# Columns of the written counts; batch and attempt name the folders they lie in.
+COUNTS_DDL = "ip string, {counts}, {batch} bigint, attempt string"
 COUNT_COLUMNS = ("n_records", "n_critical", "n_high", "n_medium", "n_low", "n_info", "n_unranked")
 
 
@@ -65,7 +67,7 @@ def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         # Every attempt gets its own folder: nothing is overwritten, and the
         # attempts of one batch hold the same rows.
-        batch.write.parquet(f"{_updates(out_dir)}/batch_id={batch_id}/attempt={uuid.uuid4().hex[:12]}")
+        batch.write.parquet(f"{_updates(out_dir)}/batch_id={batch_id}/attempt=a{uuid.uuid4().hex[:12]}")
 
     return write
 
@@ -101,33 +103,19 @@ def start_host_risk_counts(
     return writer.start()
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+def _read(spark: SparkSession, path: str, batch: str) -> DataFrame:
+    return read_store(spark, path, COUNTS_DDL.format(counts=", ".join(f"{c} bigint" for c in COUNT_COLUMNS), batch=batch))
 
 
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest counts per host written by the stream so far."""
-    snapshots = _read(spark, _snapshots(out_dir))
-    updates = _read(spark, _updates(out_dir))
-    upto = None
-    parts = []
-    if snapshots is not None:
-        # One number: the newest snapshot's last batch.
-        upto = snapshots.agg(F.max("upto")).first()[0]
-        parts.append(
-            snapshots.filter(F.col("upto") == upto).select(
-                "ip", *COUNT_COLUMNS, F.col("upto").alias("batch_id"), "attempt"
-            )
-        )
-    if updates is not None:
-        newer = updates if upto is None else updates.filter(F.col("batch_id") > upto)
-        parts.append(newer.select("ip", *COUNT_COLUMNS, "batch_id", "attempt"))
-    if not parts:
-        return spark.createDataFrame([], "ip string, " + ", ".join(f"{c} bigint" for c in COUNT_COLUMNS))
-    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    snapshots, updates = _read(spark, _snapshots(out_dir), "upto"), _read(spark, _updates(out_dir), "batch_id")
+    # One number: the newest snapshot's last batch.
+    upto = snapshots.agg(F.max("upto")).first()[0]
+    rows = updates.select("ip", *COUNT_COLUMNS, "batch_id", "attempt")
+    if upto is not None:
+        newest = snapshots.filter(F.col("upto") == upto).withColumnRenamed("upto", "batch_id")
+        rows = rows.filter(F.col("batch_id") > upto).unionByName(newest)
     latest = rows.groupBy("ip").agg(
         F.max_by(F.struct(*COUNT_COLUMNS), F.struct("batch_id", "attempt")).alias("c")
     )
@@ -136,10 +124,9 @@ def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def compact_counts(spark: SparkSession, out_dir: str) -> int | None:
     """Write the current counts as a snapshot up to the last written batch; return that batch id."""
-    updates = _read(spark, _updates(out_dir))
-    if updates is None:
+    upto = _read(spark, _updates(out_dir), "batch_id").agg(F.max("batch_id")).first()[0]
+    if upto is None:
         return None
-    upto = updates.agg(F.max("batch_id")).first()[0]
     current = current_counts(spark, out_dir)
-    current.write.parquet(f"{_snapshots(out_dir)}/upto={upto}/attempt={uuid.uuid4().hex[:12]}")
+    current.write.parquet(f"{_snapshots(out_dir)}/upto={upto}/attempt=a{uuid.uuid4().hex[:12]}")
     return upto

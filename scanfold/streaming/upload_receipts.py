@@ -1,9 +1,9 @@
 """Uploads ingested as they arrive, each exactly once, with a receipt per upload.
 
-Every micro-batch is parsed into a fresh folder of the store and then committed
-under its number. A batch that is replayed after a stop finds its commit and is
-skipped, and a batch that stopped halfway left nothing that readers see. The
-stream's progress is kept inside the store, so that the two cannot part.
+Every attempt at a micro-batch adds its findings to the store, and its receipts
+last. Readers take one attempt of each batch that has receipts. A batch that is
+replayed after a stop therefore counts once, and one that stopped halfway is not
+seen. The stream's progress is kept inside the store, so that the two cannot part.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scanfold.functions.risk import MEDIUM
 from scanfold.plans import uploads
-from scanfold.sinks.commits import commit, committed
+from scanfold.storage import read_store
 
 UPLOADS_DDL = "path string, content binary"
 RECEIPTS_DDL = "path string, n_files bigint, n_unread bigint, n_findings bigint, n_medium_high bigint"
@@ -25,6 +25,8 @@ FINDINGS_DDL = (
     "scanner string, source_file string, sheet string, source_row bigint, ip string, port int, protocol string, "
     "url string, vuln_name string, risk_rank int, cves array<string>, scan_time timestamp_ntz"
 )
+# The folders that an attempt lies in.
+ATTEMPT_DDL = "batch_id bigint, attempt string"
 UNREAD = ("error", "unmapped", "unsupported")
 
 
@@ -55,16 +57,11 @@ def receipts_of(audit: DataFrame, findings: DataFrame) -> DataFrame:
 
 def _ingest_batch(store: str) -> Callable[[DataFrame, int], None]:
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        spark, version = batch.sparkSession, batch_id + 1
-        if any(c.version == version for c in committed(spark, store)):
-            return
-        folder = f"batch={batch_id:06d}-{uuid.uuid4().hex[:12]}"
-        target = f"{store}/{folder}"
-        tables = uploads.ingest(spark, batch, f"{target}/ingest")
-        uploads.upload_findings_table(tables).write.parquet(f"{target}/findings")
-        findings = spark.read.schema(FINDINGS_DDL).parquet(f"{target}/findings")
-        receipts_of(tables["audit"], findings).write.parquet(f"{target}/receipts")
-        commit(spark, store, version, folder, "batch")
+        place = f"batch_id={batch_id}/attempt=a{uuid.uuid4().hex[:12]}"
+        tables = uploads.ingest(batch.sparkSession, batch, f"{store}/ingested/{place}")
+        uploads.upload_findings_table(tables).write.parquet(f"{store}/findings/{place}")
+        found = batch.sparkSession.read.schema(FINDINGS_DDL).parquet(f"{store}/findings/{place}")
+        receipts_of(tables["audit"], found).coalesce(1).write.parquet(f"{store}/receipts/{place}")
 
     return ingest
 
@@ -83,9 +80,15 @@ def start_upload_receipts(
     return writer.trigger(**trigger).start()
 
 
+def _attempts(spark: SparkSession, store: str) -> DataFrame:
+    """One complete attempt of every batch."""
+    written = read_store(spark, f"{store.rstrip('/')}/receipts", ATTEMPT_DDL)
+    return written.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+
+
 def _read(spark: SparkSession, store: str, part: str, ddl: str) -> DataFrame:
-    folders = [f"{store.rstrip('/')}/{c.folder}/{part}" for c in committed(spark, store)]
-    return spark.read.schema(ddl).parquet(*folders) if folders else spark.createDataFrame([], ddl)
+    rows = read_store(spark, f"{store.rstrip('/')}/{part}", f"{ddl}, {ATTEMPT_DDL}")
+    return rows.join(_attempts(spark, store), ["batch_id", "attempt"], "left_semi").drop("batch_id", "attempt")
 
 
 def receipts(spark: SparkSession, store: str) -> DataFrame:

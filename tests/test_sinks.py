@@ -9,11 +9,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from scanfold.plans import consolidation
 from scanfold.sinks import csv as csv_sink
-from scanfold.sinks import commits, history, snapshots, workbooks
+from scanfold.sinks import history, snapshots, workbooks
 from scanfold.sources import readers as rd
 
 REPORT_SCHEMA = T.StructType(
@@ -106,14 +105,6 @@ def test_snapshot_rerun_replaces_only_its_run(spark):
     assert snapshots.read_snapshot(spark, store, run1).count() == 0
 
 
-def test_a_taken_version_cannot_be_committed_again(spark):
-    store = os.path.join(scratch(), "commits")
-    commits.commit(spark, store, 1, "a", "merge")
-    with pytest.raises(AnalysisException):
-        commits.commit(spark, store, 1, "b", "merge")
-    assert commits.committed(spark, store) == [(1, "a", "merge")]
-
-
 # Findings made up for the test: source_file, source_row, ip, port, protocol, vuln_name, scan_time.
 HISTORY_ROWS = [
     ("f1", 1, "10.0.0.1", 80, "TCP", "A", datetime(2026, 1, 1)),
@@ -129,11 +120,11 @@ HISTORY_DDL = (
 )
 
 
-def _history_after(spark, batches, compact_every=history.COMPACT_EVERY):
+def _history_after(spark, batches):
     store = os.path.join(scratch(), "history")
     for files in batches:
         rows = [r for r in HISTORY_ROWS if r[0] in files]
-        history.merge_findings(spark, store, spark.createDataFrame(rows, HISTORY_DDL), compact_every)
+        history.merge_findings(spark, store, spark.createDataFrame(rows, HISTORY_DDL))
     return sorted((tuple(r) for r in history.read_history(spark, store).collect()), key=repr)
 
 
@@ -146,9 +137,7 @@ def test_history_ignores_order_and_repeated_merges(spark):
     expected = sorted(expected, key=repr)
     assert _history_after(spark, [{"f1"}, {"f2"}, {"f3"}]) == expected
     assert _history_after(spark, [{"f3", "f2"}, {"f1", "f2"}, {"f1"}]) == expected
-    # Compacting after every second merge reads the same history.
-    assert _history_after(spark, [{"f1"}, {"f2"}, {"f3"}, {"f1", "f3"}], compact_every=2) == expected
-    assert _history_after(spark, [{"f2"}, {"f3"}, {"f1"}], compact_every=1) == expected
+    assert _history_after(spark, [{"f1"}, {"f2"}, {"f3"}, {"f1", "f3"}]) == expected
 
 
 def test_placeholder_row_only_when_empty(spark):
@@ -174,20 +163,18 @@ def test_workbooks_spread_a_large_group_of_copies(spark):
     assert got == sorted(copies + others, key=repr)
 
 
-def test_history_ignores_a_merge_that_stopped_before_its_commit(spark):
+def test_history_ignores_a_merge_that_stopped_halfway(spark):
     store = os.path.join(scratch(), "history")
     f1 = spark.createDataFrame([r for r in HISTORY_ROWS if r[0] == "f1"], HISTORY_DDL)
     f2 = spark.createDataFrame([r for r in HISTORY_ROWS if r[0] == "f2"], HISTORY_DDL)
     history.merge_findings(spark, store, f1)
     before = sorted((tuple(r) for r in history.read_history(spark, store).collect()), key=repr)
-    # A merge of f2 that wrote its part and ledger but stopped before the commit record.
-    orphan = os.path.join(store, "v=000002-stopped")
-    f2.groupBy("ip", "port", "protocol", "vuln_name").agg(
+    # A merge of f2 that wrote its findings but stopped before it listed the file.
+    f2.groupBy("source_file", "ip", "port", "protocol", "vuln_name").agg(
         F.min("scan_time").alias("first_seen"), F.max("scan_time").alias("last_seen"), F.count("*").alias("n_records")
-    ).write.parquet(os.path.join(orphan, "history"))
-    f2.select("source_file").distinct().write.parquet(os.path.join(orphan, "files"))
+    ).write.parquet(os.path.join(store, "findings", "merge=stopped"))
     assert sorted((tuple(r) for r in history.read_history(spark, store).collect()), key=repr) == before
-    assert history.merge_findings(spark, store, f2) is not None
+    assert history.merge_findings(spark, store, f2)
     after = {(r.ip, r.vuln_name): r.n_records for r in history.read_history(spark, store).collect()}
     assert after[("10.0.0.1", "A")] == 2
 

@@ -6,6 +6,7 @@ import os
 import tempfile
 from collections import Counter
 from datetime import datetime
+from types import SimpleNamespace
 
 from scanfold.streaming import host_risk
 
@@ -16,7 +17,7 @@ def _delivery(name, rows, loaded_at, scan_time):
     return [(name, i + 1, host, risk, scan_time, loaded_at) for i, (host, risk) in enumerate(rows)]
 
 
-def test_stream_counts_distinct_records_and_resumes(spark):
+def test_stream_counts_distinct_records_and_resumes(spark, monkeypatch):
     base = tempfile.mkdtemp(prefix="scanfold-stream-")
     source, out, checkpoint = (os.path.join(base, p) for p in ("in", "out", "ckpt"))
     a = _delivery("a.csv", [("10.0.0.1", "High"), (" 10.0.0.1 ", "中"), ("10.0.0.2", "bogus"), ("  ", "High")],
@@ -33,7 +34,10 @@ def test_stream_counts_distinct_records_and_resumes(spark):
     first = {r.ip: r.n_records for r in host_risk.current_counts(spark, out).collect()}
     assert first == {"10.0.0.1": 2, "10.0.0.2": 1}
 
+    # Folder names that look like numbers, which uuids can give.
+    monkeypatch.setattr(host_risk.uuid, "uuid4", lambda: SimpleNamespace(hex="123456789012" * 2))
     assert host_risk.compact_counts(spark, out) is not None
+    monkeypatch.undo()
     assert {r.ip: r.n_records for r in host_risk.current_counts(spark, out).collect()} == first
 
     for rows in deliveries[2:]:
