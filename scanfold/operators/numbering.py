@@ -1,20 +1,19 @@
 """Number a report 1..n in a fixed order without a single-partition sort.
 
-Identical rows are first collapsed into one row with its number of copies
-(combined map-side); large counts are cut into chunks that are spread over
-tasks by hash and only then expanded, each copy with its own index. Every
-row so has a distinct sort key, and range partitioning on the full key
-(sampled bounds) balances rows, so neither a hot host nor a large group of
-copies lands whole in one task. Rows are sorted inside each partition and
-tagged with their partition and position, then written once to a table in
-the shared folder, so both passes below see the same partitioning and the
-input is computed only once. Per-partition counts (read from the tag column
-alone) form a table with one row per partition; its running offsets are
-broadcast back.
+Reports carry long texts that have no part in their order. The rows are
+written once, each with a number of its own; from then on only the sort keys
+travel. They are range-partitioned on the full key (sampled bounds), with the
+row's own number last, so neither a hot host nor a large group of copies lands
+whole in one task. Sorted keys are tagged with their partition and position
+and written, so that both passes below see the same partitioning.
+Per-partition counts form a table with one row per partition; its running
+offsets give each row its place, and the texts are joined to it once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,47 +34,39 @@ def ip_order(ip: str = "ip") -> list[Key]:
     return [(F.col(ip).isNull(), "asc"), (v.isNull(), "asc"), (v, "asc"), (F.col(ip), "asc")]
 
 
-def number_rows(df: DataFrame, keys: list[Key], seq: str = "seq", copies_per_chunk: int = 10_000) -> DataFrame:
+def number_rows(
+    df: DataFrame, keys: list[Key], seq: str = "seq", derive: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     """``df`` with ``seq`` = 1..n following the sort ``keys``; equal rows get consecutive numbers.
 
-    Key expressions are computed once into columns, so the sort compares
-    plain values instead of re-evaluating expressions per comparison.
+    ``derive`` may add columns to the rows, such as totals of the group a row
+    belongs to; only the columns that it reads travel for that. The result is
+    in no particular order.
     """
-    spark = df.sparkSession
-    cols = df.columns
-    collapsed = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    n_chunks = F.ceil(F.col("_copies") / copies_per_chunk).cast("bigint")
-    chunks = collapsed.select(
-        *cols, "_copies", F.explode(F.sequence(F.lit(0).cast("bigint"), n_chunks - 1)).alias("_chunk")
-    ).repartition(F.xxhash64(*cols, F.col("_chunk")))
-    start = F.col("_chunk") * copies_per_chunk
-    stop = F.least(start + copies_per_chunk, F.col("_copies")) - 1
-    copies = chunks.select(*cols, F.explode(F.sequence(start, stop)).alias("_copy"))
+    spark, path = df.sparkSession, new_work_dir(df.sparkSession, "numbered")
+    marks = {"_row": F.monotonically_increasing_id(), "_row_hash": F.xxhash64(*df.columns)}
+    df.withColumns(marks).write.parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    derived = derive(rows) if derive else rows
+    added = [c for c in derived.columns if c not in rows.columns]
 
+    # Keys are computed once into columns, so the sort compares plain values. Rows equal
+    # in every key but different elsewhere are told apart by their hash.
     names = [f"_k{i}" for i in range(len(keys))]
-    keyed = copies.select(
-        "*", *[expr.alias(n) for (expr, _), n in zip(keys, names)], F.xxhash64(*cols).alias("_row_hash")
-    )
-    # Rows equal in every key but different elsewhere are told apart by
-    # their hash; the copies of one row follow each other by index.
+    slim = derived.select(*[expr.alias(n) for (expr, _), n in zip(keys, names)], "_row_hash", "_row", *added)
     order = [getattr(F.col(n), direction)() for (_, direction), n in zip(keys, names)]
-    order += [F.col("_row_hash").asc(), F.col("_copy").asc()]
-    ranged = keyed.repartitionByRange(*order).sortWithinPartitions(*order).drop(*names, "_row_hash", "_copy")
-    path = new_work_dir(spark, "numbered")
-    ranged.withColumn("_mid", F.monotonically_increasing_id()).write.parquet(path)
-    tagged = spark.read.parquet(path)
-    part = F.shiftright(F.col("_mid"), _POS_BITS)
-    pos = F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1))
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    order += [F.col("_row_hash").asc(), F.col("_row").asc()]
+    ranged = slim.repartitionByRange(*order).sortWithinPartitions(*order)
+    ranged.select("_row", *added, F.monotonically_increasing_id().alias("_mid")).write.parquet(f"{path}/places")
+    places = spark.read.parquet(f"{path}/places").withColumn("_part", F.shiftright("_mid", _POS_BITS))
+
     # One row per partition: a running sum over it is tiny.
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
-    numbered = tagged.join(F.broadcast(offsets), part == F.col("_part"))
-    return numbered.withColumn(seq, (F.coalesce(F.col("_off"), F.lit(0)) + pos + 1).cast("bigint")).drop(
-        "_mid", "_part", "_off"
-    )
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = places.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    place = F.col("_off") + F.col("_mid").bitwiseAND(F.lit((1 << _POS_BITS) - 1)) + 1
+    numbered = places.join(F.broadcast(offsets), "_part").select("_row", *added, place.cast("bigint").alias(seq))
+    return rows.join(numbered, "_row").select(*df.columns, *added, seq)
 
 
 def medium_high_order(last: str = "scanner") -> list[Key]:

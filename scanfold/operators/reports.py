@@ -64,15 +64,16 @@ def unified_findings(nessus: DataFrame, rsas: DataFrame, awvs: DataFrame) -> Dat
 FINDING_IDENTITY = ("ip", "port", "protocol", "url", "vuln_name")
 
 
-def with_history_times(findings: DataFrame) -> DataFrame:
+def with_history_times(findings: DataFrame, seen: DataFrame | None = None) -> DataFrame:
     """``findings`` with first_seen and last_seen: the earliest and latest scan
-    time of the same finding (ip, port, protocol, url, name; nulls equal).
+    time of the same finding (ip, port, protocol, url, name; nulls equal) in
+    ``seen``, which is ``findings`` itself unless given.
 
     One aggregation per finding, joined back on the full identity, so a
     finding seen in many scans is combined map-side instead of being gathered
     in one task. Records without scan times leave both times null.
     """
-    times = findings.groupBy(*FINDING_IDENTITY).agg(
+    times = (findings if seen is None else seen).groupBy(*FINDING_IDENTITY).agg(
         F.min("scan_time").alias("first_seen"), F.max("scan_time").alias("last_seen")
     )
     keyed = times.select(*[F.col(c).alias(f"_k_{c}") for c in FINDING_IDENTITY], "first_seen", "last_seen")

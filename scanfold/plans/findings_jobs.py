@@ -201,7 +201,7 @@ def to_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     unified = rp.unified_findings(
         nessus_table(spark, tables_dir), rsas_table(spark, tables_dir), awvs_table(spark, tables_dir)
     )
-    return rp.to_report(number(rp.with_history_times(unified), medium_high_order("source")))
+    return rp.to_report(number(unified, medium_high_order("source"), derive=rp.with_history_times))
 
 
 def with_placeholder(spark: SparkSession, tables_dir: str) -> DataFrame:

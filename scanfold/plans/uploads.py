@@ -52,6 +52,16 @@ def _row_count(spark: SparkSession, path: str) -> int:
         raise
 
 
+# A bundle may hold several files of one name. Readers therefore see each file's
+# path after a number of its own, which is taken off again in the results.
+_NUMBERED = r"^(\d+)\|(.*)$"
+
+
+def with_own_paths(rows: DataFrame) -> DataFrame:
+    """Records with the path of their file as it was uploaded."""
+    return rows.withColumn("source_file", F.regexp_replace("source_file", r"^\d+\|", ""))
+
+
 def stage_files(uploads: DataFrame, out: str) -> DataFrame:
     """Expand bundles, route and repair names; write the file table once, by scanner, and read it back."""
     expanded = rd.expand_archives(uploads)
@@ -61,6 +71,7 @@ def stage_files(uploads: DataFrame, out: str) -> DataFrame:
     # expanded into their members, and unknown files are only audited.
     readable = ~is_archive & (scanner != "unknown") & F.col("error").isNull()
     routed = expanded.select(
+        F.concat(F.monotonically_increasing_id().cast("string"), F.lit("|"), F.col("path")).alias("numbered_path"),
         "path",
         "name",
         "depth",
@@ -78,7 +89,8 @@ def stage_files(uploads: DataFrame, out: str) -> DataFrame:
 
 
 def _readable(files: DataFrame, scanner: str) -> DataFrame:
-    return files.filter((F.col("scanner") == scanner) & F.col("error").isNull() & ~F.col("is_archive"))
+    read = files.filter((F.col("scanner") == scanner) & F.col("error").isNull() & ~F.col("is_archive"))
+    return read.withColumn("path", F.col("numbered_path"))
 
 
 def _count(df: DataFrame, mapped: F.Column | None = None) -> DataFrame:
@@ -97,6 +109,8 @@ def ingest(
 ) -> dict[str, DataFrame]:
     """Parse every upload into raw record tables under ``out``; return them and the audit.
 
+    The ``source_file`` of raw records starts with the file's number, see :func:`with_own_paths`.
+
     ``candidates`` replaces the header spellings accepted in workbooks other than AWVS reports.
     """
     files = stage_files(uploads, out)
@@ -115,7 +129,7 @@ def ingest(
     good_cells = rd.records(cells)
     resolved = nz.resolve_columns(good_cells.filter(F.col("scanner") != "awvs"), candidates=candidates)
     resolved_awvs = nz.resolve_columns(
-        good_cells.filter(F.col("scanner") == "awvs"), tuple(nz.AWVS_CANDIDATES), candidates=nz.AWVS_CANDIDATES
+        good_cells.filter(F.col("scanner") == "awvs"), tuple(nz.AWVS_CANDIDATES), na_is_null=False, candidates=nz.AWVS_CANDIDATES
     )
     book_counts = (
         resolved.select("source_file", "mapped").unionByName(resolved_awvs.select("source_file", "mapped"))
@@ -148,7 +162,8 @@ def ingest(
         "awvs_html": awvs_html,
         "cells": good_cells,
         "awvs_sheet_rows": resolved_awvs,
-        "audit": audit,
+        "audit": audit.drop("numbered_path"),
+        "read_files": audit.filter(F.col("status") == "ok").select(F.col("numbered_path").alias("source_file")),
     }
 
 
@@ -159,8 +174,8 @@ def ingest_audit_table(files: DataFrame, counts: DataFrame) -> DataFrame:
     whose headers match no known field; unsupported: no scanner module reads
     it; error: unreadable, unsafe or over a limit.
     """
-    joined = files.select("path", "depth", "scanner", "is_archive", F.col("error").alias("file_error")).join(
-        counts.withColumnRenamed("source_file", "path"), "path", "left"
+    joined = files.select("numbered_path", "path", "depth", "scanner", "is_archive", F.col("error").alias("file_error")).join(
+        counts.withColumnRenamed("source_file", "numbered_path"), "numbered_path", "left"
     )
     error = F.coalesce(F.col("file_error"), F.col("error"))
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
@@ -173,6 +188,7 @@ def ingest_audit_table(files: DataFrame, counts: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return joined.select(
+        "numbered_path",
         F.col("path").alias("source_file"),
         "depth",
         "scanner",
@@ -245,8 +261,8 @@ def upload_findings_table(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("host").alias("ip"), "port", no_text.alias("protocol"), "url", "vuln_name", "risk_rank",
         F.array().cast("array<string>").alias("cves"), "scan_time",
     )
-    read = tables["audit"].filter(F.col("status") == "ok").select("source_file")
-    return nessus.unionByName(rsas).unionByName(awvs).join(read, "source_file", "left_semi").select(nessus.columns)
+    found = nessus.unionByName(rsas).unionByName(awvs).join(tables["read_files"], "source_file", "left_semi")
+    return with_own_paths(found).select(nessus.columns)
 
 
 def upload_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -263,7 +279,7 @@ def port_rows(tables: dict[str, DataFrame]) -> DataFrame:
         F.col("host_index").cast("bigint").alias("source_row"),
     )
     sheets = po.sheet_port_rows(tables["cells"].filter(F.col("scanner") == "nmap"))
-    return xml.unionByName(sheets)
+    return with_own_paths(xml.unionByName(sheets))
 
 
 def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -324,14 +340,17 @@ def consolidate(
     written["audit"] = f"{out}/audit"
 
     run_ts = datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)
-    plugins = nz.catalog_from_cells(tables["cells"].filter(F.col("scanner") == "catalog"), catalog)
-    nessus = cons.consolidate_nessus(spark, nessus_raw(tables), plugins, f"{out}/nessus", run_ts, min_risk)
+    # Of several mapping workbooks, the first by path is taken first.
+    mappings = tables["cells"].filter(F.col("scanner") == "catalog")
+    mappings = mappings.withColumn("source_file", F.regexp_replace("source_file", _NUMBERED, "$2|$1"))
+    plugins = nz.catalog_from_cells(mappings, catalog)
+    nessus = cons.consolidate_nessus(spark, with_own_paths(nessus_raw(tables)), plugins, f"{out}/nessus", run_ts, min_risk)
     written.update({f"nessus_{t}": f"{out}/nessus/{t}" for t in ("full", "medium_high", "ip")})
 
-    rsas = _save(rsas_records(tables, candidates), f"{out}/rsas/full")
+    rsas = _save(with_own_paths(rsas_records(tables, candidates)), f"{out}/rsas/full")
     written["rsas_full"] = f"{out}/rsas/full"
 
-    alerts = _save(awvs_records(tables), f"{out}/ingest/alerts")
+    alerts = _save(with_own_paths(awvs_records(tables)), f"{out}/ingest/alerts")
     cons.consolidate_awvs(spark, alerts, f"{out}/awvs")
     written.update({f"awvs_{t}": f"{out}/awvs/{t}" for t in ("web_summary", "without_url", "host_totals")})
 
@@ -346,8 +365,12 @@ def consolidate(
     written["medium_high_delivery"] = f"{out}/reports/medium_high_delivery"
     _save(fo.host_summary(union), f"{out}/reports/host_summary")
     written["host_summary"] = f"{out}/reports/host_summary"
-    listed = fo.filter_min_risk(rp.with_history_times(rp.unified_findings(nessus, rsas, web)), min_risk)
-    _save(rp.to_report(numbering.number_rows(listed, numbering.medium_high_order("source"))), f"{out}/reports/report")
+    unified = rp.unified_findings(nessus, rsas, web)
+    numbered = numbering.number_rows(
+        fo.filter_min_risk(unified, min_risk), numbering.medium_high_order("source"),
+        derive=lambda rows: rp.with_history_times(rows, seen=unified),
+    )
+    _save(rp.to_report(numbered), f"{out}/reports/report")
     written["report"] = f"{out}/reports/report"
 
     rows = [(name, path, _row_count(spark, path)) for name, path in written.items()]

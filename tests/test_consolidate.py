@@ -6,13 +6,16 @@ import csv
 import io
 import os
 import tempfile
+import warnings
 import zipfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from scanfold.operators import normalize as nz
 from scanfold.plans import uploads
 from scanfold.sinks.workbooks import workbook_bytes, write_file_atomically
+from scanfold.sources import readers
 from tests.test_readers import AWVS_HTML, NMAP, RSAS_HTML
 
 HEADERS = ["Plugin ID", "CVE", "Risk", "Host", "Protocol", "Port", "Name", "Description", "Solution", "Plugin Output"]
@@ -156,3 +159,40 @@ def test_a_written_file_leaves_no_temporary_one(tmp_path):
     write_file_atomically(str(tmp_path), "a.xlsx", b"1")
     write_file_atomically(str(tmp_path), "a.xlsx", b"2")
     assert [(p.name, p.read_bytes()) for p in tmp_path.iterdir()] == [("a.xlsx", b"2")]
+
+
+def test_bundle_members_of_one_name_keep_their_own_records(spark, tmp_path):
+    # Uploads made up for the test: one bundle holds two workbooks and two CSV files of the same names.
+    def members() -> bytes:
+        packed = io.BytesIO()
+        with zipfile.ZipFile(packed, "w") as zf, warnings.catch_warnings():
+            warnings.simplefilter("ignore")
+            for i in (1, 2):
+                rows = [(f"http://h{i}.test/{k}", "N/A", "High") for k in range(i)]
+                zf.writestr("AwvsReport.xlsx", workbook_bytes(["URL", "漏洞名称", "风险"], rows))
+                zf.writestr("scan.csv", _csv([["1", "", "High", f"10.0.0.{i}", "tcp", "1", "A", "", "", ""]] * (i + 2)))
+        return packed.getvalue()
+
+    files = spark.createDataFrame([("file:/up/two.zip", members())], "path string, content binary")
+    tables = uploads.ingest(spark, files, str(tmp_path / "run"))
+    found = uploads.upload_findings_table(tables).collect()
+    assert sorted(r.url for r in found if r.scanner == "awvs") == ["http://h1.test/0", "http://h2.test/0", "http://h2.test/1"]
+    assert {r.vuln_name for r in found if r.scanner == "awvs"} == {"N/A"}
+    assert Counter(r.ip for r in found if r.scanner == "nessus") == {"10.0.0.1": 3, "10.0.0.2": 4}
+    assert {r.source_file for r in found} == {"file:/up/two.zip!AwvsReport.xlsx", "file:/up/two.zip!scan.csv"}
+    audit = sorted((r.source_file.partition("!")[2], r.n_rows) for r in tables["audit"].collect())
+    assert audit == [("", 0), ("AwvsReport.xlsx", 1), ("AwvsReport.xlsx", 2), ("scan.csv", 3), ("scan.csv", 4)]
+
+
+def test_members_of_one_bundle_are_read_by_many_tasks(spark, tmp_path):
+    # One made-up bundle of members that do not compress, far above the size that a task should get.
+    big = _zip({f"{i}.csv": os.urandom(60_000) for i in range(40)})
+    files = spark.createDataFrame([("file:/up/big.zip", big)], "path string, content binary").coalesce(1)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    try:
+        readers.expand_archives(files).filter("depth = 1").write.parquet(str(tmp_path / "members"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    written = spark.read.parquet(str(tmp_path / "members")).groupBy("_metadata.file_name").count().collect()
+    assert sum(r["count"] for r in written) == 40 and len(written) > 3

@@ -171,7 +171,7 @@ def test_numbering_a_large_group_of_copies(spark):
     hot = ("nessus", "f0", None, 1, "172.16.0.10", 443, "A", 3)
     rows = [hot] * 2500 + _report_rows(300, seed=11)
     df = spark.createDataFrame(rows, ROWS_DDL).repartition(5)
-    got = numbering.number_rows(df, numbering.medium_high_order(), copies_per_chunk=100).collect()
+    got = numbering.number_rows(df, numbering.medium_high_order()).collect()
     assert sorted(r.seq for r in got) == list(range(1, len(rows) + 1))
     hot_seqs = sorted(r.seq for r in got if tuple(r)[:-1] == hot)
     assert len(hot_seqs) == 2500 and hot_seqs[-1] - hot_seqs[0] == 2499
@@ -179,6 +179,20 @@ def test_numbering_a_large_group_of_copies(spark):
     assert [_brute_force_order(r) for r in by_seq] == sorted(_brute_force_order(r) for r in rows)
 
 
+def test_texts_do_not_travel_for_the_order(spark):
+    # A long text column, made up for the test, is shuffled at most once: to join the numbers.
+    df = spark.range(3000).select("id", F.concat(F.repeat(F.lit("text "), 50), F.col("id")).alias("evidence"))
+
+    def counted(rows):
+        return rows.join(rows.groupBy((F.col("id") % 7).alias("_m")).agg(F.count("*").alias("n")), F.col("id") % 7 == F.col("_m")).drop("_m")
+
+    numbered = numbering.number_rows(df, [(F.col("id"), "desc")], derive=counted)
+    assert numbered.columns == ["id", "evidence", "n", "seq"]
+    assert all(r.seq == 3000 - r.id and r.n in (428, 429) for r in numbered.collect())
+    plan = numbered._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("evidence" in line and "Relation" in line for line in plan.splitlines()) == 1
+
+
 def test_unmapped_workbook_files_are_reported(spark):
     from scanfold.operators import normalize as nz
 

@@ -153,6 +153,16 @@ def test_read_awvs_html(spark):
     ]
 
 
+def test_cells_keep_the_text_of_tables_inside_them(spark):
+    # Made-up reports whose cells hold whole tables.
+    inner = "see <table><tr><td>port</td><td>80<br>81</td></tr></table> after"
+    rsas = f"<table><tr><th>IP</th><th>漏洞说明</th></tr><tr><td>10.0.0.1</td><td>{inner}</td></tr></table>"
+    awvs = f"<table><tr><td>URL</td><td>http://a.test/</td></tr><tr><td>证据</td><td>{inner}</td></tr></table>"
+    data = {"file:/u/rsas/a.html": rsas.encode(), "file:/u/awvs/a.html": awvs.encode()}
+    assert [r.description for r in rd.read_rsas_html(uploads(spark, data)).collect()] == ["see port80\n81 after"]
+    assert [(r.url, r.evidence) for r in rd.read_awvs_html(uploads(spark, data)).collect()] == [("http://a.test/", "see port80\n81 after")]
+
+
 def zip_bytes(members: dict[str, bytes]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:
