@@ -186,10 +186,10 @@ def test_bundle_members_of_one_name_keep_their_own_records(spark, tmp_path):
 
 def test_members_of_one_bundle_are_read_by_many_tasks(spark, tmp_path):
     # One made-up bundle of members that do not compress, far above the size that a task should get.
-    big = _zip({f"{i}.csv": os.urandom(60_000) for i in range(40)})
+    big = _zip({f"{i}.csv": os.urandom(300_000) for i in range(40)})
     files = spark.createDataFrame([("file:/up/big.zip", big)], "path string, content binary").coalesce(1)
     before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "300k")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
     try:
         readers.expand_archives(files).filter("depth = 1").write.parquet(str(tmp_path / "members"))
     finally:
