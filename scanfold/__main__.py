@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanfold.plans import assets_jobs, consolidation, export_jobs, files_jobs, findings_jobs, ports_jobs, uploads
+from scanfold.plans import assets_jobs, consolidation, export_jobs, files_jobs, findings_jobs, insight_jobs, ports_jobs, uploads
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -27,7 +27,7 @@ Job = Callable[[SparkSession, str], DataFrame]
 def jobs() -> dict[str, Job]:
     """Every job that takes (session, tables folder) and returns its result table."""
     found: dict[str, Job] = {}
-    for module in (findings_jobs, assets_jobs, ports_jobs, files_jobs, consolidation, export_jobs, uploads):
+    for module in (findings_jobs, assets_jobs, insight_jobs, ports_jobs, files_jobs, consolidation, export_jobs, uploads):
         for name in getattr(module, "JOBS", ()):
             found[name] = getattr(module, name)
     return found

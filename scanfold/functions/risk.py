@@ -25,7 +25,7 @@ RISK_SPELLINGS: dict[int, tuple[str, ...]] = {
 LABELS_EN = {4: "Critical", 3: "High", 2: "Medium", 1: "Low", 0: "None"}
 LABELS_ZH = {4: "严重", 3: "高", 2: "中", 1: "低", 0: "信息"}
 
-MEDIUM = 2
+MEDIUM, CRITICAL = 2, 4
 
 
 def rank_of(level: str) -> int:

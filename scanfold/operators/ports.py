@@ -189,6 +189,17 @@ def port_stats(open_rows: DataFrame) -> DataFrame:
     )
 
 
+def host_scan_times(hosts: DataFrame) -> DataFrame:
+    """(ip, source_file, at) of every scan that saw a host up, with its time in epoch seconds; scans without one are left out."""
+    up = hosts_up(hosts)
+    return up.groupBy("ip", "source_file").agg(F.min("starttime").alias("at")).filter(F.col("at").isNotNull())
+
+
+def hosts_up(hosts: DataFrame) -> DataFrame:
+    """Records of hosts that were up and have an address, with ``ip``."""
+    return hosts.filter(F.lower(utrim("status")) == "up").withColumn("ip", host_ip()).filter(F.col("ip").isNotNull())
+
+
 def port_changes(hosts: DataFrame) -> DataFrame:
     """Ports that opened or closed on a host between one Nmap scan of it and the next.
 
@@ -197,8 +208,7 @@ def port_changes(hosts: DataFrame) -> DataFrame:
     gap in the numbers is a closing followed by an opening, and no pair of scans
     is ever compared port by port. A host's first scan gives no row.
     """
-    up = hosts.filter(F.lower(utrim("status")) == "up").withColumn("ip", host_ip()).filter(F.col("ip").isNotNull())
-    scans = up.groupBy("ip", "source_file").agg(F.min("starttime").alias("at")).filter(F.col("at").isNotNull())
+    scans = host_scan_times(hosts)
     in_order = Window.partitionBy("ip").orderBy("at", "source_file")
     scans = scans.select(
         "ip",
@@ -211,7 +221,7 @@ def port_changes(hosts: DataFrame) -> DataFrame:
             F.lead("at").over(in_order).alias("at"),
         ).alias("next_scan"),
     )
-    opened = open_port_rows(up).select("ip", "source_file", "port", "protocol").distinct()
+    opened = open_port_rows(hosts_up(hosts)).select("ip", "source_file", "port", "protocol").distinct()
     port_scans = Window.partitionBy("ip", "port", "protocol").orderBy("n")
     seen = opened.join(scans, ["ip", "source_file"]).select(
         "ip", "port", "protocol", "n", "scan", "next_scan",
