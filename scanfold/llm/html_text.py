@@ -25,7 +25,7 @@ from scanfold.llm.url_filter import url_host
 UNREAD = "script|style|noscript|template|svg|iframe|object|textarea|select|title"
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*+>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9:-]*)((?:"[^"]*+"|'[^']*+'|[^>"'])*+)>|<[!?][^>]*+>""",
+    r"""|<(/?)([a-z][a-z0-9:-]*)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>|<[!?][^>]*+>""",
     re.S | re.I,
 )
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -38,6 +38,8 @@ ASIDE_WORDS = {
     "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "replies",
     "share", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+#: Elements of running text: they are marked only if all words of their class, id and role are such words.
+RUNNING_TEXT = {"h1", "h2", "h3", "h4", "h5", "h6", "p", "blockquote", "pre", "figure", "figcaption", "table", "tr", "td", "th", "li", "dt", "dd"}
 #: Of these, often longer than a short article, a page is taken to consist only if it has hardly any other text.
 LONG_ASIDE_WORDS = {"comment", "comments", "consent", "cookie", "cookies", "replies"}
 #: Start tags that close an open element whose end tag is omitted: what they close, and where the search for it ends.
@@ -122,7 +124,7 @@ class Page:
         named = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)} if attributes else {}
         words = set(re.findall(r"[a-z]+", " ".join(named.values()).lower()))
         aside = aside or tag in ASIDE_TAGS
-        marked = words & ASIDE_WORDS and tag not in ("html", "body", "main") and not words & {"has", "with", "no"}
+        marked = (words <= ASIDE_WORDS if tag in RUNNING_TEXT | INLINE else True) and words & ASIDE_WORDS and tag not in ("html", "body", "main") and not words & {"has", "with", "no"}
         most = None if not marked and tag != "form" else 0.9 if words & LONG_ASIDE_WORDS else 0.5
         if aside or tag not in CONTAINERS and most is None:
             return parent, aside, link or tag == "a"
@@ -159,9 +161,25 @@ class Page:
             inside[i] = not self.left_out[i] and (p == path or (i > 0 and inside[self.parents[i]]))
         if not any(inside):
             return None
+        self._widen(inside)
         return " ".join("".join(text for container, text, _ in self.parts if inside[container]).split())
 
 
+    def _widen(self, inside: list[bool]) -> None:
+        """Take in the article around the chosen containers, with its headline and lead, if they hold most of its text."""
+        sizes = self._sizes()
+        chosen = sum(sizes[i] for i, x in enumerate(inside) if x and not (i and inside[self.parents[i]]))
+        around = self.parents[inside.index(True)]
+        article = None
+        while around > 0:
+            if self.factors[around] == 3.0 and chosen >= sizes[around] / 2:
+                article = around
+            around = self.parents[around]
+        if article is not None:
+            for i in range(article, len(inside)):
+                inside[i] = not self.left_out[i] and (inside[i] or i == article or inside[self.parents[i]])
+
+
 def page_text(source: str | None, path: str | None) -> str:
     """The text at ``path``, or at the page's own best path if that has over four times as much; empty if there is none."""
     page = Page(source or "")
@@ -196,5 +214,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html")
     ballots = ballots.select("_host", F.inline(votes("_html"))).groupBy("_host", "path").agg(F.sum("vote").alias("vote"))
     winners = ballots.groupBy("_host").agg(F.max_by("path", F.struct(F.round("vote", 6), "path")).alias("_path"))
     kept = [c for c in pages.columns if c not in (html_col, "text")]
-    joined = pages.withColumn("_page_host", host).join(winners, F.col("_page_host") == F.col("_host"), "left")
-    return joined.select(*kept, text_at_path(html_col, "_path").alias("text"))
+    # Other columns travel in one, so that none of their names can clash.
+    read = pages.select(F.struct(*kept).alias("page"), F.col(html_col).alias("html"), host.alias("host"))
+    joined = read.join(winners, F.col("host") == F.col("_host"), "left")
+    return joined.select("page.*", text_at_path("html", "_path").alias("text"))

@@ -43,13 +43,10 @@ def page_texts(spark: SparkSession, tables: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, tables: str) -> DataFrame:
     """The shard and place of every document after a uniform shuffle into 24 shards of equal counts."""
+    placed = sharding.shuffle_into_shards(read_table(spark, tables, "documents"), shards=24)
     text = F.coalesce("text", F.lit("")).cast("binary")
-    documents = read_table(spark, tables, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    placed = sharding.shuffle_into_shards(documents, shards=24)
     return placed.select(
-        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.lit("rows").alias("law"), "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")
     )
 
 

@@ -47,8 +47,8 @@ def mix(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: int = 3,
     counts = stored(slim.groupBy("source", "size").count(), "size-counts")
     tilts = round_to_targets(slim, balance(counts, source_targets(counts, weights, most), most), most)
     return (
-        sized.join(tilts.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", copies(F.col("size"), F.col("tilt"), F.col("_luck"), most))
+        sized.join(tilts.withColumnsRenamed({"source": "_source", "tilt": "_tilt"}), F.col("source").eqNullSafe(F.col("_source")))
+        .withColumn("copies", copies(F.col("size"), F.col("_tilt"), F.col("_luck"), most))
         .select(*[F.col(c) for c in documents.columns if c not in ("size", "source_size", "target", "copies")], "size", "source_size", "target", "copies")
     )
 

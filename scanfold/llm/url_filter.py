@@ -87,12 +87,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, url_col: str = "url", defaul
     possible = possible_members(candidates, bloom_filter(entries.select("key")))
     found = possible.join(entries, ["key", "host_length"])
     order = F.struct(F.length("key"), F.col("verdict") == "block", F.col("key"))
-    judged = found.groupBy("_url").agg(F.max_by(F.struct("key", "verdict"), order).alias("found"))
+    judged = found.groupBy("_url").agg(F.max_by(F.struct("key", "verdict"), order).alias("_found"))
     kept = [F.col(c) for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     return pages.join(judged, F.col(url_col) == F.col("_url"), "left").select(
         *kept,
         url_host(F.col(url_col)).alias("host"),
         url_path(F.col(url_col)).alias("path"),
-        F.col("found.key").alias("rule"),
-        F.coalesce("found.verdict", F.lit(default)).alias("verdict"),
+        F.col("_found.key").alias("rule"),
+        F.coalesce("_found.verdict", F.lit(default)).alias("verdict"),
     )
