@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from scanfold.functions.text import trim_header
 from scanfold.operators import findings as fo
+from scanfold.operators import headers as hd
 from scanfold.operators import normalize as nz
 from scanfold.operators import numbering
 from scanfold.operators import ports as po
@@ -26,7 +28,8 @@ from scanfold.sinks import snapshots
 from scanfold.sinks import workbooks as wb
 from scanfold.sources import files as fl
 from scanfold.sources import readers as rd
-from scanfold.sources.tables import PLUGIN_CATALOG, UPLOAD_FILES, read_table
+from scanfold.sources.formats import NESSUS_CSV_HEADERS
+from scanfold.sources.tables import NESSUS_FINDINGS, PLUGIN_CATALOG, SITE_UPLOADS, UPLOAD_FILES, read_table
 from scanfold.storage import new_work_dir
 
 NESSUS_RAW_COLUMNS = (
@@ -34,6 +37,9 @@ NESSUS_RAW_COLUMNS = (
     "description", "solution", "plugin_output", "scan_time",
 )
 
+# Standard fields that Nessus CSV records hold under another name.
+NESSUS_COLUMNS = {"ip": "host", "vuln_name": "name", "remediation": "solution"}
+
 
 def _save(df: DataFrame, path: str) -> DataFrame:
     df.write.parquet(path)
@@ -105,17 +111,20 @@ def _count(df: DataFrame, mapped: F.Column | None = None) -> DataFrame:
 
 
 def ingest(
-    spark: SparkSession, uploads: DataFrame, out: str, candidates: dict[str, tuple[str, ...]] | None = None
+    spark: SparkSession, uploads: DataFrame, out: str, headers: dict[str, tuple[str, ...]] | None = None
 ) -> dict[str, DataFrame]:
     """Parse every upload into raw record tables under ``out``; return them and the audit.
 
     The ``source_file`` of raw records starts with the file's number, see :func:`with_own_paths`.
 
-    ``candidates`` replaces the header spellings accepted in workbooks other than AWVS reports.
+    ``headers`` gives further header spellings by standard field for Nessus CSV files and for
+    workbooks other than AWVS reports.
     """
     files = stage_files(uploads, out)
+    candidates = nz.with_spellings(headers or {})
+    spellings = {NESSUS_COLUMNS.get(field, field): names for field, names in (headers or {}).items()}
 
-    nessus_csv = _save(rd.read_nessus_csv(_readable(files, "nessus")), f"{out}/raw/nessus_csv")
+    nessus_csv = _save(rd.read_nessus_csv(_readable(files, "nessus"), spellings), f"{out}/raw/nessus_csv")
     nessus_xml = _save(rd.read_nessus_xml(_readable(files, "nessus"), scan_times=True), f"{out}/raw/nessus_xml")
     nmap_xml = _save(rd.read_nmap_xml(_readable(files, "nmap")), f"{out}/raw/nmap_xml")
     rsas_html = _save(rd.read_rsas_html(_readable(files, "rsas")), f"{out}/raw/rsas_html")
@@ -289,6 +298,40 @@ def ingest_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables["audit"]
 
 
+# Headers that each scanner's readers know.
+KNOWN_HEADERS = {
+    "nessus": [header for _, header in NESSUS_CSV_HEADERS],
+    "rsas": [h for spellings in nz.HEADER_CANDIDATES.values() for h in spellings],
+    "nmap": [h for spellings in po.PORT_SHEET_CANDIDATES.values() for h in spellings],
+    "awvs": [h for spellings in nz.AWVS_CANDIDATES.values() for h in spellings],
+    "catalog": [h for spellings in nz.CATALOG_CANDIDATES.values() for h in spellings],
+}
+
+
+def unfamiliar_columns(uploads: DataFrame, names: DataFrame, out: str) -> DataFrame:
+    """Headers of uploaded CSV files and workbooks that no reader knows, with the field each probably holds.
+
+    Such columns are left out of the consolidated tables. What is suggested here
+    can be passed to :func:`consolidate` as ``headers``. Unreadable files are
+    left to the audit.
+    """
+    files = stage_files(uploads, out)
+    cells = None
+    for scanner, known in KNOWN_HEADERS.items():
+        readable = _readable(files, scanner)
+        read = rd.read_csv_cells(readable) if scanner == "nessus" else rd.read_workbooks(readable).filter("source_row > 1")
+        unknown = F.col("error").isNull() & ~trim_header("header").isin([h.lower() for h in known])
+        read = read.filter(unknown).select(F.lit(scanner).alias("scanner"), "source_file", "header", "value")
+        cells = read if cells is None else cells.unionByName(read)
+    return hd.suggest_fields(cells, names)
+
+
+def site_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unfamiliar headers in the branch sites' uploads and the fields they probably hold."""
+    names = read_table(spark, tables_dir, NESSUS_FINDINGS).select("name")
+    return unfamiliar_columns(read_table(spark, tables_dir, SITE_UPLOADS), names, new_work_dir(spark, "site-columns"))
+
+
 # Delivered tables that are also written as workbooks on request, with the
 # column that splits each into one set of files per value (None: one set).
 WORKBOOK_TABLES = {
@@ -327,14 +370,14 @@ def consolidate(
 
     The lists called medium_high and the numbered report hold findings at
     ``min_risk`` or above. ``headers`` gives further header spellings of RSAS
-    workbooks by standard field. Plugin mapping workbooks among the uploads
+    workbooks and Nessus CSV files by standard field. Plugin mapping workbooks among the uploads
     complete Nessus findings before ``catalog`` does.
 
     With ``workbooks``, the delivered tables of ``WORKBOOK_TABLES`` are also
     written as size-bounded Excel workbooks below ``out/workbooks``.
     """
     candidates = nz.with_spellings(headers or {})
-    tables = ingest(spark, uploads, f"{out}/ingest", candidates)
+    tables = ingest(spark, uploads, f"{out}/ingest", headers)
     written = {}
     _save(tables["audit"], f"{out}/audit")
     written["audit"] = f"{out}/audit"
@@ -396,4 +439,5 @@ JOBS = (
     "ingest_audit",
     "consolidate_uploads",
     "upload_findings",
+    "site_columns",
 )

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 UPLOAD_FILES = "upload_files"
+SITE_UPLOADS = "site_uploads"
 NESSUS_FINDINGS = "nessus_findings"
 AWVS_ALERTS = "awvs_alerts"
 SHEET_CELLS = "sheet_cells"

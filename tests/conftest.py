@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("upload_files", "nessus_findings", "awvs_alerts", "sheet_cells", "nmap_hosts", "plugin_catalog")
+TABLES = ("upload_files", "site_uploads", "nessus_findings", "awvs_alerts", "sheet_cells", "nmap_hosts", "plugin_catalog")
 
 
 def data_root() -> str:
