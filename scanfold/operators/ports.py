@@ -74,10 +74,14 @@ def sheet_time(c) -> F.Column:
     )
 
 
-def sheet_port_rows(cells: DataFrame) -> DataFrame:
-    """Port survey rows of prepared open-port workbooks (all listed ports are open)."""
+def sheet_port_rows(cells: DataFrame, headers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Port survey rows of prepared open-port workbooks (all listed ports are open).
+
+    ``headers`` gives further header spellings by field.
+    """
+    candidates = {field: (*known, *(headers or {}).get(field, ())) for field, known in PORT_SHEET_CANDIDATES.items()}
     sheets = cells.filter(file_name("source_file").contains(PORT_SHEET_MARK))
-    rows = resolve_columns(sheets, PORT_SHEET_FIELDS, na_is_null=False, candidates=PORT_SHEET_CANDIDATES)
+    rows = resolve_columns(sheets, PORT_SHEET_FIELDS, na_is_null=False, candidates=candidates)
     return rows.select(
         "ip",
         parse_port("port").alias("port"),

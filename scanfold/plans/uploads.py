@@ -281,13 +281,13 @@ def upload_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def port_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """Port survey rows from Nmap XML runs and prepared open-port workbooks."""
+def port_rows(tables: dict[str, DataFrame], headers: dict[str, tuple[str, ...]] | None = None) -> DataFrame:
+    """Port survey rows from Nmap XML runs and prepared open-port workbooks, also under further ``headers``."""
     xml = rd.records(tables["nmap_xml"]).filter(F.lower(F.trim("state")) == "open").select(
         "ip", "port", "protocol", "service", F.col("scan_time").alias("discovered_at"), "source_file",
         F.col("host_index").cast("bigint").alias("source_row"),
     )
-    sheets = po.sheet_port_rows(tables["cells"].filter(F.col("scanner") == "nmap"))
+    sheets = po.sheet_port_rows(tables["cells"].filter(F.col("scanner") == "nmap"), headers)
     return with_own_paths(xml.unionByName(sheets))
 
 
@@ -370,7 +370,7 @@ def consolidate(
 
     The lists called medium_high and the numbered report hold findings at
     ``min_risk`` or above. ``headers`` gives further header spellings of RSAS
-    workbooks and Nessus CSV files by standard field. Plugin mapping workbooks among the uploads
+    workbooks, open-port sheets and Nessus CSV files by standard field. Plugin mapping workbooks among the uploads
     complete Nessus findings before ``catalog`` does.
 
     With ``workbooks``, the delivered tables of ``WORKBOOK_TABLES`` are also
@@ -397,7 +397,7 @@ def consolidate(
     cons.consolidate_awvs(spark, alerts, f"{out}/awvs")
     written.update({f"awvs_{t}": f"{out}/awvs/{t}" for t in ("web_summary", "without_url", "host_totals")})
 
-    cons.consolidate_ports(spark, port_rows(tables), f"{out}/nmap")
+    cons.consolidate_ports(spark, port_rows(tables, headers), f"{out}/nmap")
     written.update({f"nmap_{t}": f"{out}/nmap/{t}" for t in ("port_survey", "port_stats")})
 
     web = nz.normalize_awvs(alerts)

@@ -32,12 +32,14 @@ def test_fields_are_suggested_for_unfamiliar_headers(spark, tmp_path):
     ]
 
 
-def test_csv_files_are_read_under_further_headers(spark, tmp_path):
-    headers = {"ip": ("Asset",), "vuln_name": ("Title", "Issue"), "risk": ("level",)}
+def test_files_are_read_under_further_headers(spark, tmp_path):
+    headers = {"ip": ("Asset", "地址"), "vuln_name": ("Title", "Issue"), "risk": ("level",)}
     tables = uploads.ingest(spark, _files(spark), str(tmp_path / "run"), headers)
     found = [(r.ip, r.vuln_name, r.risk_rank) for r in uploads.upload_findings_table(tables).collect()]
     assert sorted(found) == sorted(2 * [("10.0.0.1", "Acme VPN 2.1 Weak Cipher", 3), ("10.0.0.2", "Acme VPN 3 Weak Cipher", 1), ("printer", "odd\r\nname", None)])
     assert {r.status for r in tables["audit"].collect() if r.source_file in ("file:/up/a.csv", "file:/up/b.csv")} == {"ok"}
+    ports = uploads.port_rows(tables, headers).filter("ip is not null").collect()
+    assert sorted((r.ip, r.port) for r in ports) == [("10.0.0.1", 80), ("fe80::1", 22)]
 
 
 def test_known_headers_come_first():
