@@ -50,8 +50,9 @@ def _store(spark: SparkSession, path: str, schema: T.StructType | None) -> DataF
 def read_snapshots(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Every run's latest snapshot, with its ``run_ts`` column (``schema`` from :func:`stored_schema`)."""
     store = _store(spark, path, schema)
+    # One row per run: sent to the tasks, so that the rows of a run are not gathered in one of them.
     latest = store.filter(~F.col(IS_ROW)).groupBy(RUN).agg(F.max(WRITTEN).alias(WRITTEN))
-    return store.filter(IS_ROW).join(latest, [RUN, WRITTEN], "left_semi").drop(RUN, WRITTEN, IS_ROW)
+    return store.filter(IS_ROW).join(F.broadcast(latest), [RUN, WRITTEN], "left_semi").drop(RUN, WRITTEN, IS_ROW)
 
 
 def read_snapshot(spark: SparkSession, path: str, run_ts: datetime, schema: T.StructType | None = None) -> DataFrame:

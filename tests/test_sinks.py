@@ -190,3 +190,16 @@ def test_written_cells_keep_spaces_and_carriage_returns(spark, tmp_path):
     assert sorted(r.name for r in csv.read_csv(spark, str(tmp_path / "csv"), report.schema).collect()) == sorted(cells)
     book = workbooks.workbook_bytes(["name"], [("a\rb",), ("a\r\nb",)])
     assert [r[4] for r in formats.parse_xlsx(book)] == ["name", "a\rb", "a\r\nb"]
+
+
+def test_runs_are_not_gathered_to_find_their_latest_snapshot(spark, tmp_path):
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    snapshots.write_snapshot(rows, str(tmp_path), datetime(2026, 7, 1))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        plan = snapshots.read_snapshots(spark, str(tmp_path))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
