@@ -6,9 +6,10 @@ picks its shard, so a key holding a third of all rows simply gets more
 shards. Identical rows are first collapsed into one row with a count
 (combined map-side) and large counts are cut into chunks of fixed size; the
 hash covers the chunk number too, so even a group of copies holding a third
-of the report spreads over many shards. Each (key, shard) group is written
-by one task with ``applyInPandas``; inside, rows are expanded back to their
-copies, sorted and cut into files of at most ``max_rows`` data rows. File
+of the report spreads over many shards. Spark sorts the rows by key, shard and
+columns, and the tasks pass them on to the files as they come, so that no task
+holds a workbook in memory. Rows are expanded back to their copies and cut into
+files of at most ``max_rows`` data rows. File
 names depend only on (key, shard, part), and each file is written to a
 temporary name and renamed, so a retried task replaces its own files and
 never leaves a partial one.
@@ -20,6 +21,11 @@ import io
 import math
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import count, groupby, repeat
+from operator import itemgetter
+from typing import BinaryIO
 from xml.sax.saxutils import escape
 
 import pandas as pd
@@ -31,6 +37,7 @@ from pyspark.sql import types as T
 
 
 SHEET_MAX_DATA_ROWS = 1_048_575  # a sheet holds 1,048,576 rows, one is the header
+SHEET_MAX_BYTES = 1 << 30  # of its XML; larger sheets would need an archive format that spreadsheets warn about
 CELL_MAX_CHARS = 32_767
 TRUNCATION_MARK = "…[truncated]"
 
@@ -78,54 +85,78 @@ def _cell(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text, CARRIAGE_RETURN)}</t></is></c>'
 
 
+_PARTS = {
+    "[Content_Types].xml": (
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+        '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
+        '<Override PartName="/xl/workbook.xml" '
+        'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
+        '<Override PartName="/xl/worksheets/sheet1.xml" '
+        'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
+        "</Types>"
+    ),
+    "_rels/.rels": (
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+        '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" '
+        'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" '
+        'Target="xl/workbook.xml"/></Relationships>'
+    ),
+    "xl/workbook.xml": (
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+        '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
+        'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+        '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
+    ),
+    "xl/_rels/workbook.xml.rels": (
+        '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+        '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+        '<Relationship Id="rId1" '
+        'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
+        'Target="worksheets/sheet1.xml"/></Relationships>'
+    ),
+}
+
+
+class Workbook:
+    """A one-sheet .xlsx with a header row, written row by row; strings are inline, so no shared table is needed."""
+
+    def __init__(self, file: BinaryIO, columns: list[str]) -> None:
+        self.zip = zipfile.ZipFile(file, "w", zipfile.ZIP_DEFLATED)
+        for name, text in _PARTS.items():
+            self.zip.writestr(name, text)
+        self.sheet = self.zip.open("xl/worksheets/sheet1.xml", "w")
+        self.refs = [_col_ref(i) for i in range(len(columns))]
+        self.n_rows = self.size = 0
+        self._write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n')
+        self._write('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
+        self._write(self._row(1, columns))
+
+    def _row(self, n: int, values: Iterable) -> str:
+        return f'<row r="{n}">' + "".join(_cell(f"{r}{n}", v) for r, v in zip(self.refs, values)) + "</row>"
+
+    def _write(self, text: str) -> None:
+        self.size += self.sheet.write(text.encode("utf-8"))
+
+    def add(self, row: Iterable) -> None:
+        self.n_rows += 1
+        self._write(self._row(self.n_rows + 1, row))
+
+    def close(self) -> None:
+        self._write("</sheetData></worksheet>")
+        self.sheet.close()
+        self.zip.close()
+
+
 def workbook_bytes(columns: list[str], rows: list[tuple]) -> bytes:
-    """A one-sheet .xlsx with a header row; strings are inline, so no shared table is needed."""
-    refs = [_col_ref(i) for i in range(len(columns))]
-    out = io.StringIO()
-    out.write('<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n')
-    out.write('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>')
-    out.write('<row r="1">' + "".join(_cell(f"{r}1", c) for r, c in zip(refs, columns)) + "</row>")
-    for n, row in enumerate(rows, start=2):
-        out.write(f'<row r="{n}">' + "".join(_cell(f"{r}{n}", v) for r, v in zip(refs, row)) + "</row>")
-    out.write("</sheetData></worksheet>")
-    parts = {
-        "[Content_Types].xml": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-            '<Default Extension="xml" ContentType="application/xml"/>'
-            '<Override PartName="/xl/workbook.xml" '
-            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-            '<Override PartName="/xl/worksheets/sheet1.xml" '
-            'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-            "</Types>"
-        ),
-        "_rels/.rels": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" '
-            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/officeDocument" '
-            'Target="xl/workbook.xml"/></Relationships>'
-        ),
-        "xl/workbook.xml": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-            'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
-            '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>'
-        ),
-        "xl/_rels/workbook.xml.rels": (
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-            '<Relationship Id="rId1" '
-            'Type="http://schemas.openxmlformats.org/officeDocument/2006/relationships/worksheet" '
-            'Target="worksheets/sheet1.xml"/></Relationships>'
-        ),
-        "xl/worksheets/sheet1.xml": out.getvalue(),
-    }
+    """The content of a workbook of these rows."""
     buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        for name, text in parts.items():
-            zf.writestr(name, text.encode("utf-8"))
+    book = Workbook(buf, columns)
+    for row in rows:
+        book.add(row)
+    book.close()
     return buf.getvalue()
 
 
@@ -137,8 +168,9 @@ def _filesystem(uri: str) -> tuple[pafs.FileSystem, str]:
     return pafs.FileSystem.from_uri(uri)
 
 
-def write_file_atomically(uri_dir: str, name: str, data: bytes) -> None:
-    """Write ``data`` to ``uri_dir/name`` through a temporary name and a rename.
+@contextmanager
+def atomic_file(uri_dir: str, name: str) -> Iterator[BinaryIO]:
+    """A stream to ``uri_dir/name``, written under a temporary name and renamed at the end.
 
     The temporary name carries the number of the task's attempt, so a retried
     task also removes what its lost attempts left.
@@ -149,13 +181,19 @@ def write_file_atomically(uri_dir: str, name: str, data: bytes) -> None:
     attempt = task.attemptNumber() if task else 0
     tmp = f"{base}/.{name}.{attempt}.tmp"
     with fs.open_output_stream(tmp) as fh:
-        fh.write(data)
+        yield fh
     fs.move(tmp, f"{base}/{name}")
     for left in fs.get_file_info([f"{base}/.{name}.{i}.tmp" for i in range(attempt)]):
         if left.type == pafs.FileType.File:
             fs.delete_file(left.path)
 
 
+def write_file_atomically(uri_dir: str, name: str, data: bytes) -> None:
+    """Write ``data`` to ``uri_dir/name``, which never holds a part of it only."""
+    with atomic_file(uri_dir, name) as fh:
+        fh.write(data)
+
+
 def write_workbooks(
     report: DataFrame,
     out_dir: str,
@@ -211,21 +249,29 @@ def write_workbooks(
             return v
         return str(v)
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        key = pdf[split].iloc[0]
-        shard = int(pdf["_shard"].iloc[0])
-        copies = pdf.loc[pdf.index.repeat(pdf["_n"].astype("int64"))]
-        ordered = copies[columns].sort_values(by=columns, na_position="last", kind="mergesort")
-        kinds = [c in integral for c in columns]
-        rows = [
-            tuple(value(v, k) for v, k in zip(r, kinds)) for r in ordered.itertuples(index=False, name=None)
-        ]
-        out = []
-        for part, start in enumerate(range(0, len(rows), max_rows)):
-            chunk = rows[start:start + max_rows]
-            name = f"{key}-{shard:05d}-{part:03d}.xlsx"
-            write_file_atomically(f"{out_dir.rstrip('/')}/{key}", name, workbook_bytes(columns, chunk))
-            out.append((str(key), f"{key}/{name}", len(chunk)))
-        return pd.DataFrame(out, columns=["split", "file_name", "n_rows"])
-
-    return keyed.groupBy(split, "_shard").applyInPandas(write_group, MANIFEST_SCHEMA)
+    kinds = [c in integral for c in columns]
+
+    def rows_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        for pdf in batches:
+            places = zip(pdf[split], pdf["_shard"], pdf["_n"])
+            for (key, shard, n), row in zip(places, pdf[columns].itertuples(index=False, name=None)):
+                yield from repeat(((key, int(shard)), tuple(value(v, k) for v, k in zip(row, kinds))), int(n))
+
+    def write_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (key, shard), rows in groupby(rows_of(batches), key=itemgetter(0)):
+            following = next(rows, None)
+            for part in count():
+                if following is None:
+                    break
+                name = f"{key}-{shard:05d}-{part:03d}.xlsx"
+                with atomic_file(f"{out_dir.rstrip('/')}/{key}", name) as fh:
+                    book = Workbook(fh, columns)
+                    while following is not None and book.n_rows < max_rows and book.size < SHEET_MAX_BYTES:
+                        book.add(following[1])
+                        following = next(rows, None)
+                    book.close()
+                yield pd.DataFrame([(str(key), f"{key}/{name}", book.n_rows)], columns=["split", "file_name", "n_rows"])
+
+    order = [F.col(c).asc_nulls_last() for c in columns]
+    placed = keyed.repartition(split, "_shard").sortWithinPartitions(split, "_shard", *order)
+    return placed.mapInPandas(write_sorted, MANIFEST_SCHEMA)

@@ -203,3 +203,13 @@ def test_runs_are_not_gathered_to_find_their_latest_snapshot(spark, tmp_path):
     finally:
         spark.conf.set(limit, before)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_workbook_rows_reach_the_file_before_it_ends(tmp_path):
+    with open(tmp_path / "book.xlsx", "wb") as file:
+        book = workbooks.Workbook(file, ["n"])
+        for n in range(200_000):
+            book.add((n,))
+        written = file.tell()
+        book.close()
+        assert 0.8 * file.tell() < written
