@@ -8,7 +8,9 @@ from collections import Counter
 from datetime import datetime
 from types import SimpleNamespace
 
-from scanfold.streaming import host_risk
+from pyspark.sql import Row
+
+from scanfold.streaming import host_risk, overdue
 
 DDL = "source_file string, source_row bigint, host string, risk string, scan_time timestamp_ntz, loaded_at timestamp_ntz"
 
@@ -74,3 +76,31 @@ def test_copies_in_later_micro_batches_count_once(spark):
     assert query.lastProgress is not None and query.lastProgress["batchId"] >= 2
     got = {tuple(r)[0]: tuple(r)[1:] for r in host_risk.current_counts(spark, out).collect()}
     assert got == {"10.0.0.1": (3, 0, 1, 1, 1, 0, 0)}
+
+
+class _State(dict):
+    """A map kept in memory that counts how often it is read as a whole."""
+
+    reads = 0
+    updateValue, removeKey, containsKey = dict.__setitem__, dict.__delitem__, dict.__contains__
+
+    def iterator(self):
+        self.reads += 1
+        return iter(list(self.items()))
+
+
+def test_open_findings_are_read_once_per_call():
+    # One host with a new critical finding every day; only the even ones are seen again by its last scan.
+    event = Row("ip", "port", "protocol", "vuln_name", "critical", "loaded", "scanned")
+    day = overdue.DAY
+    host, processor = [(0,)], overdue.OverdueFindings(days=14)
+    processor.open, processor.settled = _State(), _State()
+    processor.scanned = SimpleNamespace(get=lambda: host[-1], update=host.append)
+    processor.handle = SimpleNamespace(registerTimer=lambda at: None)
+    first = [event("h", n, "TCP", "flaw", True, n * day, n * day) for n in range(10)]
+    again = [event("h", n, "TCP", "flaw", True, 10 * day, 10 * day) for n in range(0, 10, 2)]
+    last = [event("h", None, None, None, False, 40 * day, 40 * day)]
+    reports = list(processor.handleInputRows(("h",), iter(first + again), None))
+    reports += processor.handleInputRows(("h",), iter(last), None)
+    assert [(r.port, r.due, r.seen) for r in reports] == [(n, (n + 14) * day, 10 * day) for n in range(0, 10, 2)]
+    assert processor.open.reads == 2 and not processor.open and len(processor.settled) == 10
