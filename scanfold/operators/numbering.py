@@ -45,7 +45,7 @@ def number_rows(
     """
     spark, path = df.sparkSession, new_work_dir(df.sparkSession, "numbered")
     marks = {"_row": F.monotonically_increasing_id(), "_row_hash": F.xxhash64(*df.columns)}
-    df.withColumns(marks).write.parquet(f"{path}/rows")
+    df.withColumns(marks).write.option("compression", "zstd").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     derived = derive(rows) if derive else rows
     added = [c for c in derived.columns if c not in rows.columns]

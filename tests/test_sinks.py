@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scanfold.operators import numbering
 from scanfold.plans import consolidation
 from scanfold.sinks import csv as csv_sink
 from scanfold.sinks import history, snapshots, workbooks
@@ -213,3 +214,11 @@ def test_workbook_rows_reach_the_file_before_it_ends(tmp_path):
         written = file.tell()
         book.close()
         assert 0.8 * file.tell() < written
+
+
+def test_numbered_texts_are_stored_compactly(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(numbering, "new_work_dir", lambda *_: str(tmp_path))
+    rows = spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string")
+    got = numbering.number_rows(rows, [(F.col("k"), "asc")])
+    assert sorted(tuple(r) for r in got.collect()) == [(1, "a", 1), (2, "b", 2)]
+    assert list((tmp_path / "rows").glob("*.zstd.parquet"))
